@@ -4,15 +4,26 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir
+from conftest import assert_same_rows, data_dir, duck_for
+from tracklake.plans import access_jobs, catalog_jobs, graph_jobs, lineage_jobs, run_jobs
 from tracklake.plans import reference_sql as R
-from tracklake.plans import lineage_jobs
 
 CASES = {
     "table_access_events": (lineage_jobs.table_access_events, R.TABLE_ACCESS_EVENTS_SQL),
     "job_table_lineage": (lineage_jobs.job_table_lineage, R.JOB_TABLE_LINEAGE_SQL),
     "job_attributed_events": (lineage_jobs.job_attributed_events, R.JOB_ATTRIBUTED_EVENTS_SQL),
     "uncataloged_table_paths": (lineage_jobs.uncataloged_table_paths, R.UNCATALOGED_TABLE_PATHS_SQL),
+    "uri_location_parts": (access_jobs.uri_location_parts, R.URI_LOCATION_PARTS_SQL),
+    "sql_uri_functions": (access_jobs.sql_uri_functions, R.URI_LOCATION_PARTS_SQL),
+    "catalog_locations": (catalog_jobs.catalog_locations, R.CATALOG_LOCATIONS_SQL),
+    "successful_runs": (run_jobs.successful_runs, R.SUCCESSFUL_RUNS_SQL),
+    "cluster_id_check": (access_jobs.cluster_id_check, R.CLUSTER_ID_CHECK_SQL),
+    "access_summary": (access_jobs.access_summary, R.ACCESS_SUMMARY_SQL),
+    "filtered_access_summary": (access_jobs.filtered_access_summary, R.FILTERED_ACCESS_SUMMARY_SQL),
+    "table_dependencies": (graph_jobs.table_dependencies, R.TABLE_DEPENDENCIES_SQL),
+    "job_dependencies": (graph_jobs.job_dependencies, R.JOB_DEPENDENCIES_SQL),
+    "path_table_scan": (catalog_jobs.path_table_scan, R.PATH_TABLE_SCAN_SQL),
+    "batch_append": (catalog_jobs.batch_append, R.BATCH_APPEND_SQL),
 }
 
 
@@ -20,3 +31,11 @@ CASES = {
 def test_matches_reference_sql(spark, duck, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, data_dir("sf0.01")), duck, sql)
+
+
+@pytest.mark.parametrize("name", ["table_access_events", "job_table_lineage", "uri_location_parts", "access_summary"])
+def test_matches_reference_sql_on_odd_rows(spark, name):
+    """The small copy with NULLs, repeated rows and repeated keys."""
+    job, sql = CASES[name]
+    odd = data_dir("odd")
+    assert_same_rows(job(spark, odd), duck_for(odd), sql)

@@ -151,4 +151,5 @@ def run_window_groups(events: DataFrame, windows: DataFrame, run_keys: Sequence[
         & (per_time["time"] <= hours["run_end"])
     )
     joined = per_time.join(hours, cond, "inner")
-    return joined.select(*run_keys, "clusterId", *LOCATION_KEYS, "access", "time", "n_events").distinct()
+    distinct = joined.select(*run_keys, "clusterId", *LOCATION_KEYS, "access", "time", "n_events").distinct()
+    return distinct.withColumn("first_access", F.col("time")).withColumn("last_access", F.col("time"))
