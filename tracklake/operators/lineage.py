@@ -153,3 +153,45 @@ def run_window_groups(events: DataFrame, windows: DataFrame, run_keys: Sequence[
     joined = per_time.join(hours, cond, "inner")
     distinct = joined.select(*run_keys, "clusterId", *LOCATION_KEYS, "access", "time", "n_events").distinct()
     return distinct.withColumn("first_access", F.col("time")).withColumn("last_access", F.col("time"))
+
+
+LINEAGE_KEYS = ("job_id", "table_name", "access")
+DEFAULT_KEY_BUCKETS = 16
+
+
+def key_bucket(n_buckets: int = DEFAULT_KEY_BUCKETS) -> Column:
+    """Stable bucket of a lineage key, used as the stored table's partition."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in LINEAGE_KEYS]), F.lit(n_buckets)).cast("int")
+
+
+def write_keyed_lineage(lineage: DataFrame, path: str, n_buckets: int = DEFAULT_KEY_BUCKETS) -> None:
+    """Store lineage partitioned by key bucket, so later merges rewrite only touched buckets."""
+    lineage.select(*LINEAGE_COLUMNS).withColumn("bucket", key_bucket(n_buckets)).write.mode(
+        "errorifexists"
+    ).partitionBy("bucket").parquet(path)
+
+
+def upsert_lineage(spark, path: str, new: DataFrame, n_buckets: int = DEFAULT_KEY_BUCKETS) -> None:
+    """Merge new lineage rows into the stored table at `path` by key, in place.
+
+    Only buckets that hold a new key are read (partition pruning), merged
+    (counts add, first/last widen) and overwritten (dynamic partition
+    overwrite); every other bucket's files stay as they are. The merged
+    buckets are checkpointed first, so the overwrite never reads the files
+    it replaces.
+    """
+    from tracklake.operators.graph import checkpointed
+
+    keyed_new = checkpointed(new.select(*LINEAGE_COLUMNS).withColumn("bucket", key_bucket(n_buckets)))
+    touched = [r["bucket"] for r in keyed_new.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    stored = spark.read.parquet(path).where(F.col("bucket").isin(touched))
+    merged = merge_lineage(stored, keyed_new).withColumn("bucket", key_bucket(n_buckets))
+    merged = checkpointed(merged)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(path)
+    )

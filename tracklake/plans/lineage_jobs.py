@@ -69,3 +69,29 @@ def failed_run_table_writes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("n_events").alias("n_appends"),
         F.max("time").alias("last_append"),
     ).select("run_id", "table_name", "job_id", "result_state", "n_appends", "last_append")
+
+
+UPSERT_CUT = "2026-03-16T00:00:00Z"
+
+
+def lineage_incremental_upsert(spark: SparkSession, data_dir: str, cut: str = UPSERT_CUT) -> DataFrame:
+    """Keep a stored lineage table current by merging the lineage of newly ingested rows.
+
+    The stored table starts as the lineage of rows ingested before `cut`;
+    the lineage of rows ingested at or after `cut` is then merged into it by
+    key. Only those newer rows are scanned for the update (the ingest time
+    filter reaches the Parquet scan).
+    """
+    inputs = LogInputs(spark, data_dir)
+    since = F.lit(cut).cast("timestamp")
+    clusters, keys = inputs.job_clusters(), inputs.catalog_keys()
+
+    def lineage_of(condition) -> DataFrame:
+        events = access.table_access_events(inputs.read_logs().where(condition), inputs.write_logs().where(condition))
+        return lineage.job_table_lineage(events, clusters, keys)
+
+    path = tables.new_scratch_dir(spark, "lineage_incremental_upsert") + "/lineage"
+    lineage.write_keyed_lineage(lineage_of(F.col("processing_time") < since), path)
+    lineage.upsert_lineage(spark, path, lineage_of(F.col("processing_time") >= since))
+    tables.register_table(spark, "job_table_lineage_incremental", path)
+    return spark.read.parquet(path).select(*lineage.LINEAGE_COLUMNS)

@@ -189,3 +189,500 @@ SELECT * FROM metastore_inventory
 UNION ALL
 SELECT * FROM metastore_inventory WHERE table_type = 'VIEW'
 """
+
+
+# ---------------------------------------------------------------------------
+# Catalog, runs and attribution reports.
+
+CATALOG_LOCATION_CONFLICTS_SQL = f"""
+WITH {CATALOG_CTE}
+SELECT storage_account, storage_container, match_path AS table_path,
+       count(DISTINCT table_name) AS n_tables, list_sort(list(DISTINCT table_name)) AS table_names
+FROM catalog WHERE table_name IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT table_name) >= 2
+"""
+
+CATALOG_UNRESOLVED_LOCATIONS_SQL = """
+SELECT database_name, table_name, table_type, Location, reason FROM (
+    SELECT *, CASE
+        WHEN Location IS NULL THEN 'no_location'
+        WHEN regexp_extract(Location, '@(.*?)[.]dfs', 1) = '' THEN 'no_account'
+        WHEN regexp_extract(Location, '://(.*?)@', 1) = '' THEN 'no_container'
+        WHEN rtrim(regexp_extract(Location, 'windows[.]net/(.*)', 1), '/') = '' THEN 'no_path'
+    END AS reason
+    FROM metastore_inventory)
+WHERE reason IS NOT NULL
+"""
+
+LATEST_RUNS_CTE = """
+latest_runs AS (
+    SELECT run_id, job_id, cluster_instance.cluster_id AS cluster_id,
+           state.life_cycle_state AS life_cycle_state, state.result_state AS result_state,
+           start_time, end_time, run_name, n_listings
+    FROM (
+        SELECT *, row_number() OVER (
+                   PARTITION BY run_id
+                   ORDER BY CASE WHEN state.life_cycle_state IN ('TERMINATED', 'INTERNAL_ERROR', 'SKIPPED')
+                                 THEN 1 ELSE 0 END DESC,
+                            end_time DESC NULLS LAST, start_time DESC NULLS LAST) AS rn,
+               count(*) OVER (PARTITION BY run_id) AS n_listings
+        FROM job_runs)
+    WHERE rn = 1
+)"""
+
+RUNS_LATEST_STATE_SQL = f"WITH {LATEST_RUNS_CTE} SELECT * FROM latest_runs"
+
+JOB_RUN_SUMMARY_SQL = f"""
+WITH {LATEST_RUNS_CTE}
+SELECT job_id, count(*) AS n_runs,
+       count(*) FILTER (WHERE result_state = 'SUCCESS') AS n_success,
+       count(*) FILTER (WHERE result_state IN ('FAILED', 'TIMEDOUT', 'CANCELED')) AS n_failed,
+       count(DISTINCT cluster_id) AS n_clusters,
+       avg((end_time - start_time) / 1000.0) FILTER (WHERE start_time IS NOT NULL AND end_time IS NOT NULL)
+           AS avg_duration_seconds,
+       epoch_ms(min(start_time)) AS first_start, epoch_ms(max(start_time)) AS last_start
+FROM latest_runs GROUP BY job_id
+"""
+
+ORPHAN_SUCCESSFUL_RUNS_SQL = f"""
+WITH {LATEST_RUNS_CTE},{EVENTS_CTE}
+SELECT run_id, job_id, cluster_id, start_time FROM latest_runs
+WHERE result_state = 'SUCCESS'
+  AND (cluster_id IS NULL OR cluster_id NOT IN (SELECT clusterId FROM events WHERE clusterId IS NOT NULL))
+"""
+
+UNATTRIBUTED_CLUSTER_ACCESSES_SQL = f"""
+WITH {EVENTS_CTE},
+known AS (SELECT DISTINCT cluster_instance.cluster_id AS c FROM job_runs
+          WHERE state.result_state = 'SUCCESS' AND cluster_instance.cluster_id IS NOT NULL),
+other AS (SELECT DISTINCT cluster_instance.cluster_id AS c FROM job_runs
+          WHERE (state.result_state IS NULL OR state.result_state <> 'SUCCESS')
+            AND cluster_instance.cluster_id IS NOT NULL),
+stats AS (
+    SELECT clusterId, count(*) AS n_events,
+           count(DISTINCT (storage_account, storage_container, table_path)) AS n_locations,
+           min(time) AS first_access, max(time) AS last_access
+    FROM events WHERE clusterId IS NOT NULL AND clusterId NOT IN (SELECT c FROM known)
+    GROUP BY clusterId)
+SELECT s.*, (o.c IS NOT NULL) AS in_other_runs FROM stats s LEFT JOIN other o ON s.clusterId = o.c
+"""
+
+SHARED_CLUSTER_JOBS_SQL = f"""
+WITH {EVENTS_CTE},
+ok AS (SELECT job_id, run_id, cluster_instance.cluster_id AS cluster_id FROM job_runs
+       WHERE state.result_state = 'SUCCESS' AND cluster_instance.cluster_id IS NOT NULL),
+shared AS (SELECT cluster_id, count(DISTINCT job_id) AS n_jobs, list_sort(list(DISTINCT job_id)) AS job_ids,
+                  count(DISTINCT run_id) AS n_runs
+           FROM ok GROUP BY cluster_id HAVING count(DISTINCT job_id) >= 2),
+ev AS (SELECT clusterId, count(*) AS n FROM events GROUP BY clusterId)
+SELECT s.cluster_id, s.n_jobs, s.job_ids, s.n_runs, coalesce(ev.n, 0) AS n_events
+FROM shared s LEFT JOIN ev ON ev.clusterId = s.cluster_id
+"""
+
+CLUSTER_ID_RULE_DISAGREEMENT_SQL = f"""
+WITH {LOGS_CTE}
+SELECT feed, pattern_id, prefix_id, count(*) AS n_rows FROM (
+    SELECT feed, regexp_extract(rid, '({CLUSTER_RE[1:-1]})', 1) AS pattern_id, split_part(rid, '--', 1) AS prefix_id
+    FROM logs WHERE lower(ua) LIKE '%databricks%' AND rid IS NOT NULL)
+WHERE pattern_id <> prefix_id
+GROUP BY ALL
+"""
+
+TABLE_PATH_RULE_DISAGREEMENT_SQL = f"""
+SELECT uri, marker_path, prefix_path, (marker_path IS NOT DISTINCT FROM prefix_path) AS agree FROM (
+    SELECT uri, {_table_path(f"regexp_extract(uri, {_URI_RE}, 2)")} AS marker_path,
+           CASE WHEN p <> '' AND regexp_matches(p, '^[^:/?#]+://[^/?#]*/[^/]*/')
+                THEN regexp_extract(p, '^[^:/?#]+://[^/?#]*/[^/]*/(.*)$', 1) END AS prefix_path
+    FROM (SELECT uri, regexp_extract(uri, '^(.*?)/(?:_delta|part-)', 1) AS p
+          FROM (SELECT DISTINCT uri FROM (SELECT uri FROM storage_reads UNION ALL SELECT uri FROM storage_writes)
+                WHERE uri IS NOT NULL)))
+"""
+
+# ---------------------------------------------------------------------------
+# Run-window attribution.
+
+
+def _run_window_cte(states: str) -> str:
+    return f"""
+runs AS (
+    SELECT DISTINCT run_id, job_id, state.result_state AS result_state,
+           cluster_instance.cluster_id AS cluster_id, epoch_ms(start_time) AS rs, epoch_ms(end_time) AS re
+    FROM job_runs
+    WHERE state.result_state IN ({states}) AND cluster_instance.cluster_id IS NOT NULL
+      AND start_time IS NOT NULL AND end_time IS NOT NULL
+),
+ev AS (SELECT row_number() OVER () AS eid, * FROM matched WHERE time IS NOT NULL)"""
+
+
+RUN_WINDOW_LINEAGE_SQL = f"""
+WITH {EVENTS_CTE},{CATALOG_CTE},{MATCHED_CTE},{_run_window_cte("'SUCCESS'")},
+hits AS (SELECT DISTINCT r.job_id, ev.eid, ev.table_name, ev.access, ev.time
+         FROM ev JOIN runs r ON ev.clusterId = r.cluster_id AND ev.time BETWEEN r.rs AND r.re)
+SELECT job_id, table_name, access, count(*) AS n_events, min(time) AS first_access, max(time) AS last_access
+FROM hits GROUP BY ALL
+"""
+
+RUN_TABLE_ACCESS_SQL = f"""
+WITH {EVENTS_CTE},{CATALOG_CTE},{MATCHED_CTE},{_run_window_cte("'SUCCESS'")},
+hits AS (SELECT DISTINCT r.run_id, r.job_id, ev.eid, ev.table_name, ev.access, ev.time
+         FROM ev JOIN runs r ON ev.clusterId = r.cluster_id AND ev.time BETWEEN r.rs AND r.re)
+SELECT run_id, job_id, table_name, access, count(*) AS n_events, min(time) AS first_access, max(time) AS last_access
+FROM hits GROUP BY ALL
+"""
+
+FAILED_RUN_TABLE_WRITES_SQL = f"""
+WITH {EVENTS_CTE},{CATALOG_CTE},{MATCHED_CTE},{_run_window_cte("'FAILED', 'TIMEDOUT', 'CANCELED'")},
+hits AS (SELECT DISTINCT r.run_id, r.job_id, r.result_state, ev.eid, ev.table_name, ev.time
+         FROM ev JOIN runs r ON ev.clusterId = r.cluster_id AND ev.time BETWEEN r.rs AND r.re
+         WHERE ev.operationName = 'AppendFile')
+SELECT run_id, table_name, any_value(job_id) AS job_id, any_value(result_state) AS result_state,
+       count(*) AS n_appends, max(time) AS last_append
+FROM hits GROUP BY run_id, table_name
+"""
+
+# ---------------------------------------------------------------------------
+# Per-table and per-job reports.
+
+JOB_STORAGE_FOOTPRINT_SQL = f"""
+WITH {EVENTS_CTE},{JOB_CLUSTERS_CTE}
+SELECT j.job_id, count(DISTINCT storage_account) AS n_accounts,
+       list_sort(list(DISTINCT storage_account) FILTER (WHERE storage_account IS NOT NULL)) AS accounts,
+       count(DISTINCT (storage_account, storage_container)) AS n_containers,
+       count(DISTINCT (storage_account, storage_container, table_path)) AS n_locations,
+       count(*) AS n_events
+FROM events e JOIN job_clusters j ON e.clusterId = j.cluster_id
+GROUP BY j.job_id
+"""
+
+TABLE_ACCESS_STATS_SQL = f"""
+WITH {LINEAGE_CTE},
+stats AS (SELECT table_name, count(*) FILTER (WHERE access = 'READ') AS n_read_events,
+                 count(*) FILTER (WHERE access = 'WRITE') AS n_write_events,
+                 min(time) AS first_access, max(time) AS last_access
+          FROM matched GROUP BY table_name),
+jobs AS (SELECT table_name, count(DISTINCT job_id) FILTER (WHERE access = 'READ') AS nr,
+                count(DISTINCT job_id) FILTER (WHERE access = 'WRITE') AS nw
+         FROM lineage GROUP BY table_name)
+SELECT s.table_name, s.n_read_events, s.n_write_events, coalesce(j.nr, 0) AS n_reader_jobs,
+       coalesce(j.nw, 0) AS n_writer_jobs, s.first_access, s.last_access
+FROM stats s LEFT JOIN jobs j USING (table_name)
+"""
+
+UNUSED_CATALOG_TABLES_SQL = f"""
+WITH {EVENTS_CTE},{CATALOG_CTE},{MATCHED_CTE},
+names AS (SELECT database_name || '.' || table_name AS table_name,
+                 list_sort(list(DISTINCT table_type) FILTER (WHERE table_type IS NOT NULL)) AS table_types,
+                 bool_or(coalesce(regexp_extract(Location, '@(.*?)[.]dfs', 1) <> '', false)) AS matchable
+          FROM metastore_inventory GROUP BY 1)
+SELECT * FROM names WHERE table_name NOT IN (SELECT DISTINCT table_name FROM matched)
+"""
+
+MULTI_WRITER_TABLES_SQL = f"""
+WITH {LINEAGE_CTE}
+SELECT table_name, count(DISTINCT job_id) AS n_writer_jobs, list_sort(list(DISTINCT job_id)) AS writer_jobs,
+       CAST(sum(n_events) AS BIGINT) AS n_events
+FROM lineage WHERE access = 'WRITE'
+GROUP BY table_name HAVING count(DISTINCT job_id) >= 2
+"""
+
+JOB_FAN_IN_OUT_SQL = f"""
+WITH {LINEAGE_CTE},
+deps AS (SELECT DISTINCT w.job_id AS up, r.job_id AS down FROM lineage w JOIN lineage r ON w.table_name = r.table_name
+         WHERE w.access = 'WRITE' AND r.access = 'READ' AND w.job_id <> r.job_id),
+io AS (SELECT job_id, count(DISTINCT table_name) FILTER (WHERE access = 'READ') AS n_tables_read,
+              count(DISTINCT table_name) FILTER (WHERE access = 'WRITE') AS n_tables_written
+       FROM lineage GROUP BY job_id),
+ups AS (SELECT down AS job_id, count(DISTINCT up) AS n FROM deps GROUP BY down),
+downs AS (SELECT up AS job_id, count(DISTINCT down) AS n FROM deps GROUP BY up)
+SELECT io.job_id, n_tables_read, n_tables_written, coalesce(ups.n, 0) AS n_upstream_jobs,
+       coalesce(downs.n, 0) AS n_downstream_jobs
+FROM io LEFT JOIN ups USING (job_id) LEFT JOIN downs USING (job_id)
+"""
+
+DAILY_TABLE_ACTIVITY_SQL = f"""
+WITH {EVENTS_CTE},{CATALOG_CTE},{JOB_CLUSTERS_CTE},{MATCHED_CTE},
+m AS (SELECT *, CAST(time AS DATE) AS day FROM matched WHERE time IS NOT NULL),
+counts AS (SELECT table_name, day, access, count(*) AS n_events FROM m GROUP BY ALL),
+jobs AS (SELECT table_name, day, access, count(DISTINCT j.job_id) AS n_jobs
+         FROM m JOIN job_clusters j ON m.clusterId = j.cluster_id GROUP BY ALL)
+SELECT c.table_name, c.day, c.access, c.n_events, coalesce(j.n_jobs, 0) AS n_jobs
+FROM counts c LEFT JOIN jobs j USING (table_name, day, access)
+"""
+
+TOP_READ_TABLES_SQL = f"""
+WITH {EVENTS_CTE},{CATALOG_CTE},{MATCHED_CTE},
+per AS (SELECT table_name, count(*) AS n_read_events, count(DISTINCT clusterId) AS n_reader_clusters
+        FROM matched WHERE operationName = 'ReadFile' GROUP BY table_name)
+SELECT CAST(row_number() OVER (ORDER BY n_read_events DESC, table_name ASC) AS INTEGER) AS rank,
+       table_name, n_read_events, n_reader_clusters
+FROM per QUALIFY rank <= 20
+"""
+
+TABLE_FRESHNESS_SQL = f"""
+WITH {EVENTS_CTE},{CATALOG_CTE},{MATCHED_CTE},
+m AS (SELECT * FROM matched WHERE time IS NOT NULL),
+last AS (SELECT table_name, max(time) FILTER (WHERE access = 'WRITE') AS last_write,
+                max(time) FILTER (WHERE access = 'READ') AS last_read
+         FROM m GROUP BY table_name)
+SELECT l.table_name, l.last_write, l.last_read,
+       (SELECT count(*) FROM m WHERE m.table_name = l.table_name AND m.access = 'READ'
+          AND (l.last_write IS NULL OR m.time > l.last_write)) AS reads_after_last_write
+FROM last l
+"""
+
+LINEAGE_WEEKLY_CHANGES_SQL = f"""
+WITH {EVENTS_CTE},{CATALOG_CTE},{JOB_CLUSTERS_CTE},{MATCHED_CTE},
+edges AS (SELECT DISTINCT CAST(date_trunc('week', m.time) AS DATE) AS week_start, j.job_id, m.table_name, m.access
+          FROM matched m JOIN job_clusters j ON m.clusterId = j.cluster_id WHERE m.time IS NOT NULL),
+span AS (SELECT max(CAST(date_trunc('week', time) AS DATE)) AS last_week FROM events WHERE time IS NOT NULL)
+SELECT e.week_start, e.job_id, e.table_name, e.access, 'added' AS change FROM edges e
+WHERE NOT EXISTS (SELECT 1 FROM edges p WHERE p.week_start = e.week_start - 7 AND p.job_id = e.job_id
+                  AND p.table_name = e.table_name AND p.access = e.access)
+UNION ALL
+SELECT p.week_start + 7, p.job_id, p.table_name, p.access, 'removed' FROM edges p, span
+WHERE p.week_start + 7 <= span.last_week
+  AND NOT EXISTS (SELECT 1 FROM edges e WHERE e.week_start = p.week_start + 7 AND e.job_id = p.job_id
+                  AND e.table_name = p.table_name AND e.access = p.access)
+"""
+
+# ---------------------------------------------------------------------------
+# Log health over all rows of both feeds.
+
+ALL_LOGS_CTE = """
+all_logs AS (
+    SELECT 'read' AS feed, * FROM storage_reads
+    UNION ALL BY NAME
+    SELECT 'write' AS feed, * FROM storage_writes
+)"""
+
+_STATUS = "CASE WHEN regexp_full_match(trim(statusCode), '[+-]?[0-9]{1,18}') THEN CAST(trim(statusCode) AS BIGINT) END"
+
+
+def _int_of(expr: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({expr}), '[+-]?[0-9]{{1,18}}') THEN CAST(trim({expr}) AS BIGINT) END"
+
+
+_ALL_NULL = "(" + " AND ".join(
+    f"{c} IS NULL" for c in (
+        "callerIpAddress", "category", "correlationId", "durationMs", "identity", "location",
+        "operationName", "operationVersion", "properties", "protocol", "resourceId", "resourceType",
+        "schemaVersion", "statusCode", "statusText", "time", "uri", "y", "m", "d", "h", "min",
+    )
+) + ")"
+
+HOURLY_OPERATION_COUNTS_SQL = f"""
+WITH {ALL_LOGS_CTE}
+SELECT feed, date_trunc('hour', t) AS hour, operationName, count(*) AS n_requests,
+       count(*) FILTER (WHERE st >= 400) AS n_errors
+FROM (SELECT feed, try_cast(time AS TIMESTAMP) AS t, operationName, {_STATUS} AS st FROM all_logs)
+WHERE t IS NOT NULL
+GROUP BY ALL
+"""
+
+REQUEST_ERRORS_BY_TABLE_SQL = f"""
+WITH {ALL_LOGS_CTE}
+SELECT storage_account, storage_container, table_path, operationName, CAST(st AS INTEGER) AS statusCode,
+       count(*) AS n_requests, count(DISTINCT nullif(cid, '')) AS n_clusters
+FROM (SELECT {URI_PARTS_SELECT}, operationName, {_STATUS} AS st,
+             regexp_extract(properties.clientRequestId, '({CLUSTER_RE[1:-1]})', 1) AS cid
+      FROM all_logs)
+WHERE st >= 400
+GROUP BY ALL
+"""
+
+BYTES_BY_TABLE_DAY_SQL = f"""
+WITH {ALL_LOGS_CTE},{CATALOG_CTE},
+r AS (SELECT feed, {URI_PARTS_SELECT}, CAST(try_cast(time AS TIMESTAMP) AS DATE) AS day, {_STATUS} AS st,
+             {_int_of('properties.responseBodySize')} AS rb, {_int_of('properties.requestBodySize')} AS wb
+      FROM all_logs)
+SELECT c.table_name, r.day,
+       CAST(sum(CASE WHEN feed = 'read' THEN coalesce(rb, 0) ELSE 0 END) AS BIGINT) AS bytes_read,
+       CAST(sum(CASE WHEN feed = 'write' THEN coalesce(wb, 0) ELSE 0 END) AS BIGINT) AS bytes_written
+FROM r JOIN catalog c
+  ON r.storage_account = c.storage_account AND r.storage_container = c.storage_container
+ AND rtrim(coalesce(try(url_decode(r.table_path)), r.table_path), '/') = c.match_path
+WHERE r.st < 300 AND r.day IS NOT NULL
+GROUP BY ALL
+"""
+
+OPERATION_LATENCY_PERCENTILES_SQL = f"""
+WITH {ALL_LOGS_CTE},
+vals AS (SELECT feed, operationName, {_int_of('properties.serverLatencyMs')} AS v FROM all_logs),
+g AS (SELECT feed, operationName, count(*) AS n, list_sort(list(v)) AS s, max(v) AS max_latency
+      FROM vals WHERE v IS NOT NULL GROUP BY ALL)
+SELECT feed, operationName, n,
+       s[CAST((n * 50 + 99) // 100 AS BIGINT)] AS p50,
+       s[CAST((n * 95 + 99) // 100 AS BIGINT)] AS p95,
+       s[CAST((n * 99 + 99) // 100 AS BIGINT)] AS p99,
+       max_latency
+FROM g
+"""
+
+NON_CLUSTER_CLIENT_ACCESS_SQL = f"""
+WITH {ALL_LOGS_CTE}
+SELECT feed, client, storage_account, storage_container, count(*) AS n_requests, count(DISTINCT uri) AS n_uris,
+       min(t) AS first_time, max(t) AS last_time
+FROM (SELECT feed, trim(regexp_extract(properties.userAgentHeader, '^([^/,]*)', 1)) AS client,
+             split_part(regexp_extract(uri, {_URI_RE}, 1), '.', 1) AS storage_account,
+             split_part(regexp_extract(uri, {_URI_RE}, 2), '/', 2) AS storage_container,
+             uri, try_cast(time AS TIMESTAMP) AS t
+      FROM all_logs
+      WHERE (properties.userAgentHeader IS NULL OR lower(properties.userAgentHeader) NOT LIKE '%databricks%')
+        AND NOT {_ALL_NULL})
+GROUP BY ALL
+"""
+
+PRINCIPAL_TABLE_ACCESS_SQL = f"""
+WITH {ALL_LOGS_CTE}
+SELECT principal_id, storage_account, storage_container, table_path,
+       count(*) FILTER (WHERE feed = 'read') AS n_reads, count(*) FILTER (WHERE feed = 'write') AS n_writes
+FROM (SELECT feed,
+             unnest(list_distinct(list_filter(
+                 try(json_extract_string(identity, '$.authorization[*].principals[*].id')), lambda x: x IS NOT NULL)))
+                 AS principal_id,
+             {URI_PARTS_SELECT}
+      FROM all_logs)
+WHERE table_path IS NOT NULL AND principal_id IS NOT NULL
+GROUP BY ALL
+"""
+
+CLUSTER_ACTIVITY_SESSIONS_SQL = f"""
+WITH {ALL_LOGS_CTE},
+req AS (SELECT regexp_extract(properties.clientRequestId, '({CLUSTER_RE[1:-1]})', 1) AS cluster_id,
+               try_cast(time AS TIMESTAMP) AS t FROM all_logs),
+marked AS (SELECT cluster_id, t,
+                  CASE WHEN lag(t) OVER w IS NULL OR t - lag(t) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS brk
+           FROM req WHERE cluster_id <> '' AND t IS NOT NULL
+           WINDOW w AS (PARTITION BY cluster_id ORDER BY t)),
+numbered AS (SELECT *, sum(brk) OVER (PARTITION BY cluster_id ORDER BY t, brk DESC
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s FROM marked)
+SELECT cluster_id, min(t) AS session_start, max(t) AS session_end, count(*) AS n_requests
+FROM numbered GROUP BY cluster_id, s
+"""
+
+LATE_ARRIVING_RECORDS_SQL = f"""
+WITH {ALL_LOGS_CTE},
+r AS (SELECT feed, correlationId, uri, try_cast(time AS TIMESTAMP) AS event_time, source_file,
+             CASE WHEN regexp_matches(source_file, 'y=[0-9]{{4}}/m=[0-9]{{2}}/d=[0-9]{{2}}/h=[0-9]{{2}}') THEN
+               make_timestamp(
+                 CAST(regexp_extract(source_file, 'y=([0-9]{{4}})/m=([0-9]{{2}})/d=([0-9]{{2}})/h=([0-9]{{2}})', 1) AS BIGINT),
+                 CAST(regexp_extract(source_file, 'y=([0-9]{{4}})/m=([0-9]{{2}})/d=([0-9]{{2}})/h=([0-9]{{2}})', 2) AS BIGINT),
+                 CAST(regexp_extract(source_file, 'y=([0-9]{{4}})/m=([0-9]{{2}})/d=([0-9]{{2}})/h=([0-9]{{2}})', 3) AS BIGINT),
+                 CAST(regexp_extract(source_file, 'y=([0-9]{{4}})/m=([0-9]{{2}})/d=([0-9]{{2}})/h=([0-9]{{2}})', 4) AS BIGINT),
+                 0, 0) END AS file_hour
+      FROM all_logs)
+SELECT *, CAST((epoch(file_hour) - epoch(date_trunc('hour', event_time))) // 3600 AS INTEGER) AS lateness_hours
+FROM r
+WHERE event_time IS NOT NULL AND file_hour IS NOT NULL
+  AND (epoch(file_hour) - epoch(date_trunc('hour', event_time))) >= 3600
+"""
+
+_FILE_HOUR = """CASE WHEN regexp_matches(source_file, 'y=[0-9]{4}/m=[0-9]{2}/d=[0-9]{2}/h=[0-9]{2}') THEN
+    make_timestamp(
+      CAST(regexp_extract(source_file, 'y=([0-9]{4})/m=([0-9]{2})/d=([0-9]{2})/h=([0-9]{2})', 1) AS BIGINT),
+      CAST(regexp_extract(source_file, 'y=([0-9]{4})/m=([0-9]{2})/d=([0-9]{2})/h=([0-9]{2})', 2) AS BIGINT),
+      CAST(regexp_extract(source_file, 'y=([0-9]{4})/m=([0-9]{2})/d=([0-9]{2})/h=([0-9]{2})', 3) AS BIGINT),
+      CAST(regexp_extract(source_file, 'y=([0-9]{4})/m=([0-9]{2})/d=([0-9]{2})/h=([0-9]{2})', 4) AS BIGINT),
+      0, 0) END"""
+
+LOG_DELIVERY_GAPS_SQL = f"""
+WITH files AS (SELECT DISTINCT source_file FROM (
+          SELECT source_file FROM storage_reads UNION ALL SELECT source_file FROM storage_writes
+          UNION ALL SELECT source_file FROM log_lines)),
+hours AS (SELECT DISTINCT
+            CASE WHEN contains(source_file, 'insights-logs-storageread') THEN 'read'
+                 WHEN contains(source_file, 'insights-logs-storagewrite') THEN 'write' END AS feed,
+            lower(nullif(regexp_extract(source_file, '(?i)STORAGEACCOUNTS/([^/]*)', 1), '')) AS account,
+            {_FILE_HOUR} AS hour
+          FROM files),
+ok AS (SELECT * FROM hours WHERE feed IS NOT NULL AND account IS NOT NULL AND hour IS NOT NULL),
+spans AS (SELECT feed, account, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour
+          FROM ok GROUP BY feed, account)
+SELECT s.feed, s.account, s.hour AS missing_hour FROM spans s
+WHERE NOT EXISTS (SELECT 1 FROM ok WHERE ok.feed = s.feed AND ok.account = s.account AND ok.hour = s.hour)
+"""
+
+INGEST_LAG_BY_DAY_SQL = f"""
+WITH {ALL_LOGS_CTE},
+r AS (SELECT feed, try_cast(time AS TIMESTAMP) AS t,
+             (epoch_us(processing_time) - epoch_us(try_cast(time AS TIMESTAMP))) / 1000000.0 AS lag
+      FROM all_logs)
+SELECT feed, CAST(t AS DATE) AS day, count(*) AS n_rows, min(lag) AS min_lag_seconds,
+       avg(lag) AS avg_lag_seconds, max(lag) AS max_lag_seconds
+FROM r WHERE t IS NOT NULL GROUP BY ALL
+"""
+
+
+def _check_count(name: str, failing: str) -> str:
+    return f"SELECT feed, '{name}' AS \"check\", count(*) AS n_rows, count(*) FILTER (WHERE {failing}) AS n_failed FROM all_logs GROUP BY feed"
+
+
+LOG_FIELD_VALIDATION_SQL = f"""
+WITH {ALL_LOGS_CTE}
+{_check_count('undecoded', _ALL_NULL)}
+UNION ALL {_check_count('bad_time', 'try_cast(time AS TIMESTAMP) IS NULL')}
+UNION ALL {_check_count('bad_status', f'coalesce(NOT ({_STATUS} BETWEEN 100 AND 599), true)')}
+UNION ALL {_check_count('no_uri', "coalesce(uri = '', true)")}
+UNION ALL {_check_count('wrong_category',
+    "coalesce(category <> CASE WHEN feed = 'read' THEN 'StorageRead' ELSE 'StorageWrite' END, true)")}
+UNION ALL {_check_count('no_cluster_id',
+    f"coalesce(lower(properties.userAgentHeader) LIKE '%databricks%', false) "
+    f"AND NOT coalesce(regexp_matches(properties.clientRequestId, {CLUSTER_RE}), false)")}
+"""
+
+_LINE_PROBLEM = """CASE
+    WHEN regexp_replace(coalesce(line, ''), '^\\s+|\\s+$', '', 'g') = '' THEN 'empty'
+    WHEN NOT coalesce(json_valid(line) AND try(json_type(line::JSON)) = 'OBJECT', false) THEN 'malformed'
+END"""
+
+LOG_LINE_QUARANTINE_SQL = f"""
+SELECT source_file, line_no, line, reason FROM (SELECT *, {_LINE_PROBLEM} AS reason FROM log_lines)
+WHERE reason IS NOT NULL
+"""
+
+LOG_FILE_MANIFEST_SQL = f"""
+WITH l AS (SELECT source_file, {_LINE_PROBLEM} AS problem,
+                  try_cast(try(json_extract_string(line, '$.time')) AS TIMESTAMP) AS t FROM log_lines),
+f AS (SELECT source_file,
+             CASE WHEN contains(source_file, 'insights-logs-storageread') THEN 'read'
+                  WHEN contains(source_file, 'insights-logs-storagewrite') THEN 'write' END AS feed,
+             count(*) AS n_lines, count(*) FILTER (WHERE problem = 'empty') AS n_empty,
+             count(*) FILTER (WHERE problem = 'malformed') AS n_malformed,
+             min(t) FILTER (WHERE problem IS NULL) AS min_time, max(t) FILTER (WHERE problem IS NULL) AS max_time
+      FROM l GROUP BY source_file)
+SELECT source_file, feed, n_lines, n_empty, n_malformed, n_lines - n_empty - n_malformed AS n_records,
+       min_time, max_time,
+       CASE WHEN feed = 'read' THEN source_file IN (SELECT source_file FROM storage_reads)
+            WHEN feed = 'write' THEN source_file IN (SELECT source_file FROM storage_writes)
+            ELSE false END AS already_ingested
+FROM f
+"""
+
+# ---------------------------------------------------------------------------
+# Streaming results stated in batch.
+
+STREAMING_HOURLY_TABLE_ACCESS_SQL = f"""
+WITH {EVENTS_CTE},{CATALOG_CTE},{MATCHED_CTE}
+SELECT table_name, date_trunc('hour', time) AS hour, access, count(*) AS n_events
+FROM matched WHERE time IS NOT NULL GROUP BY ALL
+"""
+
+_LOG_COLUMNS = (
+    "callerIpAddress, category, correlationId, durationMs, identity, location, operationName, "
+    "operationVersion, properties, protocol, resourceId, resourceType, schemaVersion, statusCode, "
+    "statusText, time, uri, y, m, d, h, min"
+)
+
+STREAMING_RECORD_DEDUP_SQL = f"""
+WITH {ALL_LOGS_CTE}
+SELECT feed, correlationId, time, operationName, uri, properties.clientRequestId AS clientRequestId, statusCode
+FROM (SELECT DISTINCT feed, {_LOG_COLUMNS} FROM all_logs WHERE NOT {_ALL_NULL})
+"""
+
+LOG_RECORD_DEDUP_SQL = f"""
+WITH {ALL_LOGS_CTE}
+SELECT feed, correlationId, time, operationName, uri, properties.clientRequestId AS clientRequestId, statusCode,
+       count(*) AS n_copies, count(DISTINCT source_file) AS n_files
+FROM all_logs WHERE NOT {_ALL_NULL}
+GROUP BY feed, {_LOG_COLUMNS}
+"""
