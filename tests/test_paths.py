@@ -135,3 +135,14 @@ def test_table_path_matches_model(spark, paths_list):
     df = spark.createDataFrame([(HOST + u, u) for u in uris], "uri string, path string")
     for r in df.select("path", paths.uri_table_path("uri").alias("got")).collect():
         assert r.got == model_table_path(r.path), r.path
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.tuples(segment, st.sampled_from(["", "?a=1", "?x=part-1", "#f", "?k=.json"])), min_size=1, max_size=8))
+def test_marker_test_equals_table_path_present(spark, cases):
+    uris = [HOST + "/" + "/".join(s) + q for s, q in cases] + ["https://h", "https://h?x=1", None]
+    df = spark.createDataFrame([(u,) for u in uris], "uri string")
+    rows = df.select(
+        paths.uri_has_table_marker("uri").alias("fast"), paths.uri_table_path("uri").isNotNull().alias("full")
+    ).collect()
+    assert all(r.fast == r.full for r in rows)

@@ -85,6 +85,19 @@ def uri_table_path(uri: Column | str) -> Column:
     return path_table_dirs(uri_path(uri))
 
 
+# Equivalent test for "the table path is not NULL": a marker somewhere in
+# the URI path (after the authority, before the query or fragment).
+HAS_TABLE_MARKER_PATTERN = (
+    "^[^:/?#]+://[^/?#]*/[^?#]*(?:%3D|=|_delta_log|part-|[.]json|[.]csv|_committed|[.]crc|[.]parquet)"
+)
+
+
+def uri_has_table_marker(uri: Column | str) -> Column:
+    """True when uri_table_path(uri) is not NULL, with one regex test instead
+    of the full marker evaluation; NULL uri gives False."""
+    return F.coalesce(_col(uri).rlike(HAS_TABLE_MARKER_PATTERN), F.lit(False))
+
+
 def uri_table_prefix(uri: Column | str) -> Column:
     """URI up to the first '/_delta' or '/part-'; '' when neither occurs."""
     return F.regexp_extract(_col(uri), URI_TABLE_PREFIX_PATTERN, 1)

@@ -82,6 +82,31 @@ def parsed_event_columns(cluster_rule: str = "prefix") -> list[Column]:
     ]
 
 
+def parse_events(rows: DataFrame, cluster_rule: str = "prefix") -> DataFrame:
+    """Log rows to event columns, splitting each URI into authority and path once.
+
+    The split is its own projection: its outputs feed many expressions, so
+    the optimizer keeps it separate and the regex runs once per row.
+    """
+    rid = F.col("properties.clientRequestId")
+    cluster = ids.cluster_id_by_prefix(rid) if cluster_rule == "prefix" else ids.cluster_id_by_pattern(rid)
+    split = rows.select(
+        ids.event_time("time").alias("time"),
+        "category",
+        "operationName",
+        cluster.alias("clusterId"),
+        "uri",
+        paths.uri_authority("uri").alias("_authority"),
+        paths.uri_path("uri").alias("_path"),
+    )
+    return split.select(
+        "time", "category", "operationName", "clusterId", "uri",
+        F.split_part(F.col("_authority"), F.lit("."), F.lit(1)).alias("storage_account"),
+        F.split_part(F.col("_path"), F.lit("/"), F.lit(2)).alias("storage_container"),
+        F.when(F.col("uri").isNotNull(), paths.path_table_dirs(F.col("_path"))).alias("table_path"),
+    )
+
+
 def cluster_requests(logs: DataFrame, operations: Sequence[str] | None, strict: bool = True) -> DataFrame:
     """Requests made by the cluster runtime that carry a cluster id."""
     out = filter_user_agent(logs)
@@ -102,14 +127,13 @@ def table_access_events(
     scans through the union, and the operation filter is pushed to them.
     """
     logs = union_logs(read_logs, write_logs)
-    events = cluster_requests(logs, operations, strict).select(*parsed_event_columns("prefix"))
-    return filter_resolved_path(events)
+    resolved = cluster_requests(logs, operations, strict).where(paths.uri_has_table_marker("uri"))
+    return parse_events(resolved)
 
 
 def parsed_read_preview(read_logs: DataFrame, n: int = 100, strict: bool = True) -> DataFrame:
     """Up to n parsed cluster ReadFile events; NULL table paths stay visible."""
-    rows = cluster_requests(read_logs, READ_OPERATIONS, strict).select(*parsed_event_columns("prefix"))
-    return rows.limit(n)
+    return parse_events(cluster_requests(read_logs, READ_OPERATIONS, strict)).limit(n)
 
 
 def regex_read_preview(read_logs: DataFrame, n: int = 100, strict: bool = True) -> DataFrame:

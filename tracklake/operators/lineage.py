@@ -43,11 +43,20 @@ def match_catalog(events: DataFrame, catalog_keys: DataFrame, how: str = "inner"
 
     `events` needs storage_account, storage_container and match_path.
     how='left_anti' lists the events that no catalog table covers.
+
+    The keys are compared null-safe. Catalog keys are never NULL, so the
+    result is that of a plain equi-join, but the optimizer then infers no
+    "key is not NULL" filters on the event side, which would re-evaluate
+    the URI parsers inside the scan filter.
     """
-    keys = broadcast_if_small(catalog_keys)
+    keys = broadcast_if_small(catalog_keys).select(
+        "table_name", *[F.col(k).alias(f"_cat_{k}") for k in LOCATION_KEYS]
+    )
+    cond = [events[k].eqNullSafe(keys[f"_cat_{k}"]) for k in LOCATION_KEYS]
+    joined = events.join(keys, cond, how)
     if how == "left_anti":
-        return events.join(keys, list(LOCATION_KEYS), "left_anti")
-    return events.join(keys, list(LOCATION_KEYS), how)
+        return joined
+    return joined.drop(*[f"_cat_{k}" for k in LOCATION_KEYS])
 
 
 def attribute_to_jobs(events: DataFrame, clusters: DataFrame, how: str = "inner") -> DataFrame:

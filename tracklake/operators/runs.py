@@ -71,8 +71,10 @@ def runs_with_window(runs: DataFrame, states: tuple[str, ...] = (SUCCESS,)) -> D
 def runs_latest_state(runs: DataFrame) -> DataFrame:
     """One row per run_id, preferring the finished listing over stale copies.
 
-    Terminal life-cycle states win, then the latest end_time. A window over
-    run_id is enough: one run has a handful of listings, never a hot key.
+    Terminal life-cycle states win, then the latest end_time; remaining ties
+    go to the latest start, then the least job and cluster id, so reruns
+    pick the same row. A window over run_id is enough: one run has a
+    handful of listings, never a hot key.
     """
     terminal = F.col("state.life_cycle_state").isin(list(TERMINAL_LIFE_CYCLE_STATES))
     w = Window.partitionBy("run_id")
@@ -83,6 +85,8 @@ def runs_latest_state(runs: DataFrame) -> DataFrame:
                 F.when(terminal, 1).otherwise(0).desc(),
                 F.col("end_time").desc_nulls_last(),
                 F.col("start_time").desc_nulls_last(),
+                F.col("job_id").asc_nulls_last(),
+                F.col("cluster_instance.cluster_id").asc_nulls_last(),
             )
         ).alias("_rank"),
         F.count(F.lit(1)).over(w).alias("n_listings"),

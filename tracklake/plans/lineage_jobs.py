@@ -45,13 +45,23 @@ def run_window_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.rollup_lineage(matched).select(*lineage.LINEAGE_COLUMNS)
 
 
+def _run_attributes(windows: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per run: the least value of each column among its listings."""
+    return windows.groupBy("run_id").agg(*[F.min(c).alias(c) for c in columns])
+
+
 def run_table_access(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per successful run, the catalog tables it read and wrote while active."""
+    """Per successful run, the catalog tables it read and wrote while active.
+
+    Each event counts once per run, however often the run is listed; a run
+    listed under several job ids reports the least one.
+    """
     inputs = LogInputs(spark, data_dir)
     windows = runs.runs_with_window(inputs.runs())
-    groups = lineage.run_window_groups(inputs.events(), windows, ["run_id", "job_id"])
+    groups = lineage.run_window_groups(inputs.events(), windows, ["run_id"])
     matched = lineage.match_catalog(groups, inputs.catalog_keys())
-    return lineage.rollup_lineage(matched, ["run_id", "job_id", "table_name", "access"]).select(
+    per_run = lineage.rollup_lineage(matched, ["run_id", "table_name", "access"])
+    return per_run.join(_run_attributes(windows, ["job_id"]), "run_id").select(
         "run_id", "job_id", "table_name", "access", "n_events", "first_access", "last_access"
     )
 
@@ -61,14 +71,14 @@ def failed_run_table_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = LogInputs(spark, data_dir)
     windows = runs.runs_with_window(inputs.runs(), runs.FAILED_STATES)
     appends = inputs.events().where(F.col("operationName").isin(list(access.WRITE_OPERATIONS)))
-    groups = lineage.run_window_groups(appends, windows, ["run_id", "job_id", "result_state"])
+    groups = lineage.run_window_groups(appends, windows, ["run_id"])
     matched = lineage.match_catalog(groups, inputs.catalog_keys())
-    return matched.groupBy("run_id", "table_name").agg(
-        F.first("job_id").alias("job_id"),
-        F.first("result_state").alias("result_state"),
-        F.sum("n_events").alias("n_appends"),
-        F.max("time").alias("last_append"),
-    ).select("run_id", "table_name", "job_id", "result_state", "n_appends", "last_append")
+    per_run = matched.groupBy("run_id", "table_name").agg(
+        F.sum("n_events").alias("n_appends"), F.max("time").alias("last_append")
+    )
+    return per_run.join(_run_attributes(windows, ["job_id", "result_state"]), "run_id").select(
+        "run_id", "table_name", "job_id", "result_state", "n_appends", "last_append"
+    )
 
 
 UPSERT_CUT = "2026-03-16T00:00:00Z"
@@ -95,3 +105,23 @@ def lineage_incremental_upsert(spark: SparkSession, data_dir: str, cut: str = UP
     lineage.upsert_lineage(spark, path, lineage_of(F.col("processing_time") >= since))
     tables.register_table(spark, "job_table_lineage_incremental", path)
     return spark.read.parquet(path).select(*lineage.LINEAGE_COLUMNS)
+
+
+def job_access_signature_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most likely job for each cluster that belongs to no successful run.
+
+    Signatures (events per location and job) are learned from events of
+    known job clusters; each event of an unknown cluster votes for the job
+    that touched its location most, and the cluster gets the majority job.
+    Returns clusterId, job_id (NULL if no event hit a known location),
+    n_events, n_votes and confidence (n_votes / n_events).
+    """
+    from tracklake.operators import signatures
+
+    inputs = LogInputs(spark, data_dir)
+    events = inputs.events()
+    clusters = inputs.job_clusters()
+    known = lineage.attribute_to_jobs(events, clusters)
+    unknown = events.join(clusters.select(F.col("cluster_id").alias("clusterId")).distinct(), "clusterId", "left_anti")
+    top = signatures.top_job_per_location(signatures.location_job_counts(known))
+    return signatures.assign_clusters(unknown, top)

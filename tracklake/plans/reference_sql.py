@@ -224,7 +224,8 @@ latest_runs AS (
                    PARTITION BY run_id
                    ORDER BY CASE WHEN state.life_cycle_state IN ('TERMINATED', 'INTERNAL_ERROR', 'SKIPPED')
                                  THEN 1 ELSE 0 END DESC,
-                            end_time DESC NULLS LAST, start_time DESC NULLS LAST) AS rn,
+                            end_time DESC NULLS LAST, start_time DESC NULLS LAST,
+                            job_id ASC NULLS LAST, cluster_instance.cluster_id ASC NULLS LAST) AS rn,
                count(*) OVER (PARTITION BY run_id) AS n_listings
         FROM job_runs)
     WHERE rn = 1
@@ -324,20 +325,22 @@ FROM hits GROUP BY ALL
 
 RUN_TABLE_ACCESS_SQL = f"""
 WITH {EVENTS_CTE},{CATALOG_CTE},{MATCHED_CTE},{_run_window_cte("'SUCCESS'")},
-hits AS (SELECT DISTINCT r.run_id, r.job_id, ev.eid, ev.table_name, ev.access, ev.time
-         FROM ev JOIN runs r ON ev.clusterId = r.cluster_id AND ev.time BETWEEN r.rs AND r.re)
-SELECT run_id, job_id, table_name, access, count(*) AS n_events, min(time) AS first_access, max(time) AS last_access
-FROM hits GROUP BY ALL
+hits AS (SELECT DISTINCT r.run_id, ev.eid, ev.table_name, ev.access, ev.time
+         FROM ev JOIN runs r ON ev.clusterId = r.cluster_id AND ev.time BETWEEN r.rs AND r.re),
+run_job AS (SELECT run_id, min(job_id) AS job_id FROM runs GROUP BY run_id)
+SELECT h.run_id, j.job_id, h.table_name, h.access, count(*) AS n_events,
+       min(h.time) AS first_access, max(h.time) AS last_access
+FROM hits h JOIN run_job j USING (run_id) GROUP BY h.run_id, j.job_id, h.table_name, h.access
 """
 
 FAILED_RUN_TABLE_WRITES_SQL = f"""
 WITH {EVENTS_CTE},{CATALOG_CTE},{MATCHED_CTE},{_run_window_cte("'FAILED', 'TIMEDOUT', 'CANCELED'")},
-hits AS (SELECT DISTINCT r.run_id, r.job_id, r.result_state, ev.eid, ev.table_name, ev.time
+hits AS (SELECT DISTINCT r.run_id, ev.eid, ev.table_name, ev.time
          FROM ev JOIN runs r ON ev.clusterId = r.cluster_id AND ev.time BETWEEN r.rs AND r.re
-         WHERE ev.operationName = 'AppendFile')
-SELECT run_id, table_name, any_value(job_id) AS job_id, any_value(result_state) AS result_state,
-       count(*) AS n_appends, max(time) AS last_append
-FROM hits GROUP BY run_id, table_name
+         WHERE ev.operationName = 'AppendFile'),
+run_attr AS (SELECT run_id, min(job_id) AS job_id, min(result_state) AS result_state FROM runs GROUP BY run_id)
+SELECT h.run_id, h.table_name, a.job_id, a.result_state, count(*) AS n_appends, max(h.time) AS last_append
+FROM hits h JOIN run_attr a USING (run_id) GROUP BY h.run_id, h.table_name, a.job_id, a.result_state
 """
 
 # ---------------------------------------------------------------------------

@@ -166,3 +166,15 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
         "feed", "operationName", "n",
         F.col("q")[0].alias("q50"), F.col("q")[1].alias("q95"), F.col("q")[2].alias("q99"),
     )
+
+
+def approx_heavy_uris(spark: SparkSession, data_dir: str, support: float = 0.001, error: float = 0.0005) -> DataFrame:
+    """Most requested URIs per feed, from mergeable frequent-item sketches.
+
+    Every URI above `support` of its feed's requests is returned, none below
+    `error`, with counts at most `error` of the feed's requests too low.
+    """
+    from tracklake.operators.sketches import heavy_hitters
+
+    logs = LogInputs(spark, data_dir).logs_with_feed()
+    return heavy_hitters(logs, "feed", "uri", support, error)
