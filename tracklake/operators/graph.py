@@ -52,29 +52,32 @@ def job_dependencies(lineage: DataFrame) -> DataFrame:
 def longest_path_waves(nodes: DataFrame, edges: DataFrame, node: str, src: str, dst: str) -> DataFrame:
     """Wave of each node: edges on the longest upstream chain ending at it.
 
-    Round k removes every remaining node with no remaining upstream node and
-    gives it wave k (layered topological peeling). Nodes on a cycle, or
-    downstream of one, are never removed and get NULL. The loop ends when a
-    round removes nothing, so cyclic graphs terminate.
+    Layered topological peeling (Kahn's algorithm by levels): wave 0 is
+    every node with no incoming edge; each round removes the edges leaving
+    the current layer, and the next layer is the heads of removed edges
+    that have no incoming edge left. Only the open edges and the current
+    layer are kept between rounds. Nodes on a cycle, or downstream of one,
+    never lose all incoming edges and get NULL; the loop ends when a layer
+    is empty, so cyclic graphs terminate after at most (depth + 1) rounds.
     """
-    remaining = checkpointed(nodes.select(F.col(node)).distinct())
+    all_nodes = nodes.select(F.col(node)).distinct()
     open_edges = checkpointed(edges.select(F.col(src), F.col(dst)).where(F.col(src) != F.col(dst)).distinct())
-    waves = None
+    layer = checkpointed(all_nodes.join(open_edges.select(F.col(dst).alias(node)), node, "left_anti"))
+    layers = []
     k = 0
-    while True:
-        targets = open_edges.select(F.col(dst).alias(node)).distinct()
-        roots = checkpointed(remaining.join(targets, node, "left_anti"))
-        if roots.isEmpty():
-            break
-        layer = roots.withColumn("wave", F.lit(k).cast("int"))
-        waves = layer if waves is None else checkpointed(waves.unionByName(layer))
-        remaining = checkpointed(remaining.join(roots, node, "left_anti"))
-        open_edges = checkpointed(open_edges.join(roots.withColumnRenamed(node, src), src, "left_anti"))
+    while not layer.isEmpty():
+        layers.append(layer.withColumn("wave", F.lit(k).cast("int")))
+        leaving = layer.withColumnRenamed(node, src)
+        removed_heads = open_edges.join(leaving, src, "left_semi").select(F.col(dst).alias(node)).distinct()
+        open_edges = checkpointed(open_edges.join(leaving, src, "left_anti"))
+        layer = checkpointed(removed_heads.join(open_edges.select(F.col(dst).alias(node)), node, "left_anti"))
         k += 1
-    base = nodes.select(F.col(node)).distinct()
-    if waves is None:
-        return base.withColumn("wave", F.lit(None).cast("int"))
-    return base.join(waves, node, "left")
+    if not layers:
+        return all_nodes.withColumn("wave", F.lit(None).cast("int"))
+    waves = layers[0]
+    for more in layers[1:]:
+        waves = waves.unionByName(more)
+    return all_nodes.join(waves, node, "left")
 
 
 def _trim_acyclic(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
