@@ -146,3 +146,21 @@ def test_marker_test_equals_table_path_present(spark, cases):
         paths.uri_has_table_marker("uri").alias("fast"), paths.uri_table_path("uri").isNotNull().alias("full")
     ).collect()
     assert all(r.fast == r.full for r in rows)
+
+
+def test_contains_join_paths_agree(spark):
+    from tracklake.operators.joins import contains_join
+
+    # Made-up URIs and table names, with '%' and '_' that must match literally.
+    texts = spark.createDataFrame(
+        [("https://a/c/sales_2024/part-0",), ("https://a/c/sales%2024/x",), ("https://a/c/ab/cd",), (None,),
+         ("https://a/c/sales_2024/sales_2024/x",)],
+        "uri string",
+    )
+    names = spark.createDataFrame([("sales_2024",), ("sales%2024",), ("ab",), ("c/ab",), (None,), ("ab",)], "col1 string")
+    small = sorted(map(tuple, contains_join(texts, "uri", names, "col1").collect()), key=str)
+    large = sorted(map(tuple, contains_join(texts, "uri", names, "col1", max_broadcast_rows=0).collect()), key=str)
+    assert small == large
+    assert ("https://a/c/sales_2024/part-0", "sales_2024") in small
+    assert not any(t == "https://a/c/sales_2024/part-0" and n == "sales%2024" for t, n in small)
+    assert len([1 for t, n in small if t == "https://a/c/sales_2024/sales_2024/x"]) == 1

@@ -130,3 +130,13 @@ def test_batch_events_plan_stays_in_the_jvm(spark):
     assert "NestedLoopJoin" not in lineage_plan and "EvalPython" not in lineage_plan
     scan = [line for line in plan.splitlines() if "FileScan" in line or "PushedFilters" in line]
     assert any("operationName" in line and "In(" in line or "IN" in line for line in scan), scan
+
+
+def test_partitioned_ingest_prunes_by_ingest_date(spark, tmp_path):
+    root = tmp_path / "landing"
+    _write(str(root / "y=2024" / "m=01" / "d=02" / "h=03" / "m=00" / "PT1H.json"), [json.dumps(RECORD)] * 3)
+    feed = ingest.FeedPaths(str(root), str(tmp_path / "table"), str(tmp_path / "progress"))
+    jobs.run_to_completion(ingest.ingest_feed(spark, feed, partition_by_ingest_date=True))
+    table = spark.read.parquet(feed.table_path)
+    assert table.count() == 3 and "ingest_date" in table.columns
+    assert any(name.startswith("ingest_date=") for name in os.listdir(feed.table_path))

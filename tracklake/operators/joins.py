@@ -55,23 +55,22 @@ def contains_join(
     long_names = names.where(F.length(name_col) >= gram).select(
         name_col, F.substring(name_col, 1, gram).alias("_gram")
     )
-    keyed = left.withColumn("_row_id", F.monotonically_increasing_id())
-    grams = keyed.select(
-        "_row_id",
+    texts = left.select(F.col(text_col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
+    grams = texts.select(
+        "_text",
         F.explode(
             F.transform(
-                F.sequence(F.lit(1), F.greatest(F.length(text_col) - gram + 1, F.lit(1))),
-                lambda i: F.substring(F.col(text_col), i, gram),
+                F.sequence(F.lit(1), F.greatest(F.length("_text") - gram + 1, F.lit(1))),
+                lambda i: F.substring(F.col("_text"), i, gram),
             )
         ).alias("_gram"),
-        F.col(text_col).alias("_text"),
     ).distinct()
     long_hits = (
         grams.join(long_names, "_gram")
         .where(F.col("_text").contains(F.col(name_col)))
-        .select("_row_id", name_col)
+        .select("_text", name_col)
         .distinct()
     )
-    long_matches = keyed.join(long_hits, "_row_id").drop("_row_id")
+    long_matches = left.join(long_hits, left[text_col] == long_hits["_text"]).drop("_text")
     short_matches = left.join(F.broadcast(short), F.col(text_col).contains(F.col(name_col)), "inner")
     return long_matches.unionByName(short_matches)

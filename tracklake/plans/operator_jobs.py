@@ -198,20 +198,24 @@ def preview_limit(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame
 # Scalar parsers over distinct inputs ---------------------------------------
 
 def event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct log time text with its parsed UTC timestamp."""
     return _apply_distinct(_logs(spark, data_dir), "event_time", ids.event_time, "time")
 
 
 def cluster_id_by_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct request id with the first cluster id found in it by pattern."""
     rows = _logs(spark, data_dir).select(F.col("properties.clientRequestId").alias("clientRequestId"))
     return _apply_distinct(rows, "clusterId", ids.cluster_id_by_pattern, "clientRequestId")
 
 
 def cluster_id_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct request id with its text before the first '--'."""
     rows = _logs(spark, data_dir).select(F.col("properties.clientRequestId").alias("clientRequestId"))
     return _apply_distinct(rows, "clusterId", ids.cluster_id_by_prefix, "clientRequestId")
 
 
 def account_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct (accountName, objectKey) with the account, falling back to the key."""
     rows = _logs(spark, data_dir).select(
         F.col("properties.accountName").alias("accountName"), F.col("properties.objectKey").alias("objectKey")
     )
@@ -219,52 +223,64 @@ def account_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def container_from_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct objectKey with the container segment it names."""
     rows = _logs(spark, data_dir).select(F.col("properties.objectKey").alias("objectKey"))
     return _apply_distinct(rows, "container", lambda k: paths.object_key_field(k, 3), "objectKey")
 
 
 def table_uri_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct URI with its prefix up to '/_delta' or '/part-'."""
     return _apply_distinct(_logs(spark, data_dir), "table_path", paths.uri_table_prefix, "uri")
 
 
 def location_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct catalog Location with its storage account."""
     return _apply_distinct(LogInputs(spark, data_dir).inventory(), "storage_account", paths.location_account, "Location")
 
 
 def location_container(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct catalog Location with its container."""
     return _apply_distinct(LogInputs(spark, data_dir).inventory(), "storage_container", paths.location_container,
                            "Location")
 
 
 def location_table_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct catalog Location with its table path."""
     return _apply_distinct(LogInputs(spark, data_dir).inventory(), "table_path", paths.location_table_path, "Location")
 
 
 def uri_account_regex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct URI with its account by the pattern-based rule."""
     return _apply_distinct(_logs(spark, data_dir), "storage_account", paths.regex_account, "uri")
 
 
 def uri_container_regex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct URI with its container by the pattern-based rule."""
     return _apply_distinct(_logs(spark, data_dir), "storage_container", paths.regex_container, "uri")
 
 
 def uri_file_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct URI with the file key below its container."""
     return _apply_distinct(_logs(spark, data_dir), "file_key_raw", paths.regex_file_key, "uri")
 
 
 def uri_table_path_regex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct URI with its table path by the pattern-based rule."""
     return _apply_distinct(
         _logs(spark, data_dir), "table_path", lambda u: paths.regex_table_path(paths.regex_file_key(u)), "uri"
     )
 
 
 def uri_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct URI with its storage account (authority up to the first dot)."""
     return _apply_distinct(_logs(spark, data_dir), "storage_account", paths.uri_account, "uri")
 
 
 def uri_container(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct URI with its container (first path segment)."""
     return _apply_distinct(_logs(spark, data_dir), "storage_container", paths.uri_container, "uri")
 
 
 def uri_table_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct URI with its table path by the marker rules."""
     return _apply_distinct(_logs(spark, data_dir), "table_path", paths.uri_table_path, "uri")

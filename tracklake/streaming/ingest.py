@@ -56,16 +56,19 @@ def add_provenance(logs: DataFrame) -> DataFrame:
 
 
 def log_table_sink(
-    stream: DataFrame, table_path: str, checkpoint_path: str, fmt: str = "parquet"
+    stream: DataFrame, table_path: str, checkpoint_path: str, fmt: str = "parquet",
+    partition_by: list[str] | None = None,
 ) -> StreamingQuery:
     """Append a stream to a table path, processing what is available, then stop."""
-    return (
+    writer = (
         stream.writeStream.format(fmt)
         .outputMode("append")
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
-        .start(table_path)
     )
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    return writer.start(table_path)
 
 
 @dataclass
@@ -77,22 +80,39 @@ class FeedPaths:
     checkpoint_path: str
 
 
-def ingest_feed(spark: SparkSession, feed: FeedPaths, fmt: str = "parquet") -> StreamingQuery:
-    """Start one feed's ingest run."""
+INGEST_DATE = "ingest_date"
+
+
+def ingest_feed(spark: SparkSession, feed: FeedPaths, fmt: str = "parquet",
+                partition_by_ingest_date: bool = False) -> StreamingQuery:
+    """Start one feed's ingest run.
+
+    partition_by_ingest_date adds an `ingest_date` column (UTC date of
+    processing_time) and partitions the table by it, so readers of recent
+    ingests (incremental lineage) prune to the new folders.
+    """
     records = with_hour_fields(log_stream_source(spark, feed.landing_root))
-    return log_table_sink(add_provenance(records).select(*LOG_COLUMNS, "source_file", "processing_time"),
-                          feed.table_path, feed.checkpoint_path, fmt)
+    rows = add_provenance(records).select(*LOG_COLUMNS, "source_file", "processing_time")
+    partition_by = None
+    if partition_by_ingest_date:
+        rows = rows.withColumn(INGEST_DATE, F.to_date("processing_time"))
+        partition_by = [INGEST_DATE]
+    return log_table_sink(rows, feed.table_path, feed.checkpoint_path, fmt, partition_by)
 
 
 def dual_feed_ingest(
-    spark: SparkSession, read_feed: FeedPaths, write_feed: FeedPaths, fmt: str = "parquet"
+    spark: SparkSession, read_feed: FeedPaths, write_feed: FeedPaths, fmt: str = "parquet",
+    partition_by_ingest_date: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Run both feeds' ingest, wait for both to finish, then return their tables.
 
     The two queries run concurrently; both are awaited before anything reads
     the tables, so a reader never sees a half-finished run.
     """
-    queries = [ingest_feed(spark, read_feed, fmt), ingest_feed(spark, write_feed, fmt)]
+    queries = [
+        ingest_feed(spark, read_feed, fmt, partition_by_ingest_date),
+        ingest_feed(spark, write_feed, fmt, partition_by_ingest_date),
+    ]
     for q in queries:
         q.awaitTermination()
     return (
