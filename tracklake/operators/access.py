@@ -108,11 +108,13 @@ def parse_events(rows: DataFrame, cluster_rule: str = "prefix") -> DataFrame:
 
 
 def cluster_requests(logs: DataFrame, operations: Sequence[str] | None, strict: bool = True) -> DataFrame:
-    """Requests made by the cluster runtime that carry a cluster id."""
-    out = filter_user_agent(logs)
-    if operations is not None:
-        out = filter_operations(out, operations)
-    return filter_has_cluster_id(out, strict)
+    """Requests made by the cluster runtime that carry a cluster id.
+
+    Cheapest tests first: the operation set (also pushed to the Parquet
+    reader), then the user agent, then the cluster-id regex.
+    """
+    out = filter_operations(logs, operations) if operations is not None else logs
+    return filter_has_cluster_id(filter_user_agent(out), strict)
 
 
 def table_access_events(
