@@ -11,6 +11,7 @@ from conftest import assert_same_rows, data_dir, duck_for, rows_of_spark
 from tracklake.operators import access, lineage
 from tracklake.plans import reference_sql as R
 from tracklake.plans.inputs import LogInputs
+from tracklake.sources.schemas import ingested_log_schema
 from tracklake.streaming import ingest, jobs
 
 # A made-up access-log record in the shape the storage service writes.
@@ -44,7 +45,9 @@ def test_ingest_runs_take_each_file_once(spark, tmp_path):
         jobs.run_to_completion(ingest.ingest_feed(spark, feed))
         return spark.read.parquet(feed.table_path)
 
-    rows = run().collect()
+    first_table = run()
+    assert first_table.schema.simpleString() == ingested_log_schema().simpleString()
+    rows = first_table.collect()
     assert len(rows) == 2
     good = [r for r in rows if r.time is not None][0]
     broken = [r for r in rows if r.time is None][0]

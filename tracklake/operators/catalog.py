@@ -24,11 +24,6 @@ def catalog_locations(inventory: DataFrame) -> DataFrame:
     )
 
 
-def qualified_table_name() -> F.Column:
-    """database_name.table_name, the identity of a catalog table."""
-    return F.concat_ws(".", F.col("database_name"), F.col("table_name"))
-
-
 def catalog_match_keys(inventory: DataFrame) -> DataFrame:
     """Distinct (table_name, account, container, match_path) usable for matching.
 
