@@ -63,9 +63,14 @@ def attribute_to_jobs(events: DataFrame, clusters: DataFrame, how: str = "inner"
     """Join events to the jobs whose successful runs used their cluster.
 
     `clusters` holds distinct (job_id, cluster_id) pairs, so an event gets
-    one row per job, whatever the number of runs on that cluster.
+    one row per job, whatever the number of runs on that cluster. The pairs
+    are broadcast when a bounded count shows them small, so events are not
+    shuffled by cluster (a hot shared cluster would land in one partition);
+    otherwise the join is a shuffle join whose skewed partitions adaptive
+    execution splits.
     """
-    return events.join(clusters, events["clusterId"] == clusters["cluster_id"], how).drop("cluster_id")
+    pairs = broadcast_if_small(clusters)
+    return events.join(pairs, events["clusterId"] == pairs["cluster_id"], how).drop("cluster_id")
 
 
 def event_groups(events: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:

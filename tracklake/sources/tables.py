@@ -114,13 +114,17 @@ def write_result_table(
 
 def register_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet",
                    database: str = RESULT_DATABASE) -> str:
-    """Create the database if needed and (re)point an external table at a location.
+    """Create the database if needed and point an external table at a location.
 
-    Dropping an external table removes only its catalog entry, never files.
+    An existing table is re-pointed in one catalog change (its schema is
+    kept, so a new version must have the same columns); no files are
+    removed either way.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     qualified = f"`{database}`.`{name}`"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.sql(f"CREATE TABLE {qualified} USING {fmt} LOCATION '{location}'")
+    if spark.catalog.tableExists(f"{database}.{name}"):
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+    else:
+        spark.sql(f"CREATE TABLE {qualified} USING {fmt} LOCATION '{location}'")
     spark.catalog.refreshTable(f"{database}.{name}")
     return f"{database}.{name}"
