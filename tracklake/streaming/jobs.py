@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -178,25 +178,37 @@ def streaming_hourly_table_access(spark: SparkSession, read_stream: DataFrame, w
     return table.read()
 
 
-DEDUP_HORIZON = "48 hours"
 DEDUP_OUTPUT = ("feed", "correlationId", "time", "operationName", "uri", "clientRequestId", "statusCode")
 
 
+def record_key() -> Column:
+    """Compact identity of a log record: SHA-256 of the feed and all 22 log
+    columns as JSON (field names included, so NULLs in different fields
+    differ)."""
+    return F.sha2(F.to_json(F.struct("feed", *LOG_COLUMNS)), 256)
+
+
 def streaming_record_dedup(spark: SparkSession, read_stream: DataFrame, write_stream: DataFrame,
-                           sink_path: str, checkpoint_path: str, horizon: str = DEDUP_HORIZON) -> DataFrame:
+                           sink_path: str, checkpoint_path: str, horizon: str | None = None) -> DataFrame:
     """One copy of each log record (feed plus the 22 log columns) in an append-only sink.
 
-    A record's key state is kept until the watermark passes its event time
-    by `horizon`, so repeats delivered within that horizon are dropped and
-    the state does not grow without bound. Rows with no parsable time fall
-    back to their ingest time for the watermark.
+    By default the result is exact however late a copy arrives: the state
+    keeps the 64-character key of every record seen, spread over the state
+    store's partitions and restored on restart. With `horizon` (e.g.
+    "48 hours") a key is forgotten once the watermark passes its event time
+    by that much, which bounds the state but lets a copy delivered later
+    than the horizon through. Rows with no parsable time fall back to their
+    ingest time for the watermark.
     """
     logs = access.union_logs(read_stream, write_stream, with_feed=True).where(~access.all_null_log_row())
     keyed = logs.select(
-        "feed", *LOG_COLUMNS,
+        "feed", *LOG_COLUMNS, record_key().alias("_key"),
         F.coalesce(ids.event_time("time"), F.col("processing_time")).alias("_event_time"),
     )
-    unique = keyed.withWatermark("_event_time", horizon).dropDuplicatesWithinWatermark(["feed", *LOG_COLUMNS])
+    if horizon is None:
+        unique = keyed.dropDuplicates(["_key"])
+    else:
+        unique = keyed.withWatermark("_event_time", horizon).dropDuplicatesWithinWatermark(["_key"])
     out = unique.select(
         "feed", "correlationId", "time", "operationName", "uri",
         F.col("properties.clientRequestId").alias("clientRequestId"), "statusCode",
