@@ -29,13 +29,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
 
 
+# Largest name list checked by a broadcast nested loop: every row is tested
+# against every name there, so the bound is on work per row, not on memory.
+NESTED_LOOP_MAX_NAMES = 1_000
+
+
 def contains_join(
     left: DataFrame,
     text_col: str,
     names: DataFrame,
     name_col: str,
     gram: int = 4,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_rows: int = NESTED_LOOP_MAX_NAMES,
 ) -> DataFrame:
     """Pairs (left row, name) where left[text_col] contains the name literally.
 
