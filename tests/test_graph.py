@@ -122,3 +122,60 @@ def test_dependency_edges_have_no_self_edges(spark):
     jobs = {(r.upstream_job, r.downstream_job) for r in graph.job_dependencies(lineage).collect()}
     assert tables == {("t1", "t2")}
     assert jobs == {(1, 2)}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_graph_jobs_on_lineage(spark, scale):
+    from conftest import data_dir
+    from tracklake.plans import graph_jobs
+    from tracklake.plans.inputs import LogInputs
+
+    d = data_dir(scale)
+    lineage = [(r.job_id, r.table_name, r.access) for r in LogInputs(spark, d).lineage().collect()]
+    jobs = sorted({j for j, _, _ in lineage})
+    tables_all = sorted({t for _, t, _ in lineage})
+    job_edges = sorted({(w, r) for w, t, a in lineage if a == "WRITE" for r, t2, a2 in lineage
+                        if a2 == "READ" and t2 == t and r != w})
+    table_edges = sorted({(t, t2) for j, t, a in lineage if a == "READ" for j2, t2, a2 in lineage
+                          if j2 == j and a2 == "WRITE" and t2 != t})
+
+    waves = {r.job_id: r.wave for r in graph_jobs.migration_waves(spark, d).collect()}
+    assert waves == brute_waves(jobs, job_edges)
+    table_waves = {r.table_name: r.wave for r in graph_jobs.table_migration_waves(spark, d).collect()}
+    assert table_waves == brute_waves(tables_all, table_edges)
+
+    closure = reach(table_edges)
+    want = {(b, a, h) for a, hops in closure.items() for b, h in hops.items()}
+    got = {(r.table_name, r.upstream_table, r.min_hops) for r in graph_jobs.upstream_table_closure(spark, d).collect()}
+    assert got == want
+
+    job_reach = reach(job_edges)
+    nodes = sorted({x for e in job_edges for x in e})
+    want_scc = {}
+    for n in nodes:
+        comp = [m for m in nodes if m == n or (m in job_reach[n] and n in job_reach.get(m, {}))]
+        if len(comp) >= 2:
+            want_scc[n] = (min(comp), len(comp))
+    got_scc = {r.job_id: (r.cycle_id, r.cycle_size) for r in graph_jobs.job_dependency_cycles(spark, d).collect()}
+    assert got_scc == want_scc
+
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for j, t, _ in lineage:
+        parent[find(("j", j))] = find(("t", t))
+    groups = {}
+    for j in jobs:
+        groups.setdefault(find(("j", j)), []).append(j)
+    want_cc = {}
+    for members in groups.values():
+        root = find(("j", members[0]))
+        n_tables = len({t for j2, t, _ in lineage if find(("j", j2)) == root})
+        for j in members:
+            want_cc[j] = (min(members), len(members), n_tables)
+    got_cc = {r.job_id: (r.group_id, r.n_jobs, r.n_tables) for r in graph_jobs.lineage_components(spark, d).collect()}
+    assert got_cc == want_cc
