@@ -124,15 +124,28 @@ def test_streaming_events_and_dedup_emit_each_row_once(spark, tmp_path):
     assert_same_rows(records, duck, R.STREAMING_RECORD_DEDUP_SQL)
 
 
+def _formatted_plan(df) -> str:
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
 def test_batch_events_plan_stays_in_the_jvm(spark):
     inputs = LogInputs(spark, data_dir("sf0.01"))
-    events = inputs.events()
-    plan = events._jdf.queryExecution().executedPlan().toString()
-    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    lineage_plan = inputs.lineage()._jdf.queryExecution().executedPlan().toString()
-    assert "NestedLoopJoin" not in lineage_plan and "EvalPython" not in lineage_plan
-    scan = [line for line in plan.splitlines() if "FileScan" in line or "PushedFilters" in line]
-    assert any("operationName" in line and "In(" in line or "IN" in line for line in scan), scan
+    events_plan = _formatted_plan(inputs.events())
+    lineage_plan = _formatted_plan(inputs.lineage())
+    for plan in (events_plan, lineage_plan):
+        assert "EvalPython" not in plan and "PythonUDF" not in plan
+        assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    pushed = [line for line in events_plan.splitlines() if line.startswith("PushedFilters")]
+    assert len(pushed) == 2 and all("In(operationName, [AppendFile,ReadFile])" in line for line in pushed)
+    read_schemas = [line for line in events_plan.splitlines() if line.startswith("ReadSchema")]
+    assert all("callerIpAddress" not in line and "identity" not in line for line in read_schemas)
+    assert "BroadcastHashJoin" in lineage_plan
 
 
 def test_partitioned_ingest_prunes_by_ingest_date(spark, tmp_path):
