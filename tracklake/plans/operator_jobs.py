@@ -37,9 +37,11 @@ def log_schema_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every landed line with the fixed all-string log schema.
 
     Absent fields are NULL; a line that is not a JSON object gives a row of
-    NULLs; nested objects (identity) are kept as their JSON text.
+    NULLs; nested objects (identity) are kept as their JSON text. Blank
+    lines hold no record and give no row, as in the file ingest.
     """
     lines = LogInputs(spark, data_dir).log_lines()
+    lines = lines.where(F.regexp_replace("line", r"^\s+|\s+$", "") != "")
     decoded = F.from_json(F.col("line"), schemas.log_schema())
     return lines.select("source_file", "line_no", decoded.alias("r")).select("source_file", "line_no", "r.*")
 
