@@ -5,9 +5,9 @@ Logs dwarf every other input, so events are first reduced to one row per
 removes the skew of hot clusters and hot tables before any shuffle, and the
 joins that follow work on a small fraction of the log volume:
 
-* the catalog keys are broadcast after a bounded size check (J3);
+* the catalog keys are broadcast after a bounded size check;
 * the job clusters are joined on the cluster id, a plain equi-join that
-  Spark may broadcast or sort-merge depending on measured size (J2).
+  Spark may broadcast or sort-merge depending on measured size.
 """
 
 from __future__ import annotations
