@@ -66,22 +66,6 @@ def union_logs(read_logs: DataFrame, write_logs: DataFrame, with_feed: bool = Fa
     return read_logs.unionByName(write_logs, allowMissingColumns=True)
 
 
-def parsed_event_columns(cluster_rule: str = "prefix") -> list[Column]:
-    """Projection from a log row to the eight table-access event columns."""
-    rid = F.col("properties.clientRequestId")
-    cluster = ids.cluster_id_by_prefix(rid) if cluster_rule == "prefix" else ids.cluster_id_by_pattern(rid)
-    return [
-        ids.event_time("time").alias("time"),
-        F.col("category"),
-        F.col("operationName"),
-        cluster.alias("clusterId"),
-        F.col("uri"),
-        paths.uri_account("uri").alias("storage_account"),
-        paths.uri_container("uri").alias("storage_container"),
-        paths.uri_table_path("uri").alias("table_path"),
-    ]
-
-
 def parse_events(rows: DataFrame, cluster_rule: str = "prefix") -> DataFrame:
     """Log rows to event columns, splitting each URI into authority and path once.
 
@@ -103,7 +87,7 @@ def parse_events(rows: DataFrame, cluster_rule: str = "prefix") -> DataFrame:
         "time", "category", "operationName", "clusterId", "uri",
         F.split_part(F.col("_authority"), F.lit("."), F.lit(1)).alias("storage_account"),
         F.split_part(F.col("_path"), F.lit("/"), F.lit(2)).alias("storage_container"),
-        F.when(F.col("uri").isNotNull(), paths.path_table_dirs(F.col("_path"))).alias("table_path"),
+        paths.path_table_dirs(F.col("_path")).alias("table_path"),
     )
 
 
@@ -127,6 +111,8 @@ def table_access_events(
 
     One row per qualifying log row, repeats kept. Column pruning reaches both
     scans through the union, and the operation filter is pushed to them.
+    Rows without a table path are dropped by one regex test on the URI
+    before any parsing, so the parsers run only on rows that are kept.
     """
     logs = union_logs(read_logs, write_logs)
     resolved = cluster_requests(logs, operations, strict).where(paths.uri_has_table_marker("uri"))

@@ -165,7 +165,7 @@ def filter_resolved_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed cluster events of both feeds, keeping those with a table path."""
     inputs = LogInputs(spark, data_dir)
     logs = access.union_logs(inputs.read_logs(), inputs.write_logs())
-    parsed = access.cluster_requests(logs, access.TABLE_OPERATIONS).select(*access.parsed_event_columns())
+    parsed = access.parse_events(access.cluster_requests(logs, access.TABLE_OPERATIONS))
     return access.filter_resolved_path(parsed)
 
 
