@@ -92,3 +92,21 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_duck, name):
     """The small copy with NULLs, repeated rows and repeated keys."""
     job, sql = CASES[name]
     assert_same_rows(job(spark, data_dir("odd")), odd_duck, sql)
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [(access_jobs.parsed_read_preview, R.PARSED_READ_ROWS_SQL), (access_jobs.regex_read_preview, R.REGEX_READ_ROWS_SQL)],
+)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_preview_is_part_of_the_qualifying_rows(spark, job, sql, scale):
+    from collections import Counter
+
+    from conftest import rows_of_duck, rows_of_spark
+
+    cols, qualifying = rows_of_duck(duck_for(data_dir(scale)), sql)
+    preview = job(spark, data_dir(scale))
+    assert [c.lower() for c in preview.columns] == [c.lower() for c in cols]
+    got = Counter(rows_of_spark(preview))
+    assert sum(got.values()) == min(100, len(qualifying))
+    assert not (got - Counter(qualifying))

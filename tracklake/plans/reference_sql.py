@@ -689,3 +689,28 @@ SELECT feed, correlationId, time, operationName, uri, properties.clientRequestId
 FROM all_logs WHERE NOT {_ALL_NULL}
 GROUP BY feed, {_LOG_COLUMNS}
 """
+
+# ---------------------------------------------------------------------------
+# Qualifying rows of the two previews (a preview is any n of them).
+
+PARSED_READ_ROWS_SQL = f"""
+SELECT try_cast(time AS TIMESTAMP) AS time, category, operationName,
+       split_part(properties.clientRequestId, '--', 1) AS clusterId, uri, {URI_PARTS_SELECT}
+FROM storage_reads
+WHERE operationName = 'ReadFile' AND lower(properties.userAgentHeader) LIKE '%databricks%'
+  AND regexp_matches(properties.clientRequestId, {CLUSTER_RE})
+"""
+
+REGEX_READ_ROWS_SQL = f"""
+SELECT try_cast(time AS TIMESTAMP) AS time, category, operationName,
+       split_part(properties.clientRequestId, '--', 1) AS clusterId, uri,
+       regexp_extract(uri, '^https://(.*?)[.]dfs', 1) AS storage_account,
+       regexp_extract(uri, 'https?://[^/]+/([^/?&]*)', 1) AS storage_container,
+       regexp_extract(uri, 'https?://[^/]+/[^/]+/([^/?&]+(?:/[^/?&]+)*)', 1) AS file_key_raw,
+       regexp_extract(regexp_extract(uri, 'https?://[^/]+/[^/]+/([^/?&]+(?:/[^/?&]+)*)', 1),
+                      '^(.*?)/[^/]*(?:_delta_log|[.][^.]+$)', 1) AS table_path,
+       properties.objectKey AS objectKey
+FROM storage_reads
+WHERE operationName = 'ReadFile' AND lower(properties.userAgentHeader) LIKE '%databricks%'
+  AND regexp_matches(properties.clientRequestId, {CLUSTER_RE})
+"""
