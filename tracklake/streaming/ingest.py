@@ -26,17 +26,25 @@ HOUR_FIELD_FORMATS = {"y": "yyyy", "m": "MM", "d": "dd", "h": "HH", "min": "mm"}
 
 
 def log_stream_source(
-    spark: SparkSession, root: str, schema=None, max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str, schema=None, max_files_per_trigger: int | None = None,
+    max_file_age: str | None = None,
 ) -> DataFrame:
     """Stream of decoded records from every JSON file below `root`.
 
     Recursive lookup is used because the hour directories repeat `m=`
     (month and minute), which partition discovery rejects. A line that is
     not valid JSON decodes to a row of NULLs; empty lines give no row.
+
+    For years of hourly files, `root` may be a glob over recent directories
+    (for example `.../y=2026/m=0[3-4]/*`) so each trigger lists only those,
+    `max_file_age` (e.g. "3d") bounds the seen-files log, and
+    `max_files_per_trigger` bounds each micro-batch.
     """
     reader = spark.readStream.schema(schema or log_schema()).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_file_age:
+        reader = reader.option("maxFileAge", max_file_age)
     return reader.json(root)
 
 
