@@ -8,7 +8,6 @@ import os
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, duck_for, rows_of_spark
-from tracklake.operators import access, lineage
 from tracklake.plans import reference_sql as R
 from tracklake.plans.inputs import LogInputs
 from tracklake.sources.schemas import ingested_log_schema
