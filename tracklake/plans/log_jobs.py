@@ -184,7 +184,7 @@ def operation_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFra
         return F.min(F.when(F.col("cum") * 100 >= F.col("n") * pct, F.col("v")))
 
     return ranked.groupBy("feed", "operationName").agg(
-        F.first("n").alias("n"),
+        F.max("n").alias("n"),
         nearest_rank(50).alias("p50"),
         nearest_rank(95).alias("p95"),
         nearest_rank(99).alias("p99"),
