@@ -10,7 +10,6 @@ reference tables joined to the stream (stream-static joins).
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,13 +59,13 @@ def streaming_table_access_events(spark: SparkSession, read_stream: DataFrame, w
 class KeyedTable:
     """A result table kept current by key from a stream of updated rows.
 
-    Each micro-batch writes a new version folder: the previous version
-    without the batch's keys, plus the batch's rows. The folder is recorded
-    in a small append-only version log only after it is complete, and a
-    batch already in the log is skipped when replayed after a restart, so
-    each update is applied once and readers only ever see whole versions.
-    Rows are aggregates (one per key): a rewrite costs the size of the
-    result, not of the logs.
+    Each micro-batch appends only the rows it changed, tagged with its
+    batch id, to an append-only change log, and then records the batch id
+    in a small batch log. The current table is, per key, the row of the
+    latest recorded batch. Writes cost the size of the change, not of the
+    table; a batch replayed after a restart is skipped once recorded, and
+    if it was written but not yet recorded its rows repeat identical
+    values, which the latest-row rule absorbs. No file is ever rewritten.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str], columns: list[str]):
@@ -74,44 +73,34 @@ class KeyedTable:
         self.root = root.rstrip("/")
         self.keys = keys
         self.columns = columns
-        self.log_path = f"{self.root}/_versions"
+        self.changes_path = f"{self.root}/changes"
+        self.batches_path = f"{self.root}/batches"
 
-    def _committed(self) -> DataFrame | None:
+    def _batches(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.log_path)
+            return self.spark.read.parquet(self.batches_path)
         except AnalysisException:
             return None
 
-    def _latest_folder(self) -> str | None:
-        log = self._committed()
-        if log is None:
-            return None
-        row = log.orderBy(F.col("batch_id").desc()).select("folder").first()
-        return None if row is None else row["folder"]
-
-    def latest(self) -> DataFrame | None:
-        folder = self._latest_folder()
-        return None if folder is None else self.spark.read.parquet(folder)
-
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        log = self._committed()
-        if log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty():
+        done = self._batches()
+        if done is not None and not done.where(F.col("batch_id") == batch_id).isEmpty():
             return
-        current = self.latest()
-        rows = updates.select(*self.columns)
-        if current is not None:
-            kept = current.join(rows.select(*self.keys), self.keys, "left_anti").select(*self.columns)
-            rows = kept.unionByName(rows)
-        folder = f"{self.root}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        rows.write.mode("errorifexists").parquet(folder)
-        entry = self.spark.createDataFrame([(batch_id, folder)], "batch_id bigint, folder string")
-        entry.write.mode("append").parquet(self.log_path)
+        rows = updates.select(*self.columns).withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        rows.write.mode("append").parquet(self.changes_path)
+        entry = self.spark.createDataFrame([(batch_id,)], "batch_id bigint")
+        entry.write.mode("append").parquet(self.batches_path)
 
     def read(self) -> DataFrame:
-        current = self.latest()
-        if current is None:
-            raise RuntimeError(f"no version written under {self.root}")
-        return current
+        done = self._batches()
+        if done is None:
+            raise RuntimeError(f"no batch recorded under {self.root}")
+        changes = self.spark.read.parquet(self.changes_path).join(
+            broadcast_if_small(done.select(F.col("batch_id").alias("_batch")).distinct()), "_batch", "left_semi"
+        )
+        values = [c for c in self.columns if c not in self.keys]
+        latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_batch").alias("_row"))
+        return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*self.columns)
 
 
 def streaming_job_table_lineage(spark: SparkSession, read_stream: DataFrame, write_stream: DataFrame,
