@@ -116,6 +116,22 @@ def location_table_path(location: Column | str) -> Column:
     return F.regexp_extract(_col(location), LOCATION_PATH_PATTERN, 1)
 
 
+# Any storage URL form of a location: scheme://<container>@<account>.<dfs|blob>.<host...>/<path>
+ANY_FORM_LOCATION_PATTERN = "^[A-Za-z][A-Za-z0-9+.-]*://([^@/]+)@([^./]+)[.](?:dfs|blob)[.][^/]*/?(.*)$"
+
+
+def any_form_location_parts(location: Column | str) -> tuple[Column, Column, Column]:
+    """(account, container, path without trailing '/') of a Location in any
+    storage URL form (abfss, abfs, wasbs, wasb; dfs or blob endpoint);
+    NULLs when the Location has no such form."""
+    loc = _col(location)
+    ok = loc.rlike(ANY_FORM_LOCATION_PATTERN)
+    account = F.when(ok, F.regexp_extract(loc, ANY_FORM_LOCATION_PATTERN, 2))
+    container = F.when(ok, F.regexp_extract(loc, ANY_FORM_LOCATION_PATTERN, 1))
+    path = F.when(ok, trim_trailing_slashes(F.regexp_extract(loc, ANY_FORM_LOCATION_PATTERN, 3)))
+    return account, container, path
+
+
 def object_key_field(object_key: Column | str, n: int) -> Column:
     """Field n (from 1) of an objectKey split on '/'; '' if absent."""
     return F.split_part(_col(object_key), F.lit("/"), F.lit(n))

@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracklake.functions import paths
 from tracklake.operators import catalog, lineage
+from tracklake.operators.joins import broadcast_if_small
 from tracklake.plans.inputs import LogInputs
 from tracklake.sources import tables
 
@@ -58,3 +60,27 @@ def unused_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.coalesce(F.col("storage_account") != "", F.lit(False))).alias("matchable"),
     )
     return names.join(used, "table_name", "left_anti")
+
+
+def catalog_alternate_location_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accessed locations that no catalog table covers by the lineage rule, but
+    that a catalog row names in another storage URL form (wasbs or abfs, blob
+    or dfs endpoint), with the table and its Location: entries to fix so
+    their accesses count in the lineage."""
+    inputs = LogInputs(spark, data_dir)
+    uncovered = lineage.uncataloged_table_paths(inputs.events(), inputs.catalog_keys())
+    account, container, path = paths.any_form_location_parts(F.col("Location"))
+    alternates = inputs.inventory().select(
+        F.concat(F.col("database_name"), F.lit("."), F.col("table_name")).alias("table_name"),
+        "Location",
+        account.alias("_account"), container.alias("_container"), path.alias("_path"),
+    ).where(F.col("_account").isNotNull()).distinct()
+    keyed = uncovered.withColumn("_event_path", paths.event_match_path("table_path"))
+    cond = (
+        (keyed["storage_account"] == alternates["_account"])
+        & (keyed["storage_container"] == alternates["_container"])
+        & (keyed["_event_path"] == alternates["_path"])
+    )
+    return keyed.join(broadcast_if_small(alternates), cond).select(
+        "storage_account", "storage_container", "table_path", "n_events", "table_name", "Location"
+    )

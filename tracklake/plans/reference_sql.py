@@ -714,3 +714,24 @@ FROM storage_reads
 WHERE operationName = 'ReadFile' AND lower(properties.userAgentHeader) LIKE '%databricks%'
   AND regexp_matches(properties.clientRequestId, {CLUSTER_RE})
 """
+
+CATALOG_ALTERNATE_LOCATION_MATCHES_SQL = f"""
+WITH {EVENTS_CTE},{CATALOG_CTE},
+uncovered AS (
+    SELECT storage_account, storage_container, table_path, count(*) AS n_events
+    FROM events e
+    WHERE NOT EXISTS (
+        SELECT 1 FROM catalog c
+        WHERE e.storage_account = c.storage_account AND e.storage_container = c.storage_container
+          AND rtrim(coalesce(try(url_decode(e.table_path)), e.table_path), '/') = c.match_path)
+    GROUP BY ALL),
+alternates AS (
+    SELECT DISTINCT database_name || '.' || table_name AS table_name, Location,
+           regexp_extract(Location, '{{pattern}}', 2) AS a, regexp_extract(Location, '{{pattern}}', 1) AS c,
+           rtrim(regexp_extract(Location, '{{pattern}}', 3), '/') AS p
+    FROM metastore_inventory WHERE regexp_matches(Location, '{{pattern}}'))
+SELECT u.storage_account, u.storage_container, u.table_path, u.n_events, a.table_name, a.Location
+FROM uncovered u JOIN alternates a
+  ON u.storage_account = a.a AND u.storage_container = a.c
+ AND rtrim(coalesce(try(url_decode(u.table_path)), u.table_path), '/') = a.p
+""".replace("{pattern}", "^[A-Za-z][A-Za-z0-9+.-]*://([^@/]+)@([^./]+)[.](?:dfs|blob)[.][^/]*/?(.*)$")
