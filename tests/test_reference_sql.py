@@ -73,6 +73,7 @@ CASES = {
     "streaming_hourly_table_access": (streaming_jobs.streaming_hourly_table_access, R.STREAMING_HOURLY_TABLE_ACCESS_SQL),
     "streaming_record_dedup": (streaming_jobs.streaming_record_dedup, R.STREAMING_RECORD_DEDUP_SQL),
     "log_record_dedup": (streaming_jobs.log_record_dedup, R.LOG_RECORD_DEDUP_SQL),
+    "job_table_lineage_any_form": (lineage_jobs.job_table_lineage_any_form, R.JOB_TABLE_LINEAGE_ANY_FORM_SQL),
     "catalog_alternate_location_matches": (
         catalog_jobs.catalog_alternate_location_matches, R.CATALOG_ALTERNATE_LOCATION_MATCHES_SQL
     ),

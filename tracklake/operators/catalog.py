@@ -24,13 +24,22 @@ def catalog_locations(inventory: DataFrame) -> DataFrame:
     )
 
 
-def catalog_match_keys(inventory: DataFrame) -> DataFrame:
+def catalog_match_keys(inventory: DataFrame, any_form: bool = False) -> DataFrame:
     """Distinct (table_name, account, container, match_path) usable for matching.
 
     Rows with no account cannot match. match_path is the table path without
     trailing '/', so that one table listed with and without the slash counts
-    once per event.
+    once per event. any_form=True also reads Locations written in other
+    storage URL forms (wasbs or abfs, blob endpoint).
     """
+    if any_form:
+        account, container, path = paths.any_form_location_parts(F.col("Location"))
+        return inventory.select(
+            F.concat(F.col("database_name"), F.lit("."), F.col("table_name")).alias("table_name"),
+            account.alias("storage_account"),
+            container.alias("storage_container"),
+            path.alias("match_path"),
+        ).where(F.col("storage_account").isNotNull() & (F.col("storage_account") != "")).distinct()
     parsed = catalog_locations(inventory)
     return (
         parsed.where(F.col("storage_account").isNotNull() & (F.col("storage_account") != ""))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.operators import access, lineage, runs
+from tracklake.operators import access, catalog, lineage, runs
 from tracklake.plans.inputs import LogInputs
 from tracklake.sources import tables
 
@@ -22,6 +22,14 @@ def job_table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.write_result_table(spark, result, "job_table_lineage")
 
 
+def job_table_lineage_any_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job-to-table lineage that also reads catalog Locations in other storage
+    URL forms (wasbs or abfs, blob endpoint), so such tables get their edges."""
+    inputs = LogInputs(spark, data_dir)
+    keys = catalog.catalog_match_keys(inputs.inventory(), any_form=True)
+    return lineage.job_table_lineage(inputs.events(), inputs.job_clusters(), keys)
+
+
 def job_attributed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table access event once per job whose successful runs used its cluster."""
     inputs = LogInputs(spark, data_dir)

@@ -735,3 +735,15 @@ FROM uncovered u JOIN alternates a
   ON u.storage_account = a.a AND u.storage_container = a.c
  AND rtrim(coalesce(try(url_decode(u.table_path)), u.table_path), '/') = a.p
 """.replace("{pattern}", "^[A-Za-z][A-Za-z0-9+.-]*://([^@/]+)@([^./]+)[.](?:dfs|blob)[.][^/]*/?(.*)$")
+
+_ANY_FORM = "^[A-Za-z][A-Za-z0-9+.-]*://([^@/]+)@([^./]+)[.](?:dfs|blob)[.][^/]*/?(.*)$"
+
+JOB_TABLE_LINEAGE_ANY_FORM_SQL = JOB_TABLE_LINEAGE_SQL.replace(CATALOG_CTE, f"""
+catalog AS (
+    SELECT DISTINCT database_name || '.' || table_name AS table_name,
+           regexp_extract(Location, '{_ANY_FORM}', 2) AS storage_account,
+           regexp_extract(Location, '{_ANY_FORM}', 1) AS storage_container,
+           rtrim(regexp_extract(Location, '{_ANY_FORM}', 3), '/') AS match_path
+    FROM metastore_inventory
+    WHERE regexp_matches(Location, '{_ANY_FORM}') AND regexp_extract(Location, '{_ANY_FORM}', 2) <> ''
+)""")
