@@ -47,7 +47,14 @@ def apply_settings(spark: SparkSession, total_cores: int | None = None) -> Spark
 
 
 def build_session(app_name: str, total_cores: int | None = None) -> SparkSession:
-    """A session with the recommended settings (state store included)."""
+    """A session with the recommended settings (state store included).
+
+    An already running session is returned as it is: its owner chose its
+    settings.
+    """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return active
     builder = SparkSession.builder.appName(app_name)
     if total_cores:
         for key, value in recommended_settings(total_cores).items():
