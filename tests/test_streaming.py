@@ -155,3 +155,14 @@ def test_partitioned_ingest_prunes_by_ingest_date(spark, tmp_path):
     table = spark.read.parquet(feed.table_path)
     assert table.count() == 3 and "ingest_date" in table.columns
     assert any(name.startswith("ingest_date=") for name in os.listdir(feed.table_path))
+
+
+def test_keyed_table_snapshots_keep_latest_rows(spark, tmp_path):
+    # Made-up keyed updates: key "a" changes in several batches, "b" once.
+    table = jobs.KeyedTable(spark, str(tmp_path / "t"), ["k"], ["k", "v"], snapshot_every=2)
+    batches = [[("a", 1), ("b", 5)], [("a", 2)], [("c", 7)], [("a", 3), ("c", 8)], [("b", 6)]]
+    for batch_id, rows in enumerate(batches):
+        table.upsert(spark.createDataFrame(rows, "k string, v long"), batch_id)
+        table.upsert(spark.createDataFrame(rows, "k string, v long"), batch_id)
+    assert sorted(map(tuple, table.read().collect())) == [("a", 3), ("b", 6), ("c", 8)]
+    assert sorted(map(tuple, table._current(upto=2).collect())) == [("a", 2), ("b", 5), ("c", 7)]

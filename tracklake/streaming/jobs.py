@@ -65,42 +65,82 @@ class KeyedTable:
     latest recorded batch. Writes cost the size of the change, not of the
     table; a batch replayed after a restart is skipped once recorded, and
     if it was written but not yet recorded its rows repeat identical
-    values, which the latest-row rule absorbs. No file is ever rewritten.
+    values, which the latest-row rule absorbs.
+
+    Every `snapshot_every` batches the current table is written as a
+    snapshot and recorded; reads then take the latest snapshot plus the
+    changes of later batches only (each batch writes its own files, so the
+    batch-id filter skips older files by their statistics). No file is
+    ever rewritten or removed.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], columns: list[str]):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], columns: list[str],
+                 snapshot_every: int = 100):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
         self.columns = columns
+        self.snapshot_every = snapshot_every
         self.changes_path = f"{self.root}/changes"
         self.batches_path = f"{self.root}/batches"
+        self.snapshots_path = f"{self.root}/snapshots"
 
-    def _batches(self) -> DataFrame | None:
+    def _log(self, path: str) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.batches_path)
+            return self.spark.read.parquet(path)
         except AnalysisException:
             return None
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        done = self._batches()
+        done = self._log(self.batches_path)
         if done is not None and not done.where(F.col("batch_id") == batch_id).isEmpty():
             return
         rows = updates.select(*self.columns).withColumn("_batch", F.lit(batch_id).cast("bigint"))
         rows.write.mode("append").parquet(self.changes_path)
         entry = self.spark.createDataFrame([(batch_id,)], "batch_id bigint")
         entry.write.mode("append").parquet(self.batches_path)
-
-    def read(self) -> DataFrame:
-        done = self._batches()
+        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
+            self.snapshot(batch_id)
+
+    def snapshot(self, batch_id: int) -> None:
+        """Write the current table as of `batch_id` and record it."""
+        folder = f"{self.snapshots_path}/upto-{batch_id:012d}"
+        if self._log(folder) is None:
+            self._current(upto=batch_id).write.mode("errorifexists").parquet(folder)
+        self.spark.createDataFrame([(batch_id, folder)], "batch_id bigint, folder string").write.mode(
+            "append"
+        ).parquet(f"{self.snapshots_path}/log")
+
+    def _current(self, upto: int | None = None) -> DataFrame:
+        done = self._log(self.batches_path)
         if done is None:
             raise RuntimeError(f"no batch recorded under {self.root}")
-        changes = self.spark.read.parquet(self.changes_path).join(
+        if upto is not None:
+            done = done.where(F.col("batch_id") <= upto)
+        snapshots = self._log(f"{self.snapshots_path}/log")
+        base, after = None, None
+        if snapshots is not None:
+            usable = snapshots if upto is None else snapshots.where(F.col("batch_id") <= upto)
+            latest = usable.orderBy(F.col("batch_id").desc()).first()
+            if latest is not None:
+                base = self.spark.read.parquet(latest["folder"]).withColumn(
+                    "_batch", F.lit(latest["batch_id"]).cast("bigint")
+                )
+                after = latest["batch_id"]
+        changes = self.spark.read.parquet(self.changes_path)
+        if after is not None:
+            changes = changes.where(F.col("_batch") > after)
+        changes = changes.join(
             broadcast_if_small(done.select(F.col("batch_id").alias("_batch")).distinct()), "_batch", "left_semi"
         )
+        if base is not None:
+            changes = base.select(*self.columns, "_batch").unionByName(changes.select(*self.columns, "_batch"))
         values = [c for c in self.columns if c not in self.keys]
-        latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_batch").alias("_row"))
-        return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*self.columns)
+        latest_rows = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_batch").alias("_row"))
+        return latest_rows.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*self.columns)
+
+    def read(self) -> DataFrame:
+        return self._current()
 
 
 def streaming_job_table_lineage(spark: SparkSession, read_stream: DataFrame, write_stream: DataFrame,
