@@ -166,3 +166,29 @@ def test_keyed_table_snapshots_keep_latest_rows(spark, tmp_path):
         table.upsert(spark.createDataFrame(rows, "k string, v long"), batch_id)
     assert sorted(map(tuple, table.read().collect())) == [("a", 3), ("b", 6), ("c", 8)]
     assert sorted(map(tuple, table._current(upto=2).collect())) == [("a", 2), ("b", 5), ("c", 7)]
+
+
+def test_hourly_counts_take_late_records_in_later_runs(spark, tmp_path):
+    src = data_dir("sf0.01")
+    cut = "2026-03-20T00:00:00Z"
+    inputs = LogInputs(spark, src)
+    reads, reads_path = _split_copy(spark, src, tmp_path, "storage_reads", cut)
+    writes, writes_path = _split_copy(spark, src, tmp_path, "storage_writes", cut)
+
+    def run():
+        return jobs.streaming_hourly_table_access(
+            spark,
+            jobs.stream_table(spark, str(tmp_path), "storage_reads"),
+            jobs.stream_table(spark, str(tmp_path), "storage_writes"),
+            inputs.catalog_keys(), str(tmp_path / "hourly"), str(tmp_path / "progress"),
+        )
+
+    run()
+    late_rows = reads.where(
+        (F.col("processing_time") >= F.lit(cut).cast("timestamp"))
+        & (F.col("time").try_cast("timestamp") < F.lit(cut).cast("timestamp"))
+    ).count()
+    assert late_rows > 0
+    _append_rest(reads, reads_path, cut)
+    _append_rest(writes, writes_path, cut)
+    assert_same_rows(run(), duck_for(src), R.STREAMING_HOURLY_TABLE_ACCESS_SQL)
