@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, duck_for, rows_of_spark
+from tracklake.operators import access
 from tracklake.plans import reference_sql as R
 from tracklake.plans.inputs import LogInputs
 from tracklake.sources.schemas import ingested_log_schema
@@ -192,3 +193,15 @@ def test_hourly_counts_take_late_records_in_later_runs(spark, tmp_path):
     _append_rest(reads, reads_path, cut)
     _append_rest(writes, writes_path, cut)
     assert_same_rows(run(), duck_for(src), R.STREAMING_HOURLY_TABLE_ACCESS_SQL)
+
+
+def test_stored_event_time_is_pushed_to_the_scan(spark, tmp_path):
+    root = tmp_path / "landing"
+    _write(str(root / "y=2024" / "m=01" / "d=02" / "h=03" / "m=00" / "PT1H.json"), [json.dumps(RECORD)] * 2)
+    feed = ingest.FeedPaths(str(root), str(tmp_path / "table"), str(tmp_path / "progress"))
+    jobs.run_to_completion(ingest.ingest_feed(spark, feed, add_event_time=True))
+    table = spark.read.parquet(feed.table_path)
+    kept = access.filter_since(table, "2024-01-02T03:00:00Z")
+    assert kept.count() == 2 and access.filter_since(table, "2024-01-03").count() == 0
+    plan = _formatted_plan(kept)
+    assert any(line.startswith("PushedFilters") and "event_time" in line for line in plan.splitlines())

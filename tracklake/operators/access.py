@@ -31,8 +31,15 @@ WRITE_FEED = "write"
 
 
 def filter_since(logs: DataFrame, since: str, time_col: str = "time") -> DataFrame:
-    """Keep events at or after a cutoff; events with no parsable time are dropped."""
-    return logs.where(ids.event_time(time_col) >= F.lit(since).cast("timestamp"))
+    """Keep events at or after a cutoff; events with no parsable time are dropped.
+
+    When the table stores the parsed time as `event_time` (an ingest
+    option), the comparison uses it and reaches the Parquet reader.
+    """
+    cutoff = F.lit(since).cast("timestamp")
+    if "event_time" in logs.columns:
+        return logs.where(F.col("event_time") >= cutoff)
+    return logs.where(ids.event_time(time_col) >= cutoff)
 
 
 def filter_user_agent(logs: DataFrame, token: str = ids.CLUSTER_AGENT_TOKEN) -> DataFrame:

@@ -89,18 +89,23 @@ class FeedPaths:
 
 
 INGEST_DATE = "ingest_date"
+EVENT_TIME = "event_time"
 
 
 def ingest_feed(spark: SparkSession, feed: FeedPaths, fmt: str = "parquet",
-                partition_by_ingest_date: bool = False) -> StreamingQuery:
+                partition_by_ingest_date: bool = False, add_event_time: bool = False) -> StreamingQuery:
     """Start one feed's ingest run.
 
     partition_by_ingest_date adds an `ingest_date` column (UTC date of
     processing_time) and partitions the table by it, so readers of recent
-    ingests (incremental lineage) prune to the new folders.
+    ingests (incremental lineage) prune to the new folders. add_event_time
+    stores the parsed event time as a timestamp column, so time cutoffs
+    become filters the Parquet reader can apply with row-group statistics.
     """
     records = with_hour_fields(log_stream_source(spark, feed.landing_root))
     rows = add_provenance(records).select(*LOG_COLUMNS, "source_file", "processing_time")
+    if add_event_time:
+        rows = rows.withColumn(EVENT_TIME, ids.event_time("time"))
     partition_by = None
     if partition_by_ingest_date:
         rows = rows.withColumn(INGEST_DATE, F.to_date("processing_time"))
