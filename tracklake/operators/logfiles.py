@@ -61,8 +61,3 @@ def line_problem(line: Column | str) -> Column:
 def record_time(line: Column | str) -> Column:
     """Event time of a raw JSON record (its time field), NULL if absent or unparsable."""
     return F.get_json_object(_col(line), "$.time").try_cast("timestamp")
-
-
-def lag_seconds(later: Column, earlier: Column) -> Column:
-    """Seconds from earlier to later, fractions kept."""
-    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)

@@ -105,14 +105,22 @@ def runs_latest_state(runs: DataFrame) -> DataFrame:
 
 
 def job_run_summary(latest_runs: DataFrame) -> DataFrame:
-    """Per job: run counts by outcome, clusters, mean duration and start range."""
+    """Per job: run counts by outcome, clusters, mean duration and start range.
+
+    The mean is an exact integer sum of milliseconds divided once, so it
+    does not depend on the order in which partial sums are combined.
+    """
     has_both = F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
     return latest_runs.groupBy("job_id").agg(
         F.count(F.lit(1)).alias("n_runs"),
         F.count(F.when(F.col("result_state") == SUCCESS, 1)).alias("n_success"),
         F.count(F.when(F.col("result_state").isin(list(FAILED_STATES)), 1)).alias("n_failed"),
         F.countDistinct("cluster_id").alias("n_clusters"),
-        F.avg(F.when(has_both, (F.col("end_time") - F.col("start_time")) / 1000.0)).alias("avg_duration_seconds"),
+        (
+            F.sum(F.when(has_both, F.col("end_time") - F.col("start_time")))
+            / F.count(F.when(has_both, 1))
+            / F.lit(1000.0)
+        ).alias("avg_duration_seconds"),
         F.timestamp_millis(F.min("start_time")).alias("first_start"),
         F.timestamp_millis(F.max("start_time")).alias("last_start"),
     )

@@ -91,15 +91,20 @@ def log_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seconds from request to ingest, per feed and UTC event day."""
+    """Seconds from request to ingest, per feed and UTC event day.
+
+    Lags are summed as exact microseconds and divided once, so the mean
+    does not depend on the order of partial sums.
+    """
     logs = LogInputs(spark, data_dir).logs_with_feed()
     rows = logs.select("feed", ids.event_time("time").alias("t"), "processing_time").where(F.col("t").isNotNull())
-    lag = logfiles.lag_seconds(F.col("processing_time"), F.col("t"))
+    lag_us = F.unix_micros("processing_time") - F.unix_micros("t")
+    micros = F.lit(1_000_000.0)
     return rows.groupBy("feed", F.to_date("t").alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.min(lag).alias("min_lag_seconds"),
-        F.avg(lag).alias("avg_lag_seconds"),
-        F.max(lag).alias("max_lag_seconds"),
+        (F.min(lag_us) / micros).alias("min_lag_seconds"),
+        (F.sum(lag_us) / F.count(lag_us) / micros).alias("avg_lag_seconds"),
+        (F.max(lag_us) / micros).alias("max_lag_seconds"),
     )
 
 

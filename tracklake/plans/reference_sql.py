@@ -239,7 +239,8 @@ SELECT job_id, count(*) AS n_runs,
        count(*) FILTER (WHERE result_state = 'SUCCESS') AS n_success,
        count(*) FILTER (WHERE result_state IN ('FAILED', 'TIMEDOUT', 'CANCELED')) AS n_failed,
        count(DISTINCT cluster_id) AS n_clusters,
-       avg((end_time - start_time) / 1000.0) FILTER (WHERE start_time IS NOT NULL AND end_time IS NOT NULL)
+       sum(end_time - start_time) FILTER (WHERE start_time IS NOT NULL AND end_time IS NOT NULL)
+           / count(*) FILTER (WHERE start_time IS NOT NULL AND end_time IS NOT NULL) / 1000.0
            AS avg_duration_seconds,
        epoch_ms(min(start_time)) AS first_start, epoch_ms(max(start_time)) AS last_start
 FROM latest_runs GROUP BY job_id
@@ -608,10 +609,10 @@ WHERE NOT EXISTS (SELECT 1 FROM ok WHERE ok.feed = s.feed AND ok.account = s.acc
 INGEST_LAG_BY_DAY_SQL = f"""
 WITH {ALL_LOGS_CTE},
 r AS (SELECT feed, try_cast(time AS TIMESTAMP) AS t,
-             (epoch_us(processing_time) - epoch_us(try_cast(time AS TIMESTAMP))) / 1000000.0 AS lag
+             epoch_us(processing_time) - epoch_us(try_cast(time AS TIMESTAMP)) AS lag_us
       FROM all_logs)
-SELECT feed, CAST(t AS DATE) AS day, count(*) AS n_rows, min(lag) AS min_lag_seconds,
-       avg(lag) AS avg_lag_seconds, max(lag) AS max_lag_seconds
+SELECT feed, CAST(t AS DATE) AS day, count(*) AS n_rows, min(lag_us) / 1000000.0 AS min_lag_seconds,
+       sum(lag_us) / count(lag_us) / 1000000.0 AS avg_lag_seconds, max(lag_us) / 1000000.0 AS max_lag_seconds
 FROM r WHERE t IS NOT NULL GROUP BY ALL
 """
 
