@@ -124,7 +124,7 @@ def test_dependency_edges_have_no_self_edges(spark):
     assert jobs == {(1, 2)}
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_graph_jobs_on_lineage(spark, scale):
     from conftest import data_dir
     from tracklake.plans import graph_jobs
