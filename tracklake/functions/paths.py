@@ -17,9 +17,7 @@ URI_PARTS_PATTERN = "^[^:/?#]+://([^/?#]*)([^?#]*)"
 
 # Table-path markers, in priority order: partition directories (encoded
 # and plain), then transaction-log, data, metadata and commit files.
-PARTITION_MARKERS = ("%3D", "=")
-FILE_MARKERS = ("_delta_log", "part-", ".json", ".csv", "_committed", ".crc", ".parquet")
-TABLE_PATH_MARKERS = PARTITION_MARKERS + FILE_MARKERS
+TABLE_PATH_MARKERS = ("%3D", "=", "_delta_log", "part-", ".json", ".csv", "_committed", ".crc", ".parquet")
 
 # Once the path is cut just before the winning marker, the table path is
 # everything between the container segment and the last '/'.

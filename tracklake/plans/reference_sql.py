@@ -8,14 +8,15 @@ multisets. Shared CTE fragments keep the parsing rules in one place.
 
 from __future__ import annotations
 
+from tracklake.functions.paths import TABLE_PATH_MARKERS
+
 # Authority and path of a URI; the path is neither decoded nor cut at ';'.
 _URI_RE = "'^[^:/?#]+://([^/?#]*)([^?#]*)'"
 
 
 def _table_path(path: str) -> str:
     """Marker rule for the table path of a raw URI path (NULL without marker)."""
-    markers = ["%3D", "=", "_delta_log", "part-", ".json", ".csv", "_committed", ".crc", ".parquet"]
-    pos = "coalesce(" + ", ".join(f"nullif(instr({path}, '{m}'), 0)" for m in markers) + ")"
+    pos = "coalesce(" + ", ".join(f"nullif(instr({path}, '{m}'), 0)" for m in TABLE_PATH_MARKERS) + ")"
     return f"regexp_extract(left({path}, {pos} - 1), '^/[^/]*/(.*)/[^/]*$', 1)"
 
 
