@@ -179,3 +179,10 @@ def test_graph_jobs_on_lineage(spark, scale):
             want_cc[j] = (min(members), len(members), n_tables)
     got_cc = {r.job_id: (r.group_id, r.n_jobs, r.n_tables) for r in graph_jobs.lineage_components(spark, d).collect()}
     assert got_cc == want_cc
+
+
+def test_strongly_connected_components_of_acyclic_string_graph(spark):
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "node string")
+    edges = spark.createDataFrame([("a", "b"), ("b", "c")], "src string, dst string")
+    out = graph.strongly_connected_components(nodes, edges)
+    assert out.count() == 0 and dict(out.dtypes)["component"] == "string"

@@ -153,7 +153,7 @@ def strongly_connected_components(nodes: DataFrame, edges: DataFrame) -> DataFra
             .join(members.select(F.col("node").alias("dst")), "dst", "left_anti")
         )
     if found is None:
-        return nodes.sparkSession.createDataFrame([], "node bigint, component bigint, size bigint")
+        return nodes.select("node", F.col("node").alias("component"), F.lit(0).cast("bigint").alias("size")).limit(0)
     sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return found.join(sizes, "component").where(F.col("size") >= 2).select("node", "component", "size")
 
