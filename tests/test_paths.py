@@ -164,3 +164,31 @@ def test_contains_join_paths_agree(spark):
     assert ("https://a/c/sales_2024/part-0", "sales_2024") in small
     assert not any(t == "https://a/c/sales_2024/part-0" and n == "sales%2024" for t, n in small)
     assert len([1 for t, n in small if t == "https://a/c/sales_2024/sales_2024/x"]) == 1
+
+
+def model_pattern_id(rid):
+    import re
+
+    if rid is None:
+        return None
+    m = re.search(r"[0-9]{4}-[0-9]{6}-[a-z0-9]+", rid)
+    return m.group(0) if m else ""
+
+
+def model_prefix_id(rid):
+    return None if rid is None else rid.split("--", 1)[0]
+
+
+# Request ids assembled from made-up pieces: digit runs, separators, letters.
+rid_piece = st.sampled_from(["0102", "030405", "-", "--", "abc9", "X", "z", "12", "", "--", "0301-231237-01xdjoee"])
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.lists(rid_piece, max_size=7).map("".join)), min_size=1, max_size=10))
+def test_cluster_id_rules_match_models(spark, rids):
+    df = spark.createDataFrame([(r,) for r in rids], "rid string")
+    rows = df.select(
+        "rid", ids.cluster_id_by_pattern("rid").alias("p"), ids.cluster_id_by_prefix("rid").alias("q")
+    ).collect()
+    for r in rows:
+        assert r.p == model_pattern_id(r.rid) and r.q == model_prefix_id(r.rid), r.rid
