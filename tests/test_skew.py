@@ -59,3 +59,31 @@ def skewed_dir(spark, tmp_path_factory):
 def test_jobs_on_hot_cluster_copy(spark, skewed_dir, name):
     job, sql = SKEW_CASES[name]
     assert_same_rows(job(spark, skewed_dir), duck_for(skewed_dir), sql)
+
+
+def test_lineage_without_broadcasts(spark, monkeypatch):
+    """Dimensions above the broadcast bound take the shuffle-join path; same result."""
+    import contextlib
+    import io
+
+    from tracklake.operators import joins
+
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    auto = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    adaptive = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        d = data_dir("sf0.01")
+        result = LogInputs(spark, d).lineage()
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            result.explain()
+        assert "BroadcastHashJoin" not in buf.getvalue() and "SortMergeJoin" in buf.getvalue()
+        assert_same_rows(result, duck_for(d), R.JOB_TABLE_LINEAGE_SQL)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", auto)
+        if adaptive is None:
+            spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+        else:
+            spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", adaptive)

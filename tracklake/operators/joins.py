@@ -19,14 +19,15 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark df for broadcast when a bounded count proves it small.
 
-    Beyond the bound the frame is returned unmarked, and Spark plans a
-    shuffle join (adaptive execution may still broadcast it at run time
-    once the shuffle has measured it).
+    Beyond the bound (BROADCAST_MAX_ROWS unless given) the frame is returned
+    unmarked, and Spark plans a shuffle join (adaptive execution may still
+    broadcast it at run time once the shuffle has measured it).
     """
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+    bound = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    return F.broadcast(df) if row_count_at_most(df, bound) else df
 
 
 # Largest name list checked by a broadcast nested loop: every row is tested
