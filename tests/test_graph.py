@@ -186,3 +186,21 @@ def test_strongly_connected_components_of_acyclic_string_graph(spark):
     edges = spark.createDataFrame([("a", "b"), ("b", "c")], "src string, dst string")
     out = graph.strongly_connected_components(nodes, edges)
     assert out.count() == 0 and dict(out.dtypes)["component"] == "string"
+
+
+def test_job_migration_plan_agrees_with_its_parts(spark):
+    from conftest import data_dir
+    from tracklake.plans import graph_jobs
+
+    d = data_dir("sf0.01")
+    plan = {r.job_id: r for r in graph_jobs.job_migration_plan(spark, d).collect()}
+    waves = {r.job_id: r.wave for r in graph_jobs.migration_waves(spark, d).collect()}
+    cycles = {r.job_id: (r.cycle_id, r.cycle_size) for r in graph_jobs.job_dependency_cycles(spark, d).collect()}
+    fan = {r.job_id: r for r in graph_jobs.job_fan_in_out(spark, d).collect()}
+    assert set(plan) == set(waves) == set(fan)
+    for job, row in plan.items():
+        assert row.wave == waves[job]
+        assert (row.cycle_id, row.cycle_size) == cycles.get(job, (None, None))
+        assert len(row.tables_read) == fan[job].n_tables_read
+        assert len(row.tables_written) == fan[job].n_tables_written
+        assert (row.n_upstream_jobs, row.n_downstream_jobs) == (fan[job].n_upstream_jobs, fan[job].n_downstream_jobs)

@@ -103,3 +103,34 @@ def job_fan_in_out(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("n_up", F.lit(0)).alias("n_upstream_jobs"),
         F.coalesce("n_down", F.lit(0)).alias("n_downstream_jobs"),
     )
+
+
+def job_migration_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per job with what its migration is scheduled by: its wave, the
+    cycle group it must move with (NULL if none), the tables it reads and
+    writes, and how many jobs feed it or depend on it."""
+    lineage = _lineage(spark, data_dir)
+    deps = graph.job_dependencies(lineage)
+    waves = graph.longest_path_waves(lineage.select("job_id"), deps, "job_id", "upstream_job", "downstream_job")
+    edges = deps.select(F.col("upstream_job").alias("src"), F.col("downstream_job").alias("dst"))
+    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
+    cycles = graph.strongly_connected_components(nodes, edges).select(
+        F.col("node").alias("job_id"), F.col("component").alias("cycle_id"), F.col("size").alias("cycle_size")
+    )
+    tables_io = lineage.groupBy("job_id").agg(
+        F.array_sort(F.collect_set(F.when(F.col("access") == "READ", F.col("table_name")))).alias("tables_read"),
+        F.array_sort(F.collect_set(F.when(F.col("access") == "WRITE", F.col("table_name")))).alias("tables_written"),
+    )
+    ups = deps.groupBy(F.col("downstream_job").alias("job_id")).agg(F.count(F.lit(1)).alias("n_up"))
+    downs = deps.groupBy(F.col("upstream_job").alias("job_id")).agg(F.count(F.lit(1)).alias("n_down"))
+    return (
+        waves.join(cycles, "job_id", "left")
+        .join(tables_io, "job_id")
+        .join(ups, "job_id", "left")
+        .join(downs, "job_id", "left")
+        .select(
+            "job_id", "wave", "cycle_id", "cycle_size", "tables_read", "tables_written",
+            F.coalesce("n_up", F.lit(0)).alias("n_upstream_jobs"),
+            F.coalesce("n_down", F.lit(0)).alias("n_downstream_jobs"),
+        )
+    )
