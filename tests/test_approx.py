@@ -88,3 +88,11 @@ def test_heavy_hitters_skewed_many_partitions(spark):
     support, error = 0.01, 0.002
     result = [(r.g, r.item, r.est_count) for r in heavy_hitters(df, "g", "item", support, error).collect()]
     _check_heavy(result, rows, support, error)
+
+
+def test_heavy_hitters_close_support_and_error(spark):
+    # Made-up items where support is less than twice the error bound.
+    rows = [("g", f"i{j % 40}") for j in range(4000)] + [("g", "hot")] * 300
+    df = spark.createDataFrame(rows, "g string, item string").repartition(12)
+    result = [(r.g, r.item, r.est_count) for r in heavy_hitters(df, "g", "item", 0.03, 0.02).collect()]
+    _check_heavy(result, rows, 0.03, 0.02)

@@ -11,6 +11,7 @@ and group, however many distinct items the logs hold.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -63,7 +64,9 @@ def heavy_hitters(
     """
     if not 0 < error < support:
         raise ValueError("need 0 < error < support")
-    k = int(1 / error)
+    # Summaries undercount by at most n / (k + 1); that must stay within both
+    # the allowed error and the gap between support and error.
+    k = math.ceil(1 / min(error, support - error))
     items = rows.select(group_col, item_col).where(F.col(item_col).isNotNull())
     schema = f"{group_col} string, {item_col} string, est long"
     partial = items.mapInPandas(_summarize(k, group_col, item_col), schema)
