@@ -1,7 +1,8 @@
 """Shared inputs of the jobs: the tables under one data directory and the
 derived frames most jobs start from (events, catalog keys, job clusters).
 
-Everything here is lazy; nothing is computed until a job runs an action.
+The frames are lazy. The only work done while a plan is built is the
+bounded row count that decides whether a dimension is broadcast.
 """
 
 from __future__ import annotations
