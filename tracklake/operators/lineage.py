@@ -74,17 +74,23 @@ def attribute_to_jobs(events: DataFrame, clusters: DataFrame, how: str = "inner"
 
 
 def event_groups(events: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
-    """Reduce events to one row per (cluster, location, direction, extra keys).
+    """Reduce events to one row per (cluster, logged location, direction, extra keys).
 
     Counts, first and last times are all decomposable, so Spark combines
-    them map-side and shuffles one row per key and partition.
+    them map-side and shuffles one row per key and partition. The match
+    path (decoded, no trailing '/') is computed per group, not per event;
+    two logged spellings of one path stay two groups, which the joins and
+    sums that follow treat as one location.
     """
-    keyed = with_match_path(events).withColumn("access", access_direction())
-    return keyed.groupBy("clusterId", *LOCATION_KEYS, "access", *extra_keys).agg(
+    keyed = events.withColumn("access", access_direction())
+    grouped = keyed.groupBy(
+        "clusterId", "storage_account", "storage_container", "table_path", "access", *extra_keys
+    ).agg(
         F.count(F.lit(1)).alias("n_events"),
         F.min("time").alias("first_access"),
         F.max("time").alias("last_access"),
     )
+    return with_match_path(grouped).drop("table_path")
 
 
 def rollup_lineage(matched: DataFrame, keys: Sequence[str] = ("job_id", "table_name", "access")) -> DataFrame:
@@ -124,14 +130,19 @@ def merge_lineage(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def uncataloged_table_paths(events: DataFrame, catalog_keys: DataFrame) -> DataFrame:
-    """Locations of events that no catalog table covers, as logged (not decoded)."""
-    uncovered = match_catalog(with_match_path(events), catalog_keys, "left_anti")
-    return uncovered.groupBy("storage_account", "storage_container", "table_path").agg(
+    """Locations of events that no catalog table covers, as logged (not decoded).
+
+    Coverage depends on the logged location only, so events are summarized
+    per location first and only the summaries are matched.
+    """
+    per_location = events.groupBy("storage_account", "storage_container", "table_path").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.countDistinct("clusterId").alias("n_clusters"),
         F.min("time").alias("first_access"),
         F.max("time").alias("last_access"),
     )
+    uncovered = match_catalog(with_match_path(per_location), catalog_keys, "left_anti")
+    return uncovered.drop("match_path")
 
 
 def run_window_groups(events: DataFrame, windows: DataFrame, run_keys: Sequence[str]) -> DataFrame:
