@@ -227,13 +227,13 @@ def principal_table_access(spark: SparkSession, data_dir: str) -> DataFrame:
     ids_array = F.array_distinct(
         F.filter(F.flatten(F.transform(identity["authorization"], lambda a: a["principals"]["id"])), lambda x: x.isNotNull())
     )
-    rows = logs.select(
+    rows = logs.where(paths.uri_has_table_marker("uri")).select(
         "feed",
         paths.uri_account("uri").alias("storage_account"),
         paths.uri_container("uri").alias("storage_container"),
         paths.uri_table_path("uri").alias("table_path"),
         ids_array.alias("principals"),
-    ).where(F.col("table_path").isNotNull())
+    )
     exploded = rows.select("*", F.explode("principals").alias("principal_id"))
     return exploded.groupBy("principal_id", "storage_account", "storage_container", "table_path").agg(
         F.count(F.when(F.col("feed") == "read", 1)).alias("n_reads"),

@@ -95,16 +95,18 @@ def bytes_by_table_day(spark: SparkSession, data_dir: str) -> DataFrame:
     status = ids.integer_or_null(F.col("statusCode"))
     read_bytes = F.coalesce(ids.integer_or_null(F.col("properties.responseBodySize")), F.lit(0))
     write_bytes = F.coalesce(ids.integer_or_null(F.col("properties.requestBodySize")), F.lit(0))
-    rows = logs.where(status < 300).select(
+    rows = logs.where((status < 300) & paths.uri_has_table_marker("uri")).select(
         paths.uri_account("uri").alias("storage_account"),
         paths.uri_container("uri").alias("storage_container"),
-        paths.event_match_path(paths.uri_table_path("uri")).alias("match_path"),
+        paths.uri_table_path("uri").alias("table_path"),
         F.to_date(ids.event_time("time")).alias("day"),
         F.when(F.col("feed") == "read", read_bytes).otherwise(0).alias("r"),
         F.when(F.col("feed") == "write", write_bytes).otherwise(0).alias("w"),
     ).where(F.col("day").isNotNull())
-    per_location = rows.groupBy(*lineage.LOCATION_KEYS, "day").agg(F.sum("r").alias("r"), F.sum("w").alias("w"))
-    matched = lineage.match_catalog(per_location, inputs.catalog_keys())
+    per_location = rows.groupBy("storage_account", "storage_container", "table_path", "day").agg(
+        F.sum("r").alias("r"), F.sum("w").alias("w")
+    )
+    matched = lineage.match_catalog(lineage.with_match_path(per_location), inputs.catalog_keys())
     return matched.groupBy("table_name", "day").agg(
         F.sum("r").cast("bigint").alias("bytes_read"), F.sum("w").cast("bigint").alias("bytes_written")
     )
