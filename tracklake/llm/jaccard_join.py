@@ -53,7 +53,8 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]
         for i in range(len(block.row_bounds) - 1):
             start, end = block.row_bounds[i], block.row_bounds[i + 1]
             if end - start >= width:
-                yield block.first_row + i, np.unique(windows[start:end - width + 1])
+                own = np.sort(windows[start:end - width + 1])
+                yield block.first_row + i, own[np.concatenate([[True], own[1:] != own[:-1]])]
             else:
                 yield block.first_row + i, window_hashes(block.hashes[start:end], max(1, end - start))
 
