@@ -51,7 +51,10 @@ _LOWER[65:91] += 32
 
 @dataclass
 class WordBlock:
-    """Words of consecutive rows: row_bounds[i]:row_bounds[i + 1] are those of row first_row + i."""
+    """Words of consecutive rows: row_bounds[i]:row_bounds[i + 1] are those of row first_row + i.
+
+    data holds the lower-cased bytes of the rows, which end at byte_bounds.
+    """
 
     first_row: int
     data: np.ndarray
@@ -59,6 +62,7 @@ class WordBlock:
     ends: np.ndarray
     hashes: np.ndarray
     row_bounds: np.ndarray
+    byte_bounds: np.ndarray
 
     def word(self, i: int) -> bytes:
         return self.data[self.starts[i]:self.ends[i]].tobytes()
@@ -101,7 +105,7 @@ def _words_of(data: np.ndarray, bounds: np.ndarray, first_row: int, word_bytes:
     np.cumsum(sums, out=sums)
     hashes = (sums[ends] - sums[starts]) * _powers_of(_UNSTEP, n + 1)[starts]
     hashes = _mixed(hashes + (ends - starts).astype(np.uint64))
-    return WordBlock(first_row, text, starts, ends, hashes, np.searchsorted(starts, bounds))
+    return WordBlock(first_row, text, starts, ends, hashes, np.searchsorted(starts, bounds), bounds)
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
