@@ -260,7 +260,7 @@ def _marked(ids: DataFrame, bits: int = 24) -> np.ndarray:
     return np.unpackbits(marks).astype(bool)
 
 
-def _linked(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked(lists: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Groups (node, root) of similar sets, for the sets that share a list.
 
     Comparing all members of a list with each other would take the square of
@@ -271,7 +271,8 @@ def _linked(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     Two sets are compared only if their overlap can still be large enough
     when the element of this list is the first one they have in common: it
-    is then at most what follows their positions (pos) of that element.
+    is then at most what follows their positions (pos) of that element. Only
+    sets that are part of such a pair are made again from their texts.
     """
     lists = lists.withColumn("grp", F.col("set_id"))
     nothing = lists.select(F.col("set_id").alias("node"), F.col("set_id").alias("root")).limit(0)
@@ -294,6 +295,9 @@ def _linked(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select(F.greatest("set_id", "v").alias("u"), F.least("set_id", "v").alias("v"))
             .distinct()
         )
+        pairs = stored(pairs, "pairs")
+        wanted = _marked(pairs.select("u").unionByName(pairs.select(F.col("v").alias("u"))))
+        sets = texts.select("text").mapInArrow(_emit_sets(width, wanted), "set_id long, shingles array<long>").dropDuplicates(["set_id"])
         common = F.size(F.array_intersect("a", "b"))
         found = (
             pairs.join(sets.select(F.col("set_id").alias("u"), F.col("shingles").alias("a")), "u")
@@ -347,10 +351,7 @@ def similar_documents(documents: DataFrame, percent: int = 80, width: int = 5,
     if lists.isEmpty():
         grouped = members.withColumn("root", F.col("set_id")).withColumn("own", own)
     else:
-        wanted = _marked(lists.select("set_id"))
-        sets = texts.select("text").mapInArrow(_emit_sets(width, wanted), "set_id long, shingles array<long>")
-        sets = stored(sets.join(lists.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]), "shingles")
-        groups = _linked(lists, sets, percent).withColumnRenamed("node", "set_id")
+        groups = _linked(lists, texts, width, percent).withColumnRenamed("node", "set_id")
         grouped = members.join(groups, "set_id", "left").withColumn("own", F.when(F.col("root").isNull(), own)).withColumn(
             "root", F.coalesce("root", "set_id"))
     least = grouped.where("n_shingles > 0").groupBy("root", "own").agg(F.min("doc_id").alias("component_id"))
