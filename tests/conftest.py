@@ -1,34 +1,10 @@
-"""Shared fixtures: one local Spark session, DuckDB views over the same tables."""
+"""Shared fixtures: one local Spark session."""
 
 from __future__ import annotations
 
-import os
-import sys
-import time
-from datetime import datetime
-from decimal import Decimal
-
 import pytest
 
-ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-if ROOT not in sys.path:
-    sys.path.insert(0, ROOT)
-
-os.environ["TZ"] = "UTC"
-time.tzset()
-
-TABLE_NAMES = (
-    "storage_reads", "storage_writes", "log_lines", "job_runs",
-    "metastore_inventory", "table_filters",
-)
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(data_root(), scale)
+from table_helpers import data_dir, duck_for
 
 
 @pytest.fixture(scope="session")
@@ -51,63 +27,6 @@ def spark(tmp_path_factory):
     yield session
 
 
-def duck_for(directory: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
-        path = os.path.join(directory, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck():
     return duck_for(data_dir("sf0.01"))
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return round(v, 6)
-    if isinstance(v, Decimal):
-        return round(float(v), 6)
-    if isinstance(v, datetime):
-        if v.tzinfo is not None:
-            from datetime import timezone
-
-            v = v.astimezone(timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return _norm(tuple(v))
-    return v
-
-
-def rows_of_spark(df):
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
-
-
-def rows_of_duck(con, sql):
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, [tuple(_norm(x) for x in r) for r in cur.fetchall()]
-
-
-def multiset_diff(a, b):
-    from collections import Counter
-
-    ca, cb = Counter(a), Counter(b)
-    return list((ca - cb).elements()), list((cb - ca).elements())
-
-
-def assert_same_rows(df, con, sql):
-    cols, expected = rows_of_duck(con, sql)
-    assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
-    got = rows_of_spark(df)
-    extra, missing = multiset_diff(got, expected)
-    assert not extra and not missing, f"extra={extra[:5]} missing={missing[:5]} (got {len(got)}, want {len(expected)})"

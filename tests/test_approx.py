@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_helpers import data_dir
 from tracklake.operators.sketches import heavy_hitters
 from tracklake.plans import table_jobs
 from tracklake.plans.inputs import LogInputs

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from table_helpers import data_dir
 from tracklake import cli
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_helpers import data_dir
 from tracklake.plans import operator_jobs
 from tracklake.plans.inputs import LogInputs
 from tracklake.sources.schemas import LOG_COLUMNS

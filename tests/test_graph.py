@@ -126,7 +126,7 @@ def test_dependency_edges_have_no_self_edges(spark):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_graph_jobs_on_lineage(spark, scale):
-    from conftest import data_dir
+    from table_helpers import data_dir
     from tracklake.plans import graph_jobs
     from tracklake.plans.inputs import LogInputs
 
@@ -189,7 +189,7 @@ def test_strongly_connected_components_of_acyclic_string_graph(spark):
 
 
 def test_job_migration_plan_agrees_with_its_parts(spark):
-    from conftest import data_dir
+    from table_helpers import data_dir
     from tracklake.plans import graph_jobs
 
     d = data_dir("sf0.01")

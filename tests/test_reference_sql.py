@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck_for
+from table_helpers import assert_same_rows, data_dir, duck_for
 from tracklake.plans import (
     access_jobs,
     catalog_jobs,
@@ -106,7 +106,7 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_duck, name):
 def test_preview_is_part_of_the_qualifying_rows(spark, job, sql, scale):
     from collections import Counter
 
-    from conftest import rows_of_duck, rows_of_spark
+    from table_helpers import rows_of_duck, rows_of_spark
 
     cols, qualifying = rows_of_duck(duck_for(data_dir(scale)), sql)
     preview = job(spark, data_dir(scale))

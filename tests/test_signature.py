@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_helpers import data_dir
 from tracklake.operators import lineage, signatures
 from tracklake.plans import lineage_jobs
 from tracklake.plans.inputs import LogInputs

@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, duck_for
+from table_helpers import assert_same_rows, data_dir, duck_for
 from tracklake.plans import access_jobs, lineage_jobs, log_jobs, table_jobs
 from tracklake.plans import reference_sql as R
 from tracklake.plans.inputs import LogInputs

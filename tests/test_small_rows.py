@@ -77,3 +77,23 @@ def test_latest_run_state_prefers_finished_listing(spark):
         30: (3, "TERMINATED", "FAILED", 450, 2),
         50: (5, "TERMINATED", "SUCCESS", 600, 2),
     }
+
+
+def test_joined_or_loose_json_is_malformed(spark):
+    from tracklake.operators.logfiles import line_problem
+
+    # Deliberately broken lines, made up for this test.
+    lines = ['{"a":1}', '{"a":1}{"b":2}', '{"a":1} x}', '{"a":1},{"b":2}', "{'a':1}", ""]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    got = [r[0] for r in rows.orderBy("i").select(line_problem("line")).collect()]
+    assert got == [None, "malformed", "malformed", "malformed", "malformed", "empty"]
+
+
+def test_numbers_of_any_length_and_impossible_hours(spark):
+    from tracklake.functions.identifiers import integer_or_null
+    from tracklake.operators.logfiles import file_hour
+
+    rows = spark.createDataFrame([("9223372036854775807",), ("00000000000000000000042",), ("9223372036854775808",)], "v string")
+    assert [r[0] for r in rows.select(integer_or_null("v")).collect()] == [9223372036854775807, 42, None]
+    path = spark.createDataFrame([("x/y=2026/m=13/d=01/h=00/PT1H.json",)], "p string")
+    assert path.select(file_hour("p")).first()[0] is None

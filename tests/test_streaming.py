@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, duck_for, rows_of_spark
+from table_helpers import assert_same_rows, data_dir, duck_for, rows_of_spark
 from tracklake.operators import access
 from tracklake.plans import reference_sql as R
 from tracklake.plans.inputs import LogInputs

@@ -65,6 +65,6 @@ def client_name(user_agent: Column | str) -> Column:
 
 
 def integer_or_null(text: Column | str) -> Column:
-    """Digits-only text (optionally signed) as a bigint, else NULL."""
+    """Digits-only text (optionally signed) as a bigint, else NULL (also beyond its range)."""
     c = F.trim(_col(text))
-    return F.when(c.rlike("^[+-]?[0-9]{1,18}$"), c.try_cast("bigint"))
+    return F.when(c.rlike("^[+-]?[0-9]+$"), c.try_cast("bigint"))

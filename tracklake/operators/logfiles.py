@@ -29,11 +29,11 @@ def feed_of_path(path: Column | str) -> Column:
 
 
 def file_hour(path: Column | str) -> Column:
-    """UTC hour named by the y=/m=/d=/h= directories; NULL if absent."""
+    """UTC hour named by the y=/m=/d=/h= directories; NULL if absent or no such hour."""
     p = _col(path)
     parts = [F.regexp_extract(p, FILE_HOUR_PATTERN, i) for i in range(1, 5)]
     text = F.concat(parts[0], F.lit("-"), parts[1], F.lit("-"), parts[2], F.lit(" "), parts[3], F.lit(":00:00"))
-    return F.when(p.rlike(FILE_HOUR_PATTERN), F.to_timestamp(text, "yyyy-MM-dd HH:mm:ss"))
+    return F.when(p.rlike(FILE_HOUR_PATTERN), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
 
 
 def monitored_account(path: Column | str) -> Column:
@@ -45,14 +45,17 @@ def monitored_account(path: Column | str) -> Column:
 def line_problem(line: Column | str) -> Column:
     """'empty', 'malformed' or NULL for a line that is one JSON object.
 
-    A line is one object when the JSON parser can list its top-level keys
-    and the trimmed text is braced, which rules out trailing text.
+    A line is one object when the JSON parser can list its top-level keys,
+    the trimmed text is braced, it is strict JSON, and it is one element when
+    put into an array, which rules out trailing text and joined objects.
     """
     text = F.regexp_replace(_col(line), r"^\s+|\s+$", "")
     return (
         F.when(F.coalesce(text, F.lit("")) == "", F.lit("empty"))
         .when(
-            F.json_object_keys(_col(line)).isNull() | ~(text.startswith("{") & text.endswith("}")),
+            F.json_object_keys(_col(line)).isNull() | ~(text.startswith("{") & text.endswith("}"))
+            | F.try_parse_json(text).isNull()
+            | ~F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False)),
             F.lit("malformed"),
         )
     )

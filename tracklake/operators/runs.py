@@ -33,15 +33,16 @@ def successful_runs(runs: DataFrame) -> DataFrame:
 
 
 def job_clusters(runs: DataFrame, distinct: bool = True) -> DataFrame:
-    """(job_id, cluster_id) of successful runs with a cluster.
+    """(job_id, cluster_id) of successful runs.
 
-    distinct=True keeps each pair once, so that two runs of one job on one
+    distinct=False gives one row per run, with a NULL cluster_id for runs
+    without a cluster. distinct=True keeps each pair with a cluster once, so that two runs of one job on one
     cluster do not double an access when events are attributed to jobs.
     """
     out = filter_successful_runs(runs).select(
         "job_id", F.col("cluster_instance.cluster_id").alias("cluster_id")
-    ).where(F.col("cluster_id").isNotNull())
-    return out.distinct() if distinct else out
+    )
+    return out.where(F.col("cluster_id").isNotNull()).distinct() if distinct else out
 
 
 def runs_with_window(runs: DataFrame, states: tuple[str, ...] = (SUCCESS,)) -> DataFrame:

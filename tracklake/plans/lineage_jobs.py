@@ -111,8 +111,7 @@ def lineage_incremental_upsert(spark: SparkSession, data_dir: str, cut: str = UP
     path = tables.new_scratch_dir(spark, "lineage_incremental_upsert") + "/lineage"
     lineage.write_keyed_lineage(lineage_of(F.col("processing_time") < since), path)
     lineage.upsert_lineage(spark, path, lineage_of(F.col("processing_time") >= since))
-    tables.register_table(spark, "job_table_lineage_incremental", path)
-    return spark.read.parquet(path).select(*lineage.LINEAGE_COLUMNS)
+    return spark.table(tables.register_table(spark, "job_table_lineage_incremental", path)).select(*lineage.LINEAGE_COLUMNS)
 
 
 def job_access_signature_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,7 +112,10 @@ FIELD_CHECKS = ("undecoded", "bad_time", "bad_status", "no_uri", "wrong_category
 
 
 def log_field_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows failing each named field check, per feed, in one pass over the logs."""
+    """Rows failing each named field check, per feed, in one pass over the logs.
+
+    A feed without rows has zero counts.
+    """
     logs = LogInputs(spark, data_dir).logs_with_feed()
     status = ids.integer_or_null(F.col("statusCode"))
     expected_category = F.when(F.col("feed") == "read", "StorageRead").otherwise("StorageWrite")
@@ -129,6 +132,8 @@ def log_field_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         *[F.count(F.when(cond, 1)).alias(name) for name, cond in checks.items()],
     )
+    feeds = spark.createDataFrame([("read",), ("write",)], "feed string")
+    counts = feeds.join(counts, "feed", "left").fillna(0)
     stacked = ", ".join(f"'{name}', `{name}`" for name in FIELD_CHECKS)
     return counts.select(
         "feed", F.expr(f"stack({len(FIELD_CHECKS)}, {stacked}) AS (check, n_failed)"), "n_rows"
@@ -157,7 +162,7 @@ def request_errors_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
         paths.uri_container("uri").alias("storage_container"),
         paths.uri_table_path("uri").alias("table_path"),
         "operationName",
-        status.cast("int").alias("statusCode"),
+        status.try_cast("int").alias("statusCode"),
         F.nullif(ids.cluster_id_by_pattern(F.col("properties.clientRequestId")), F.lit("")).alias("cluster"),
     )
     return rows.groupBy("storage_account", "storage_container", "table_path", "operationName", "statusCode").agg(
@@ -225,7 +230,7 @@ def principal_table_access(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = LogInputs(spark, data_dir).logs_with_feed()
     identity = F.from_json(F.col("identity"), PRINCIPALS_SCHEMA)
     ids_array = F.array_distinct(
-        F.filter(F.flatten(F.transform(identity["authorization"], lambda a: a["principals"]["id"])), lambda x: x.isNotNull())
+        F.filter(F.flatten(F.transform(identity["authorization"], lambda a: F.coalesce(a["principals"]["id"], F.array().cast("array<string>")))), lambda x: x.isNotNull())
     )
     rows = logs.where(paths.uri_has_table_marker("uri")).select(
         "feed",

@@ -88,8 +88,8 @@ def inline_table_filters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded landed lines with the file they were read from and the read time."""
-    lines = LogInputs(spark, data_dir).log_lines()
-    return ingest.add_provenance(lines)
+    decoded = log_schema_decode(spark, data_dir)
+    return decoded.select(*schemas.LOG_COLUMNS, "source_file", F.current_timestamp().alias("processing_time"))
 
 
 def nested_projection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,7 +118,7 @@ def register_table(spark: SparkSession, name: str, location: str, fmt: str = "pa
 
     An existing table is re-pointed in one catalog change (its schema is
     kept, so a new version must have the same columns); no files are
-    removed either way.
+    removed either way. Partitions are looked up again each time.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     qualified = f"`{database}`.`{name}`"
@@ -126,5 +126,7 @@ def register_table(spark: SparkSession, name: str, location: str, fmt: str = "pa
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
     else:
         spark.sql(f"CREATE TABLE {qualified} USING {fmt} LOCATION '{location}'")
+    if any(column.isPartition for column in spark.catalog.listColumns(f"{database}.{name}")):
+        spark.catalog.recoverPartitions(f"{database}.{name}")
     spark.catalog.refreshTable(f"{database}.{name}")
     return f"{database}.{name}"

@@ -9,8 +9,6 @@ reference tables joined to the stream (stream-static joins).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -29,9 +27,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path) or "://" in path and not path.endswith(".parquet"):
-        return reader.parquet(path)
     folder, file_name = path.rsplit("/", 1)
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) != 1 or files[0].rsplit("/", 1)[-1] != file_name:
+        return reader.parquet(path)
     return reader.option("pathGlobFilter", file_name).parquet(folder)
 
 
@@ -173,24 +172,18 @@ def streaming_job_table_lineage(spark: SparkSession, read_stream: DataFrame, wri
     return table.read()
 
 
-LATE_RECORD_TOLERANCE = "31 hours"
-
-
 def streaming_hourly_table_access(spark: SparkSession, read_stream: DataFrame, write_stream: DataFrame,
-                                  catalog_keys: DataFrame, table_root: str, checkpoint_path: str,
-                                  lateness: str = LATE_RECORD_TOLERANCE) -> DataFrame:
+                                  catalog_keys: DataFrame, table_root: str, checkpoint_path: str) -> DataFrame:
     """Hourly event counts per catalog table and direction, late records in their own hour.
 
-    The watermark keeps an hour's count open until the stream's event time
-    has moved `lateness` past it, so records delivered up to that late are
-    still added to their hour; older hour state is then dropped.
+    Hours never close, so that a backfill, or one feed running ahead of the
+    other, loses no event. The state is one row per table, hour and direction.
     """
     events = access.table_access_events(read_stream, write_stream).where(F.col("time").isNotNull())
     events = lineage.with_match_path(events).withColumn("access", lineage.access_direction())
     matched = events.join(broadcast_if_small(catalog_keys), list(lineage.LOCATION_KEYS))
     counts = (
-        matched.withWatermark("time", lateness)
-        .groupBy("table_name", F.window("time", "1 hour").alias("w"), "access")
+        matched.groupBy("table_name", F.window("time", "1 hour").alias("w"), "access")
         .agg(F.count(F.lit(1)).alias("n_events"))
         .select("table_name", F.col("w.start").alias("hour"), "access", "n_events")
     )
