@@ -18,25 +18,25 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node u has one edge, to a node that has none of its own."""
+    several = edges.groupBy("u").agg(F.count("*").alias("n")).where("n > 1")
+    return several.isEmpty() and edges.join(edges.select(F.col("v").alias("u")).distinct(), "u", "left_semi").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Least node that each node reaches, for the nodes that have edges.
 
     edges has columns u and v (not null). Returns node and root. Each round
     ties the neighbours of every node to the least of them, first the larger
     ones and then the smaller ones, which keeps the components and at least
-    halves long chains; rounds end when nothing moves. Neighbours are only
-    ever aggregated to a minimum and joined, so that a node with very many
-    edges is never gathered in one place.
+    halves long chains; rounds end when every node points at a least one.
+    Neighbours are only ever aggregated to a minimum and joined, so that a
+    node with very many edges is never gathered in one place.
     """
     edges = edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
     edges = stored(edges, "edges")
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.xxhash64("u", "v") % 1000003)).first()
-        if state[0] == 0 or state == before:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(
-                edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
-        before = state
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
@@ -46,3 +46,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e")
         ).select("e.u", "e.v")
         edges = stored(smaller.where("u <> v").distinct(), "edges")
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(
+        edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
