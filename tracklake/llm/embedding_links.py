@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,7 +83,7 @@ def _joined(cosine: float):
     def run(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
         block = block.combine_chunks()
         left = block.filter(block.column("left"))
-        right = block.filter(pa.compute.invert(block.column("left")))
+        right = block.filter(pc.invert(block.column("left")))
         a, b = left.column("vec_id").to_numpy(), right.column("vec_id").to_numpy()
         if len(a) == 0 or len(b) == 0:
             return pa.table({"vec_id": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "peer": pa.array([], pa.int64())})
