@@ -91,7 +91,7 @@ def _describe(width: int):
         for i in full:
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
-                 pa.array([i], pa.int32()), pa.array([parts[i].astype(np.uint32).tobytes()], pa.binary())],
+                 pa.array([i], pa.int32()), pa.array([parts[i].astype(np.min_scalar_type(parts[i].max())).tobytes()], pa.binary())],
                 ["doc_id", "n", "set_id", "set_check", "part", "counts"])
 
     return run
@@ -101,7 +101,8 @@ def _added_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) ->
     total = np.zeros(_COUNTERS_PER_PART, dtype=np.int64)
     for batch in batches:
         for counts in batch.column("counts"):
-            total += np.frombuffer(counts.as_buffer(), dtype=np.uint32)
+            buffer = counts.as_buffer()
+            total += np.frombuffer(buffer, dtype=f"u{buffer.size // _COUNTERS_PER_PART}").astype(np.int64)
     yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())],
                                      ["part", "counts"])
 
@@ -112,7 +113,7 @@ def _corpus_counts(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         _added_up, "part int, counts binary")
     counters, sizes = np.zeros((1 << COUNTER_BITS) // _COUNTERS_PER_PART * _COUNTERS_PER_PART, np.int64), np.zeros(
         _COUNTERS_PER_PART, np.int64)
-    for part, counts in parts.toLocalIterator():
+    for part, counts in parts.collect():
         values = np.frombuffer(counts, dtype=np.int64)
         if part == 0:
             sizes = values
@@ -229,35 +230,14 @@ def _set_batch(sets: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
         ["set_id", "shingles"])
 
 
-def _marks(bits: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = np.zeros(1 << bits, dtype=bool)
-        for batch in batches:
-            marks[batch.column(0).to_numpy() & (len(marks) - 1)] = True
-        packed = np.packbits(marks).reshape(-1, 1 << 13)
-        full = np.flatnonzero(packed.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), pa.array([packed[i].tobytes() for i in full], pa.binary())],
-                                         ["part", "bits"])
-
-    return run
-
-
-def _either(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1 << 13, dtype=np.uint8)
-    for batch in batches:
-        for bits in batch.column("bits"):
-            total |= np.frombuffer(bits.as_buffer(), dtype=np.uint8)
-    yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())],
-                                     ["part", "bits"])
-
-
 def _marked(ids: DataFrame, bits: int = 24) -> np.ndarray:
     """A table of fixed size (2^bits marks) in which the slots of all given ids are set."""
-    marks = np.zeros((1 << bits) // 8, dtype=np.uint8)
-    parts = ids.mapInArrow(_marks(bits), "part int, bits binary").groupBy("part").applyInArrow(_either, "part int, bits binary")
-    for part, packed in parts.toLocalIterator():
-        marks[part << 13:(part + 1) << 13] = np.frombuffer(packed, dtype=np.uint8)
-    return np.unpackbits(marks).astype(bool)
+    slot = F.col(ids.columns[0]).bitwiseAND((1 << bits) - 1)
+    parts = ids.groupBy(F.shiftright(slot, 15).alias("part")).agg(F.bitmap_construct_agg(slot.bitwiseAND((1 << 15) - 1)).alias("bits"))
+    marks = np.zeros((1 << bits - 15, 1 << 12), dtype=np.uint8)
+    for part, packed in parts.collect():
+        marks[part] = np.frombuffer(packed, dtype=np.uint8)
+    return np.unpackbits(marks, bitorder="little").astype(bool)
 
 
 def _linked(lists: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -266,8 +246,8 @@ def _linked(lists: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
     Comparing all members of a list with each other would take the square of
     its length. Members are compared with the first one of their list only,
     and groups that this connects need no further comparison. What is left
-    is compared with the next 31 members, then about a thousand, and so on,
-    until no list holds two groups.
+    is compared with the first thousand members, then with 32 times as many,
+    and so on, until no list holds two groups or members not yet compared.
 
     Two sets are compared only if their overlap can still be large enough
     when the element of this list is the first one they have in common: it
@@ -275,18 +255,18 @@ def _linked(lists: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
     sets that are part of such a pair are made again from their texts.
     """
     lists = lists.withColumn("grp", F.col("set_id"))
-    nothing = lists.select(F.col("set_id").alias("node"), F.col("set_id").alias("root")).limit(0)
-    edges, groups, tested, upto = None, nothing, 0, 1
+    groups = lists.select(F.col("set_id").alias("node"), F.col("set_id").alias("root")).limit(0)
+    tested, upto = 0, 1
     while True:
-        open_lists = lists.groupBy("key").agg(F.min("grp").alias("a"), F.max("grp").alias("b")).where("a <> b").select("key")
-        lists = stored(lists.join(open_lists, "key", "left_semi"), "lists")
-        if lists.isEmpty():
+        open_lists = lists.groupBy("key").agg(
+            F.min("grp").alias("a"), F.max("grp").alias("b"), F.count("*").alias("length")).where("a <> b").select("key", "length")
+        lists = stored(lists.drop("length").join(open_lists, "key"), "lists")
+        longest = lists.agg(F.max("length")).first()[0] or 0
+        if longest <= tested:
             return groups
         ranked = lists.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("set_id")))
         heads = ranked.where((F.col("rank") > tested) & (F.col("rank") <= upto)).select(
             "key", F.col("set_id").alias("v"), F.col("n").alias("nv"), F.col("pos").alias("pv"), F.col("grp").alias("gv"))
-        if heads.isEmpty():
-            return groups
         pairs = (
             lists.join(heads, "key")
             .where((F.col("grp") != F.col("gv"))
@@ -297,7 +277,9 @@ def _linked(lists: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
         )
         pairs = stored(pairs, "pairs")
         wanted = _marked(pairs.select("u").unionByName(pairs.select(F.col("v").alias("u"))))
-        sets = texts.select("text").mapInArrow(_emit_sets(width, wanted), "set_id long, shingles array<long>").dropDuplicates(["set_id"])
+        sets = stored(
+            texts.select("text").mapInArrow(_emit_sets(width, wanted), "set_id long, shingles array<long>").dropDuplicates(["set_id"]),
+            "compared-sets")
         common = F.size(F.array_intersect("a", "b"))
         found = (
             pairs.join(sets.select(F.col("set_id").alias("u"), F.col("shingles").alias("a")), "u")
@@ -307,13 +289,13 @@ def _linked(lists: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
         )
         found = stored(found, "links")
         if not found.isEmpty():
-            edges = found if edges is None else edges.unionByName(found)
-            groups = connected_components(edges)
+            known = groups.select(F.col("node").alias("u"), F.col("root").alias("v"))
+            groups = connected_components(known.unionByName(found))
             lists = (
                 lists.drop("grp").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-                .select("key", "set_id", "n", "pos", F.coalesce("root", "set_id").alias("grp"))
+                .select("key", "set_id", "n", "pos", "length", F.coalesce("root", "set_id").alias("grp"))
             )
-        tested, upto = upto, upto * 32
+        tested, upto = upto, max(1000, upto * 32)
 
 
 def similar_documents(documents: DataFrame, percent: int = 80, width: int = 5,
