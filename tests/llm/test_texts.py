@@ -133,6 +133,18 @@ def test_repeated_passages_go(spark):
     assert line_dedup.remove_repeated_passages(rows.limit(0)).count() == 0
 
 
+def test_passages_of_lines_seen_apart_before_go(spark):
+    rng = random.Random(6)
+    line = lambda: _words(rng, 12, 10**6)
+    passages = [[line() for _ in range(n)] for n in (2, 3, 4, 6) for _ in range(5)]
+    apart = [f"{line()}\n{x}\n{line()}" for p in passages for x in p]
+    twice = [[line(), *p, line()] for _ in range(2) for p in passages]
+    texts = apart + ["\n".join(x) for x in twice]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in line_dedup.remove_repeated_passages(rows).orderBy("doc_id").collect()]
+    assert got == texts[:-len(passages)] + [f"{x[0]}\n{x[-1]}" for x in twice[len(passages):]]
+
+
 def test_pieces_restore_texts_and_path_is_best(spark):
     pieces = sentencepieces.load_pieces(sentencepieces.default_model())
     texts = ["Hello  world", " a\tb\n", "日本 \U0001f600 é", "", None, "x" * 5000]

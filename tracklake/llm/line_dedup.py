@@ -1,11 +1,9 @@
-"""Removing passages that repeat across documents, by content-defined chunks of lines.
+"""Removing passages that repeat across documents, by pairs of neighbouring lines.
 
-A rolling hash over the hashes of neighbouring lines decides where a document
-is cut into chunks. The cuts depend on the lines around them only, so a
-passage is cut alike wherever it stands. Chunks that occur more than once in
-the corpus lead to repeated passages: each later occurrence is compared with
-the first one, widened over equal neighbouring lines, and removed once its
-text has been found equal byte by byte.
+Every run of repeated lines consists of repeated pairs of neighbours. Each
+pair leads to the first document that has it, and so does each long line.
+Pairs side by side that lead to the same place are joined to one passage,
+which is removed once its text has been found equal byte by byte.
 
 Everything is done with built-in column functions.
 """
@@ -17,9 +15,7 @@ from pyspark.sql import functions as F
 
 from tracklake.llm.components import stored
 
-#: Lines that the rolling hash covers. One of CUT_EVERY values means: no cut here.
-ROLLING_LINES, CUT_EVERY = 2, 4
-#: A line of so many words is a chunk, and a passage, of its own.
+#: A line of so many words is a passage of its own.
 LONG_LINE_WORDS = 50
 
 
@@ -32,55 +28,43 @@ def _key(text: Column, id_column: str) -> list[Column]:
     return [F.coalesce(F.col(id_column).cast("string"), F.lit("")).alias("id"), F.xxhash64(text).alias("text_hash")]
 
 
-def line_chunks(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """One row per chunk: its document, hash, first line and number of lines, and the hashes of the lines around it."""
+def line_keys(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """One row per pair of neighbouring lines and per long line: its document, hash, and first and last line."""
     text = F.col(text_column)
     lines = documents.where(text.isNotNull()).select(*_key(text, id_column), F.split(text, "\n", -1).alias("lines"))
-    hashed = lines.select(
-        "id", "text_hash", F.transform("lines", lambda x: F.xxhash64(x)).alias("h"),
-        F.transform("lines", lambda x: (F.octet_length(x) >= 2 * LONG_LINE_WORDS - 1) & (_words(x) >= LONG_LINE_WORDS)).alias("long"))
-    last = F.size("h") - 1
-    rolling = lambda i: F.xxhash64(F.slice("h", F.greatest(i - (ROLLING_LINES - 2), F.lit(1)), ROLLING_LINES))
-    cut = lambda i: (i == last) | F.get("long", i) | F.get("long", i + 1) | (F.pmod(rolling(i), F.lit(CUT_EVERY)) != 0)
-    ends = hashed.withColumn("ends", F.filter(F.sequence(F.lit(0), last), cut))
-    # There always is an end. The outer form keeps Spark from testing for that by working out the ends once more.
-    chunks = ends.select("id", "text_hash", "h", "long", "ends", F.posexplode_outer("ends").alias("k", "end"))
-    start = lambda k: F.coalesce(F.get("ends", k - 1) + 1, F.lit(0))
-    chunks = chunks.withColumn("start", F.when(F.col("k") == 0, 0).otherwise(start(F.col("k"))))
-    before = F.when(F.col("k") == 0, F.array().cast("array<bigint>")).otherwise(F.slice(
-        "h", F.when(F.col("k") <= 1, 1).otherwise(start(F.col("k") - 1) + 1),
-        F.col("start") - F.when(F.col("k") <= 1, 0).otherwise(start(F.col("k") - 1))))
-    after = F.slice("h", F.col("end") + 2, F.coalesce(F.get("ends", F.col("k") + 1) - F.col("end"), F.lit(0)))
-    size = F.col("end") - F.col("start") + 1
-    return chunks.select(
-        F.xxhash64(F.slice("h", F.col("start") + 1, size)).alias("chunk"), "id", "text_hash", "start", size.alias("n"),
-        F.get("long", "start").alias("long"), F.reverse(before).alias("before"), after.alias("after"))
-
-
-def _equal_at_start(a: str, b: str) -> Column:
-    """Number of elements that two arrays have in common before they differ."""
-    same = F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False)))
-    differs = F.array_position(same, F.lit(False))
-    return F.when(differs == 0, F.size(same)).otherwise(differs - 1).cast("int")
+    is_long = lambda x: (F.octet_length(x) >= 2 * LONG_LINE_WORDS - 1) & (_words(x) >= LONG_LINE_WORDS)
+    hashed = lines.select("id", "text_hash", F.transform(
+        "lines", lambda x: F.struct(F.xxhash64(x).alias("h"), is_long(x).alias("long"))).alias("lines"))
+    row = lambda key, start, end: F.struct(key.alias("key"), start.alias("start"), end.alias("end"))
+    pairs = F.transform(F.slice("lines", 2, F.size("lines")), lambda x, i: row(F.xxhash64(F.get("lines", i)["h"], x["h"]), i, i + 1))
+    numbered = F.transform("lines", lambda x, i: F.struct(row(x["h"], i, i).alias("row"), x["long"].alias("long")))
+    long = F.transform(F.filter(numbered, lambda x: x["long"]), lambda x: x["row"])
+    return hashed.select("id", "text_hash", F.inline(F.concat(pairs, long)))
+
+
+def _runs(numbers: str) -> Column:
+    """Runs (start, n) of consecutive numbers in a sorted array column without repeats."""
+    starts = F.filter(numbers, lambda x, i: (i == 0) | (F.get(numbers, i - 1) != x - 1))
+    ends = F.filter(numbers, lambda x, i: (i == F.size(numbers) - 1) | (F.get(numbers, i + 1) != x + 1))
+    return F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), (b - a + 1).alias("n")))
 
 
 def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Passages that may repeat an earlier document: start and n lines at (id, text_hash), source_start at (source_id, source_hash).
 
-    Passages have at least two lines with some text, or one long line. The
-    occurrence with the least id stays. Equality rests on hashes so far.
+    Passages have at least two lines, or one long line. The occurrence with
+    the least id stays. Equality rests on hashes so far.
     """
-    chunks = line_chunks(documents, id_column, text_column)
+    keys = line_keys(documents, id_column, text_column)
     place = F.struct(F.length("id").alias("digits"), "id", "text_hash", "start")
-    first = chunks.groupBy("chunk").agg(
-        F.min(F.struct(place.alias("at"), F.col("before").alias("b"), F.col("after").alias("a"))).alias("first"),
-        F.count("*").alias("times")).where("times > 1").select("chunk", "first.at", "first.b", "first.a")
-    later = chunks.join(first, "chunk").where((F.col("id") != F.col("at.id")) | (F.col("text_hash") != F.col("at.text_hash")))
-    wider = later.withColumn("up", _equal_at_start("before", "b")).withColumn("down", _equal_at_start("after", "a"))
-    passages = wider.where((F.col("n") + F.col("up") + F.col("down") > 1) | F.col("long")).select(
-        "id", "text_hash", (F.col("start") - F.col("up")).alias("start"), (F.col("n") + F.col("up") + F.col("down")).alias("n"),
-        F.col("at.id").alias("source_id"), F.col("at.text_hash").alias("source_hash"), (F.col("at.start") - F.col("up")).alias("source_start"))
-    return passages.distinct()
+    first = keys.groupBy("key").agg(F.min(place).alias("at"), F.count("*").alias("times")).where("times > 1").select("key", "at")
+    later = keys.join(first, "key").where((F.col("id") != F.col("at.id")) | (F.col("text_hash") != F.col("at.text_hash")))
+    shifted = later.groupBy(
+        "id", "text_hash", F.col("at.id").alias("source_id"), F.col("at.text_hash").alias("source_hash"),
+        (F.col("at.start") - F.col("start")).alias("shift")).agg(F.collect_set("start").alias("starts"), F.collect_set("end").alias("ends"))
+    numbers = shifted.withColumn("numbers", F.array_sort(F.array_union("starts", "ends")))
+    return numbers.select("id", "text_hash", "source_id", "source_hash", "shift", F.inline(_runs("numbers"))).select(
+        "id", "text_hash", "start", "n", "source_id", "source_hash", (F.col("start") + F.col("shift")).alias("source_start"))
 
 
 def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -88,7 +72,8 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
 
     A passage is at least two consecutive lines, or one line of
     LONG_LINE_WORDS words or more. Its occurrence in the document with the
-    least id (shorter ids first) stays. Lines end at newlines.
+    least id (shorter ids first) stays. Lines end at newlines. Passages that
+    touch or overlap count as one; one without any text stays.
 
     Returns all columns with the text shortened, and adds lines_removed
     (replacing such a column). Null texts stay null. Rows that repeat both id
@@ -113,9 +98,11 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     lines = F.split("own_text", "\n", -1)
     equal = F.filter("found", lambda p: passage(F.col("lines"), p["start"], p["n"]) == p["passage"])
     numbers = F.flatten(F.transform(equal, lambda p: F.sequence(p["start"], p["start"] + p["n"] - 1)))
-    with_text = F.exists(F.col("gone"), lambda i: F.length(F.trim(F.get("lines", i))) > 0)
+    with_text = F.filter(_runs("gone"), lambda r: F.exists(
+        F.slice("lines", r["start"] + 1, r["n"]), lambda line: F.length(F.trim(line)) > 0))
     cleaned = keyed.join(found, ["id", "text_hash"], "left").withColumn("lines", F.when(F.col("found").isNotNull(), lines)).withColumn(
-        "gone", F.array_distinct(numbers)).withColumn("gone", F.when(with_text, F.col("gone")))
+        "gone", F.array_sort(F.array_distinct(numbers))).withColumn("runs", with_text).withColumn("gone", F.when(
+            F.size("runs") > 0, F.flatten(F.transform("runs", lambda r: F.sequence(r["start"], r["start"] + r["n"] - 1)))))
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     kept = F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n")
     return cleaned.select(
