@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
@@ -145,6 +146,26 @@ def test_passages_of_lines_seen_apart_before_go(spark):
     assert got == texts[:-len(passages)] + [f"{x[0]}\n{x[-1]}" for x in twice[len(passages):]]
 
 
+def test_every_repeated_pair_of_lines_goes(spark):
+    rng = random.Random(8)
+    common = [*"abcdefgh", "", "", " ", _words(rng, 50)]
+    texts = [[rng.choice(common) if rng.random() < 0.6 else _words(rng, 3) for _ in range(rng.randrange(1, 14))] for _ in range(150)]
+    seen, expected = set(), []
+    for lines in texts:
+        pairs = [(i, i + 1) for i in range(len(lines) - 1)] + [(i, i) for i, x in enumerate(lines) if len(x.split()) >= 50]
+        gone = {i for p in pairs if tuple(lines[p[0]:p[1] + 1]) in seen for i in p}
+        for i in sorted(gone):
+            if i - 1 not in gone:
+                run = list(itertools.takewhile(gone.__contains__, itertools.count(i)))
+                if not any(lines[k].strip() for k in run):
+                    gone -= set(run)
+        seen |= {tuple(lines[a:b + 1]) for a, b in pairs}
+        expected.append((len(gone), "\n".join(x for i, x in enumerate(lines) if i not in gone)))
+    rows = spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    got = line_dedup.remove_repeated_passages(rows).orderBy("doc_id").collect()
+    assert [(r.lines_removed, r.text) for r in got] == expected
+
+
 def test_pieces_restore_texts_and_path_is_best(spark):
     pieces = sentencepieces.load_pieces(sentencepieces.default_model())
     texts = ["Hello  world", " a\tb\n", "日本 \U0001f600 é", "", None, "x" * 5000]
