@@ -34,14 +34,17 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies.
+    """Keep one row of each group of near copies: the one with the least id, or any if none has an id.
 
-    Rows without an id stay. Of rows that repeat the id and text of a kept
-    document, all stay.
+    Rows count one by one, also where they share an id. Texts without words
+    are copies of nothing and stay.
     """
-    groups = jaccard_join.similar_documents(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    # Stored, as another scan could number the rows differently.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("row")), "numbered")
+    groups = jaccard_join.similar_documents(rows.select("row_key", "row.text"), id_column="row_key")
+    members = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "row.doc_id"), "row_key")
+    least = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("kept"))
+    return rows.join(least.select("kept.row_key"), "row_key", "left_semi").select("row.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tracklake.llm import chat, contamination, embedding_links, jaccard_join, language, line_dedup, sentencepieces, sharding, toxicity, url_rules
 
 
@@ -49,6 +50,15 @@ def test_similar_documents_equal_brute_force(spark, texts):
     assert jaccard_join.similar_documents(rows.limit(0)).count() == 0
 
 
+def test_near_copies_go_row_by_row(spark):
+    rng = random.Random(9)
+    a, b, unique = (_words(rng, 60) for _ in range(3))
+    rows = [(7, a), (2, _changed(rng, a, 1)), (7, unique), (None, b), (None, b), (3, None), (3, None), (4, ""), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([rows[i] for i in (1, 2, 3, 5, 6, 7)], key=str)
+
+
 def test_contamination_equals_brute_force(spark):
     rng = random.Random(3)
     items = [_words(rng, 30), _words(rng, 5), None, ""]
