@@ -84,6 +84,7 @@ def test_contamination_equals_brute_force(spark):
         found = contamination.find_benchmark_text(docs, benchmark, table_bytes=table_bytes)
         rows = found.select("doc_id", "n_words", contamination.words_hit(), "items").orderBy("doc_id").collect()
         assert [tuple(r)[1:] for r in rows] == expected
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
 
 
 def test_vectors_equal_brute_force(spark):

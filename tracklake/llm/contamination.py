@@ -12,10 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.llm.words import byte_table, window_hashes, word_blocks
+from tracklake.sources.tables import new_scratch_dir
 
 #: Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 WORD_BYTES = byte_table(lambda b: 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80)
@@ -103,6 +104,12 @@ def _joined(spans: list[tuple[int, int]]) -> list[dict]:
     return [{"start": a, "end": b} for a, b in out]
 
 
+def _remove(spark: SparkSession, scratch_dir: str) -> None:
+    """Delete a folder that new_scratch_dir made."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(scratch_dir)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, width: int = 13, table_bytes: int = TABLE_BYTES) -> DataFrame:
     """Add n_words, spans and items: where documents hold benchmark passages.
 
@@ -113,17 +120,27 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, width: int =
 
     Null texts and texts without words have no hits. Benchmark rows that
     repeat an id count as one item; those without an id have the id ''.
-    Document columns named n_words, spans or items are replaced.
+    Document columns named n_words, spans or items are replaced. A benchmark of
+    more than table_bytes is scanned for in parts, with the documents stored
+    in between.
     """
     texts = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text").where("text is not null")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // table_bytes
     out = documents.withColumns({
         "n_words": F.lit(0).cast("long"), "spans": F.array().cast(_SPANS), "items": F.array().cast("array<string>")})
+    earlier = None
     for part in range(parts):
-        rows = texts.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
-        windows = _Windows([(r.item, r.text) for r in rows], width)
-        out = out.mapInArrow(_scan(windows), out.schema)
+        if part > 0:
+            # Ends the work with the windows of the part before, so that only those of one part are held.
+            path = new_scratch_dir(out.sparkSession, "scanned")
+            out.write.parquet(path)
+            out = out.sparkSession.read.schema(out.schema).parquet(path)
+            if earlier:
+                _remove(out.sparkSession, earlier)
+            earlier = path
+        rows = texts.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part)
+        out = out.mapInArrow(_scan(_Windows([(r.item, r.text) for r in rows.collect()], width)), out.schema)
     return out
 
 
