@@ -105,10 +105,11 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
             F.size("runs") > 0, F.flatten(F.transform("runs", lambda r: F.sequence(r["start"], r["start"] + r["n"] - 1)))))
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     kept = F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n")
-    return cleaned.select(
-        *[F.when(F.col("gone").isNotNull(), kept).otherwise(F.col("own_text")).alias(c) if c == text_column else F.col(f"row.`{c}`").alias(c)
-          for c in documents.columns],
-        F.coalesce(F.size("gone"), F.lit(0)).alias("lines_removed"))
+    # As rows of a generator, the results are worked out once, also where a caller filters by them.
+    result = F.struct(F.when(F.col("gone").isNotNull(), kept).otherwise(F.col("own_text")).alias("text_left"),
+                      F.coalesce(F.size("gone"), F.lit(0)).alias("lines_removed"))
+    return cleaned.select("row", F.inline_outer(F.array(result))).select(
+        *[F.col("text_left" if c == text_column else f"row.`{c}`").alias(c) for c in documents.columns], "lines_removed")
 
 
 def documents_without_repeats(spark, data_dir: str) -> DataFrame:
