@@ -3,6 +3,7 @@ property test of the table-path rule against a direct model of it."""
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -148,22 +149,20 @@ def test_marker_test_equals_table_path_present(spark, cases):
     assert all(r.fast == r.full for r in rows)
 
 
-def test_contains_join_paths_agree(spark):
-    from tracklake.operators.joins import contains_join
+@pytest.mark.parametrize("broadcast_rows", [200_000, 0])
+def test_names_in_texts_equal_brute_force(spark, monkeypatch, broadcast_rows):
+    from tracklake.operators import joins
 
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", broadcast_rows)
     # Made-up URIs and table names, with '%' and '_' that must match literally.
-    texts = spark.createDataFrame(
-        [("https://a/c/sales_2024/part-0",), ("https://a/c/sales%2024/x",), ("https://a/c/ab/cd",), (None,),
-         ("https://a/c/sales_2024/sales_2024/x",)],
-        "uri string",
-    )
-    names = spark.createDataFrame([("sales_2024",), ("sales%2024",), ("ab",), ("c/ab",), (None,), ("ab",)], "col1 string")
-    small = sorted(map(tuple, contains_join(texts, "uri", names, "col1").collect()), key=str)
-    large = sorted(map(tuple, contains_join(texts, "uri", names, "col1", max_broadcast_rows=0).collect()), key=str)
-    assert small == large
-    assert ("https://a/c/sales_2024/part-0", "sales_2024") in small
-    assert not any(t == "https://a/c/sales_2024/part-0" and n == "sales%2024" for t, n in small)
-    assert len([1 for t, n in small if t == "https://a/c/sales_2024/sales_2024/x"]) == 1
+    texts = ["https://a/c/sales_2024/part-0", "https://a/c/sales%2024/x", "https://a/c/ab/cd", None, "", "ab",
+             "https://a/c/sales_2024/sales_2024/x", "https://a/c/ab/cd", "é日本", "https://a/sales_202"]
+    names = ["sales_2024", "sales%2024", "ab", "c/ab", None, "ab", "", "日本", "x", "sales_2024/x"]
+    left = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, uri string")
+    got = joins.contains_join(left, "uri", spark.createDataFrame([(n,) for n in names], "col1 string"), "col1")
+    expected = [(i, t, n) for i, t in enumerate(texts) for n in set(names) if t is not None and n is not None and n in t]
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+    assert joins.contains_join(left, "uri", spark.createDataFrame([(None,)], "col1 string"), "col1").count() == 0
 
 
 def model_pattern_id(rid):

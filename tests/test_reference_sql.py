@@ -46,6 +46,10 @@ CASES = {
     "run_table_access": (lineage_jobs.run_table_access, R.RUN_TABLE_ACCESS_SQL),
     "failed_run_table_writes": (lineage_jobs.failed_run_table_writes, R.FAILED_RUN_TABLE_WRITES_SQL),
     "lineage_incremental_upsert": (lineage_jobs.lineage_incremental_upsert, R.JOB_TABLE_LINEAGE_SQL),
+    "notebook_table_usage": (lineage_jobs.notebook_table_usage, R.NOTEBOOK_TABLE_USAGE_SQL),
+    "table_cutover_windows": (table_jobs.table_cutover_windows, R.TABLE_CUTOVER_WINDOWS_SQL),
+    "partition_access": (table_jobs.partition_access, R.PARTITION_ACCESS_SQL),
+    "monitored_account_feeds": (log_jobs.monitored_account_feeds, R.MONITORED_ACCOUNT_FEEDS_SQL),
     "job_storage_footprint": (table_jobs.job_storage_footprint, R.JOB_STORAGE_FOOTPRINT_SQL),
     "table_access_stats": (table_jobs.table_access_stats, R.TABLE_ACCESS_STATS_SQL),
     "unused_catalog_tables": (catalog_jobs.unused_catalog_tables, R.UNUSED_CATALOG_TABLES_SQL),

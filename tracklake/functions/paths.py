@@ -83,6 +83,18 @@ def uri_table_path(uri: Column | str) -> Column:
     return path_table_dirs(uri_path(uri))
 
 
+def uri_partition_path(uri: Column | str) -> Column:
+    """Partition directories (name=value) that follow the table path in a request URI, decoded; '' without any."""
+    path = uri_path(uri)
+    position = marker_position(path)
+    # From the segment that holds the marker on.
+    rest = F.concat(F.substring_index(F.left(path, position - 1), "/", -1), F.substr(path, position))
+    segments = F.transform(F.split(rest, "/"), decode_path)
+    other = F.array_position(F.transform(segments, lambda s: s.contains("=")), False)
+    kept = F.when(other == 0, segments).otherwise(F.slice(segments, F.lit(1), F.greatest(other - 1, F.lit(0)).cast("int")))
+    return F.array_join(kept, "/")
+
+
 # Equivalent test for "the table path is not NULL": a marker somewhere in
 # the URI path (after the authority, before the query or fragment).
 HAS_TABLE_MARKER_PATTERN = (
@@ -145,9 +157,16 @@ def trim_trailing_slashes(path: Column | str) -> Column:
 
 
 def decode_path(path: Column | str) -> Column:
-    """Percent-decode a path, keeping '+' as '+' and undecodable text raw."""
+    """Percent-decode a path, keeping '+' as '+' and undecodable text raw.
+
+    The decoder puts U+FFFD where bytes are no UTF-8 text. A path that gains
+    such characters was not decodable.
+    """
     p = _col(path)
-    return F.coalesce(F.try_url_decode(F.replace(p, F.lit("+"), F.lit("%2B"))), p)
+    decoded = F.try_url_decode(F.replace(p, F.lit("+"), F.lit("%2B")))
+    gained = decoded.contains("\ufffd") & (
+        F.regexp_count(decoded, F.lit("\ufffd")) > F.regexp_count(p, F.lit("(?i)\ufffd|%EF%BF%BD")))
+    return F.when(decoded.isNull() | gained, p).otherwise(decoded)
 
 
 def event_match_path(table_path: Column | str) -> Column:

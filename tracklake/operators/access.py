@@ -108,22 +108,25 @@ def cluster_requests(logs: DataFrame, operations: Sequence[str] | None, strict:
     return filter_has_cluster_id(filter_user_agent(out), strict)
 
 
+def log_access_events(logs: DataFrame, operations: Sequence[str] = TABLE_OPERATIONS, strict: bool = True) -> DataFrame:
+    """Cluster read and append events of a log table that resolve to a table path.
+
+    One row per qualifying log row, repeats kept. Column pruning and the
+    operation filter reach the scan. Rows without a table path are dropped by
+    one regex test on the URI before any parsing, so the parsers run only on
+    rows that are kept.
+    """
+    return parse_events(cluster_requests(logs, operations, strict).where(paths.uri_has_table_marker("uri")))
+
+
 def table_access_events(
     read_logs: DataFrame,
     write_logs: DataFrame,
     operations: Sequence[str] = TABLE_OPERATIONS,
     strict: bool = True,
 ) -> DataFrame:
-    """Cluster read and append events of both feeds that resolve to a table path.
-
-    One row per qualifying log row, repeats kept. Column pruning reaches both
-    scans through the union, and the operation filter is pushed to them.
-    Rows without a table path are dropped by one regex test on the URI
-    before any parsing, so the parsers run only on rows that are kept.
-    """
-    logs = union_logs(read_logs, write_logs)
-    resolved = cluster_requests(logs, operations, strict).where(paths.uri_has_table_marker("uri"))
-    return parse_events(resolved)
+    """The access events of both feeds (see log_access_events)."""
+    return log_access_events(union_logs(read_logs, write_logs), operations, strict)
 
 
 def parsed_read_preview(read_logs: DataFrame, n: int = 100, strict: bool = True) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.functions import paths
@@ -73,6 +73,18 @@ def attribute_to_jobs(events: DataFrame, clusters: DataFrame, how: str = "inner"
     return events.join(pairs, events["clusterId"] == pairs["cluster_id"], how).drop("cluster_id")
 
 
+def attribute_once(events: DataFrame, clusters: DataFrame) -> DataFrame:
+    """All events, once for each job of their cluster, or once with job_id NULL.
+
+    counted is true on exactly one of an event's rows, so that events and
+    jobs can be counted in one pass.
+    """
+    first = F.min("job_id").over(Window.partitionBy("cluster_id"))
+    pairs = clusters.withColumn("_first", F.col("job_id").eqNullSafe(first)).withColumnRenamed("cluster_id", "clusterId")
+    return events.join(broadcast_if_small(pairs), "clusterId", "left").withColumn(
+        "counted", F.coalesce("_first", F.lit(True))).drop("_first")
+
+
 def event_groups(events: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Reduce events to one row per (cluster, logged location, direction, extra keys).
 
@@ -108,10 +120,17 @@ def job_table_lineage(events: DataFrame, clusters: DataFrame, catalog_keys: Data
     Each event counts once per (job, table): the catalog keys and job
     clusters are distinct, and the grouped rows partition the events.
     """
-    groups = event_groups(events)
+    return lineage_of_groups(event_groups(events), clusters, catalog_keys)
+
+
+def lineage_of_groups(groups: DataFrame, clusters: DataFrame, catalog_keys: DataFrame) -> DataFrame:
+    """The lineage of events that are already counted per cluster, location and direction.
+
+    groups has match_path, as from event_groups, or with_match_path on a
+    stored daily history.
+    """
     matched = match_catalog(groups, catalog_keys)
-    with_jobs = attribute_to_jobs(matched, clusters)
-    return rollup_lineage(with_jobs).select(*LINEAGE_COLUMNS)
+    return rollup_lineage(attribute_to_jobs(matched, clusters)).select(*LINEAGE_COLUMNS)
 
 
 def merge_lineage(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -145,39 +164,38 @@ def uncataloged_table_paths(events: DataFrame, catalog_keys: DataFrame) -> DataF
     return uncovered.drop("match_path")
 
 
-def run_window_groups(events: DataFrame, windows: DataFrame, run_keys: Sequence[str]) -> DataFrame:
-    """Events matched to runs active on their cluster at the event time.
+def run_intervals(windows: DataFrame, run_keys: Sequence[str]) -> DataFrame:
+    """When each run key was active on each cluster: overlapping run windows joined into one.
 
-    A range join on (cluster, start <= time <= end) is bucketed by hour:
-    each run window is exploded into the hours it overlaps and the join is
-    an equi-join on (cluster, hour) followed by the exact range test. The
-    candidates of a hot shared cluster are then bounded by the runs active
-    in one hour, not by all its runs. Events are reduced first to one row
-    per (cluster, location, direction, time). Per run key the result is
-    distinct per event group, so an event counts once per run key even when
-    several runs match it.
+    The intervals of a key and cluster are disjoint, so that a time lies in
+    one of them at most.
     """
-    keyed = with_match_path(events).withColumn("access", access_direction()).where(F.col("time").isNotNull())
-    per_time = keyed.groupBy("clusterId", *LOCATION_KEYS, "access", "time").agg(
-        F.count(F.lit(1)).alias("n_events")
-    ).withColumn("_hour", F.date_trunc("hour", "time"))
-    hours = windows.where(F.col("run_end") >= F.col("run_start")).withColumn(
-        "_hour",
-        F.explode(
-            F.sequence(
-                F.date_trunc("hour", "run_start"), F.date_trunc("hour", "run_end"), F.expr("INTERVAL 1 HOUR")
-            )
-        ),
-    )
-    cond = (
-        (per_time["clusterId"] == hours["cluster_id"])
-        & (per_time["_hour"] == hours["_hour"])
-        & (per_time["time"] >= hours["run_start"])
-        & (per_time["time"] <= hours["run_end"])
-    )
-    joined = per_time.join(hours, cond, "inner")
-    distinct = joined.select(*run_keys, "clusterId", *LOCATION_KEYS, "access", "time", "n_events").distinct()
-    return distinct.withColumn("first_access", F.col("time")).withColumn("last_access", F.col("time"))
+    order = Window.partitionBy(*run_keys, "cluster_id").orderBy("run_start", "run_end")
+    before = F.max("run_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(before.isNull() | (F.col("run_start") > before), 1).otherwise(0)
+    numbered = windows.where(F.col("run_end") >= F.col("run_start")).withColumn("_begins", begins).withColumn(
+        "_interval", F.sum("_begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*run_keys, "cluster_id", "_interval").agg(
+        F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end")).drop("_interval")
+
+
+def run_window_events(events: DataFrame, catalog_keys: DataFrame, windows: DataFrame, run_keys: Sequence[str]) -> DataFrame:
+    """Events on catalog tables, each once per run key that was active on its cluster at its time.
+
+    Events are matched to the catalog first, which needs no shuffle. The
+    range join on (cluster, start <= time <= end) is then an equi-join on
+    cluster and hour plus the exact test: each interval is repeated for the
+    hours it overlaps, so that a hot shared cluster only meets the runs
+    active in the same hour.
+    """
+    located = with_match_path(events.where(F.col("time").isNotNull()).withColumn("access", access_direction()))
+    matched = match_catalog(located, catalog_keys).select(
+        "clusterId", "table_name", "access", "time", F.date_trunc("hour", "time").alias("_hour"))
+    hours = F.sequence(F.date_trunc("hour", "run_start"), F.date_trunc("hour", "run_end"), F.expr("INTERVAL 1 HOUR"))
+    active = run_intervals(windows, run_keys).withColumn("_hour", F.explode(hours)).withColumnRenamed("cluster_id", "clusterId")
+    joined = matched.join(active, ["clusterId", "_hour"]).where(F.col("time").between(F.col("run_start"), F.col("run_end")))
+    return joined.select(*run_keys, "table_name", "access", "time", F.lit(1).cast("long").alias("n_events"),
+                         F.col("time").alias("first_access"), F.col("time").alias("last_access"))
 
 
 LINEAGE_KEYS = ("job_id", "table_name", "access")

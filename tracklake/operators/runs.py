@@ -45,6 +45,20 @@ def job_clusters(runs: DataFrame, distinct: bool = True) -> DataFrame:
     return out.where(F.col("cluster_id").isNotNull()).distinct() if distinct else out
 
 
+def notebook_clusters(runs: DataFrame) -> DataFrame:
+    """Clusters of each notebook's successful runs: workspace, notebook_path, cluster_id and the runs' job_ids.
+
+    The notebook is read from the run's task, JSON text. Runs without a
+    notebook path there, or with an invalid task, are left out.
+    """
+    path = F.try_variant_get(F.try_parse_json("task"), "$.notebook_task.notebook_path", "variant")
+    named = filter_successful_runs(runs).where(F.schema_of_variant(path) == "STRING").select(
+        "workspace", F.variant_get(path, "$", "string").alias("notebook_path"),
+        F.col("cluster_instance.cluster_id").alias("cluster_id"), "job_id")
+    return named.where((F.col("notebook_path") != "") & F.col("cluster_id").isNotNull()).groupBy(
+        "workspace", "notebook_path", "cluster_id").agg(F.collect_set("job_id").alias("job_ids"))
+
+
 def runs_with_window(runs: DataFrame, states: tuple[str, ...] = (SUCCESS,)) -> DataFrame:
     """Distinct runs in the given result states with a cluster and both times.
 

@@ -20,7 +20,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.operators.joins import broadcast_if_small
 
 # Ship this module's functions to Python workers by value, so executors
 # need pandas but not this package on their path.
@@ -73,7 +72,7 @@ def heavy_hitters(
     merged = partial.groupBy(group_col, item_col).agg(F.sum("est").alias("est"))
     totals = items.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
     return (
-        merged.join(broadcast_if_small(totals), group_col)
+        merged.join(totals, group_col)
         .where(F.col("est") >= F.col("_n") * F.lit(error))
         .select(group_col, item_col, F.col("est").cast("double").alias("est_count"))
     )

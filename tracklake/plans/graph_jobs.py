@@ -11,18 +11,18 @@ from tracklake.plans.inputs import LogInputs
 
 
 def _lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lineage computed once and checkpointed: every graph round reuses it."""
+    """Lineage computed once and checkpointed: both sides of a join and every graph round reuse it."""
     return graph.checkpointed(LogInputs(spark, data_dir).lineage())
 
 
 def table_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table A feeds table B when a job reads A and writes B."""
-    return graph.table_dependencies(LogInputs(spark, data_dir).lineage())
+    return graph.table_dependencies(_lineage(spark, data_dir))
 
 
 def job_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job A feeds job B when A writes a catalog table that B reads."""
-    return graph.job_dependencies(LogInputs(spark, data_dir).lineage())
+    return graph.job_dependencies(_lineage(spark, data_dir))
 
 
 def migration_waves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,11 @@ bounded row count that decides whether a dimension is broadcast.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklake.operators import access, catalog, lineage, runs
+from tracklake.operators import access, catalog, history, lineage, runs
 from tracklake.sources import tables
 
 
@@ -53,6 +55,10 @@ class LogInputs:
     def events(self) -> DataFrame:
         return access.table_access_events(self.read_logs(), self.write_logs())
 
+    def history(self) -> DataFrame:
+        """Daily access history of all log rows."""
+        return history.daily_history(self.events())
+
     def catalog_keys(self) -> DataFrame:
         return catalog.catalog_match_keys(self.inventory())
 
@@ -61,3 +67,35 @@ class LogInputs:
 
     def lineage(self) -> DataFrame:
         return lineage.job_table_lineage(self.events(), self.job_clusters(), self.catalog_keys())
+
+
+@dataclass(frozen=True)
+class TableNames:
+    """Names of the input tables in one schema of the catalog."""
+
+    schema: str
+    read_logs: str = tables.READ_LOGS
+    write_logs: str = tables.WRITE_LOGS
+    runs: str = tables.JOB_RUNS
+    inventory: str = tables.INVENTORY
+    history: str = "access_history"
+
+
+class CatalogInputs(LogInputs):
+    """The input tables of one deployment, read from the catalog by name."""
+
+    def __init__(self, spark: SparkSession, names: TableNames):
+        use_utc(spark)
+        self.spark = spark
+        self.names = {tables.READ_LOGS: names.read_logs, tables.WRITE_LOGS: names.write_logs,
+                      tables.JOB_RUNS: names.runs, tables.INVENTORY: names.inventory}
+        self.schema = names.schema
+        self.history_table = f"{names.schema}.{names.history}"
+
+    def table(self, name: str) -> DataFrame:
+        with tables.selected_schema(self.spark, self.schema):
+            return self.spark.table(self.names.get(name, name))
+
+    def history(self) -> DataFrame:
+        """The stored access history."""
+        return history.read_history(self.spark, self.history_table)

@@ -48,11 +48,23 @@ def run_window_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lineage crediting an access only to jobs with a run active on the cluster then."""
     inputs = LogInputs(spark, data_dir)
     windows = runs.runs_with_window(inputs.runs())
-    groups = lineage.run_window_groups(inputs.events(), windows, ["job_id"])
-    matched = lineage.match_catalog(groups, inputs.catalog_keys())
+    matched = lineage.run_window_events(inputs.events(), inputs.catalog_keys(), windows, ["job_id"])
     return lineage.rollup_lineage(matched).select(*lineage.LINEAGE_COLUMNS)
 
 
+def notebook_table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which notebooks read or write which catalog tables, and in which jobs.
+
+    An event counts once for a notebook, however many of its runs used the cluster.
+    """
+    inputs = LogInputs(spark, data_dir)
+    matched = lineage.match_catalog(lineage.event_groups(inputs.events()), inputs.catalog_keys())
+    used = lineage.attribute_to_jobs(matched, runs.notebook_clusters(inputs.runs()))
+    return used.groupBy("workspace", "notebook_path", "table_name", "access").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("job_ids")))).alias("job_ids"),
+        F.sum("n_events").alias("n_events"), F.max("last_access").alias("last_access"))
+
+
 def _run_attributes(windows: DataFrame, columns: list[str]) -> DataFrame:
     """One row per run: the least value of each column among its listings."""
     return windows.groupBy("run_id").agg(*[F.min(c).alias(c) for c in columns])
@@ -66,8 +78,7 @@ def run_table_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = LogInputs(spark, data_dir)
     windows = runs.runs_with_window(inputs.runs())
-    groups = lineage.run_window_groups(inputs.events(), windows, ["run_id"])
-    matched = lineage.match_catalog(groups, inputs.catalog_keys())
+    matched = lineage.run_window_events(inputs.events(), inputs.catalog_keys(), windows, ["run_id"])
     per_run = lineage.rollup_lineage(matched, ["run_id", "table_name", "access"])
     return per_run.join(_run_attributes(windows, ["job_id"]), "run_id").select(
         "run_id", "job_id", "table_name", "access", "n_events", "first_access", "last_access"
@@ -79,8 +90,7 @@ def failed_run_table_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = LogInputs(spark, data_dir)
     windows = runs.runs_with_window(inputs.runs(), runs.FAILED_STATES)
     appends = inputs.events().where(F.col("operationName").isin(list(access.WRITE_OPERATIONS)))
-    groups = lineage.run_window_groups(appends, windows, ["run_id"])
-    matched = lineage.match_catalog(groups, inputs.catalog_keys())
+    matched = lineage.run_window_events(appends, inputs.catalog_keys(), windows, ["run_id"])
     per_run = matched.groupBy("run_id", "table_name").agg(
         F.sum("n_events").alias("n_appends"), F.max("time").alias("last_append")
     )

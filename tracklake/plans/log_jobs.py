@@ -11,6 +11,7 @@ from tracklake.functions import paths
 from tracklake.operators import access, logfiles
 from tracklake.plans.inputs import LogInputs
 from tracklake.sources import tables
+from tracklake.streaming.ingest import with_hour_fields
 
 
 def log_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +55,21 @@ def log_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def monitored_account_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest landed files per feed and monitored account, and report what each feed delivered.
+
+    The rows go to table `monitored_account_logs`, partitioned by account and
+    feed. Files of feeds whose lines are all blank are counted as well.
+    """
+    lines = logfiles.with_feed_names(LogInputs(spark, data_dir).log_lines())
+    names = ["feed", *logfiles.ACCOUNT_FIELDS, "feed_root"]
+    files = lines.groupBy(*names, "source_file").agg(F.lit(0).alias("n")).groupBy(*names).agg(F.count("*").alias("n_files"))
+    rows = with_hour_fields(logfiles.decoded_lines(lines.drop("line_no"))).withColumn("processing_time", F.current_timestamp())
+    stored = tables.write_result_table(spark, rows, "monitored_account_logs", ["monitored_account", "feed"])
+    ingested = stored.groupBy("feed_root").agg(F.count("*").alias("n_rows"))
+    return files.join(ingested, "feed_root", "left").select(*names, "n_files", F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
+
+
 def late_arriving_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records delivered in a file of a later hour than the hour they happened in."""
     logs = LogInputs(spark, data_dir).logs_with_feed()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tracklake.functions import identifiers as ids
 from tracklake.functions import paths
-from tracklake.operators import access, lineage, runs, summary
+from tracklake.operators import access, lineage, logfiles, runs, summary
 from tracklake.plans.inputs import LogInputs
 from tracklake.sources import schemas, tables
 from tracklake.streaming import ingest
@@ -34,16 +34,8 @@ def _apply_distinct(values: DataFrame, out: str, fn: Callable[..., Column], *col
 # Scans, sources and sinks -------------------------------------------------
 
 def log_schema_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every landed line with the fixed all-string log schema.
-
-    Absent fields are NULL; a line that is not a JSON object gives a row of
-    NULLs; nested objects (identity) are kept as their JSON text. Blank
-    lines hold no record and give no row, as in the file ingest.
-    """
-    lines = LogInputs(spark, data_dir).log_lines()
-    lines = lines.where(F.regexp_replace("line", r"^\s+|\s+$", "") != "")
-    decoded = F.from_json(F.col("line"), schemas.log_schema())
-    return lines.select("source_file", "line_no", decoded.alias("r")).select("source_file", "line_no", "r.*")
+    """Decode every landed line with the fixed all-string log schema."""
+    return logfiles.decoded_lines(LogInputs(spark, data_dir).log_lines())
 
 
 def log_time_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -749,3 +749,85 @@ catalog AS (
     FROM metastore_inventory
     WHERE regexp_matches(Location, '{_ANY_FORM}') AND regexp_extract(Location, '{_ANY_FORM}', 2) <> ''
 )""")
+
+TABLE_CUTOVER_WINDOWS_SQL = f"""
+WITH {EVENTS_CTE},{CATALOG_CTE},{MATCHED_CTE},
+hours AS (SELECT table_name, (isodow(time) - 1) * 24 + hour(time) AS h, count(*) AS n
+          FROM matched WHERE time IS NOT NULL GROUP BY ALL),
+gaps AS (SELECT table_name, (h + 1) % 168 AS start, n,
+                coalesce(lead(h) OVER t, min(h) OVER (PARTITION BY table_name) + 168) - h - 1 AS quiet
+         FROM hours WINDOW t AS (PARTITION BY table_name ORDER BY h)),
+best AS (SELECT table_name, max(quiet) AS quiet, sum(n) AS n FROM gaps GROUP BY table_name)
+SELECT b.table_name, CAST(min(CASE WHEN b.quiet > 0 THEN g.start END) AS INTEGER) AS quiet_start,
+       CAST(b.quiet AS INTEGER) AS quiet_hours, CAST(b.n AS BIGINT) AS n_events
+FROM best b JOIN gaps g ON g.table_name = b.table_name AND g.quiet = b.quiet
+GROUP BY b.table_name, b.quiet, b.n
+"""
+
+_PATH = f"regexp_extract(uri, {_URI_RE}, 2)"
+_MARKER = "coalesce(" + ", ".join(f"nullif(instr({_PATH}, '{m}'), 0)" for m in TABLE_PATH_MARKERS) + ")"
+
+PARTITION_ACCESS_SQL = f"""
+WITH {EVENTS_CTE},{CATALOG_CTE},{MATCHED_CTE},
+dirs AS (SELECT *, list_transform(string_split(
+             regexp_extract(left({_PATH}, {_MARKER} - 1), '[^/]*$') || substr({_PATH}, {_MARKER}), '/'),
+             lambda s: coalesce(try(url_decode(s)), s)) AS dirs FROM matched),
+parts AS (SELECT *, array_to_string(dirs[:coalesce(nullif(list_position(
+             list_transform(dirs, lambda s: contains(s, '=')), false), 0), len(dirs) + 1) - 1], '/') AS partition_path FROM dirs)
+SELECT table_name, partition_path, count(*) FILTER (access = 'READ') AS n_reads, count(*) FILTER (access = 'WRITE') AS n_writes,
+       max(time) FILTER (access = 'READ') AS last_read, max(time) FILTER (access = 'WRITE') AS last_write
+FROM parts WHERE partition_path <> '' GROUP BY ALL
+"""
+
+NOTEBOOK_TABLE_USAGE_SQL = f"""
+WITH {EVENTS_CTE},{CATALOG_CTE},{MATCHED_CTE},
+named AS (SELECT workspace, task->>'$.notebook_task.notebook_path' AS notebook_path, job_id,
+                 cluster_instance.cluster_id AS cluster_id
+          FROM (SELECT * FROM job_runs WHERE json_valid(task) AND state.result_state = 'SUCCESS')
+          WHERE json_type(task, '$.notebook_task.notebook_path') = 'VARCHAR' AND cluster_id IS NOT NULL),
+clusters AS (SELECT workspace, notebook_path, cluster_id, list(DISTINCT job_id) AS jobs
+             FROM named WHERE notebook_path <> '' GROUP BY ALL)
+SELECT workspace, notebook_path, table_name, access, list_sort(list_distinct(flatten(list(jobs)))) AS job_ids,
+       count(*) AS n_events, max(time) AS last_access
+FROM matched JOIN clusters ON clusterId = cluster_id GROUP BY workspace, notebook_path, table_name, access
+"""
+
+MONITORED_ACCOUNT_FEEDS_SQL = """
+WITH named AS (
+    SELECT *, string_split(source_file, '/') AS p FROM log_lines
+    WHERE regexp_matches(source_file, '^abfss://insights-logs-storage(read|write)@[^/]+[.]dfs[.]core[.]windows[.]net/'
+        || 'resourceId=/subscriptions/[^/]+/resourceGroups/[^/]+/providers/Microsoft[.]Storage/storageAccounts/[^/]+'
+        || '/blobServices/default/', 'i')),
+parts AS (SELECT CASE WHEN lower(p[3]) LIKE 'insights-logs-storageread@%' THEN 'read' ELSE 'write' END AS feed,
+                 regexp_extract(lower(p[3]), '@(.*)[.]dfs[.]core[.]windows[.]net$', 1) AS log_account, lower(p[6]) AS subscription,
+                 lower(p[8]) AS resource_group, lower(p[12]) AS monitored_account, source_file, line FROM named)
+SELECT feed, log_account, subscription, resource_group, monitored_account,
+       'abfss://insights-logs-storage' || feed || '@' || log_account || '.dfs.core.windows.net/resourceId=/subscriptions/'
+       || subscription || '/resourceGroups/' || resource_group || '/providers/Microsoft.Storage/storageAccounts/'
+       || monitored_account || '/blobServices/default/' AS feed_root,
+       count(DISTINCT source_file) AS n_files, count(*) FILTER (trim(line) <> '') AS n_rows
+FROM parts GROUP BY ALL
+"""
+
+ACCESS_HISTORY_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT clusterId, storage_account, storage_container, table_path,
+       CASE WHEN operationName = 'ReadFile' THEN 'READ' ELSE 'WRITE' END AS access, CAST(time AS DATE) AS day,
+       count(*) AS n_events, min(time) AS first_access, max(time) AS last_access
+FROM events GROUP BY ALL
+"""
+
+
+def _new_lines(feed: str) -> str:
+    """Landed records of files that the feed's log table does not hold."""
+    return f"""
+    UNION ALL
+    SELECT '{feed}' AS feed, line->>'time', line->>'category', line->>'operationName', line->>'uri', line->>'statusCode',
+           line->>'$.properties.clientRequestId', line->>'$.properties.userAgentHeader'
+    FROM (SELECT * FROM log_lines WHERE json_valid(line)) l
+    WHERE source_file LIKE '%insights-logs-storage{feed}%'
+      AND source_file NOT IN (SELECT source_file FROM storage_{feed}s)"""
+
+
+# Lineage over the log tables and the landed files that they do not hold yet.
+REFRESHED_LINEAGE_SQL = JOB_TABLE_LINEAGE_SQL.replace(LOGS_CTE, LOGS_CTE[:-2] + _new_lines("read") + _new_lines("write") + "\n)")

@@ -2,56 +2,93 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklake.functions import identifiers as ids
 from tracklake.functions import paths
-from tracklake.operators import access, lineage
-from tracklake.operators.joins import broadcast_if_small
+from tracklake.operators import access, graph, lineage
 from tracklake.plans.inputs import LogInputs
 
 
-def _matched_groups(inputs: LogInputs, extra_keys=()) -> DataFrame:
-    """Event groups (cluster, location, direction, extra keys) with their catalog table."""
-    groups = lineage.event_groups(inputs.events(), extra_keys)
-    return lineage.match_catalog(groups, inputs.catalog_keys())
+def _matched_history(inputs: LogInputs) -> DataFrame:
+    """Daily history (cluster, location, direction, day) with its catalog table."""
+    return lineage.match_catalog(lineage.with_match_path(inputs.history()), inputs.catalog_keys())
+
+
+def access_stats(inputs: LogInputs) -> DataFrame:
+    """Per catalog table: read and append events, reader and writer jobs, first and last access."""
+    rows = lineage.attribute_once(_matched_history(inputs), inputs.job_clusters())
+
+    def events(direction: str) -> Column:
+        return F.sum(F.when((F.col("access") == direction) & F.col("counted"), F.col("n_events")).otherwise(0))
+
+    def jobs(direction: str) -> Column:
+        return F.countDistinct(F.when(F.col("access") == direction, F.col("job_id")))
+
+    return rows.groupBy("table_name").agg(
+        events("READ").alias("n_read_events"), events("WRITE").alias("n_write_events"),
+        jobs("READ").alias("n_reader_jobs"), jobs("WRITE").alias("n_writer_jobs"),
+        F.min("first_access").alias("first_access"), F.max("last_access").alias("last_access"))
 
 
 def table_access_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per catalog table: read and append events, reader and writer jobs, first and last access."""
-    inputs = LogInputs(spark, data_dir)
-    matched = _matched_groups(inputs)
-    events = matched.groupBy("table_name").agg(
-        F.sum(F.when(F.col("access") == "READ", F.col("n_events")).otherwise(0)).alias("n_read_events"),
-        F.sum(F.when(F.col("access") == "WRITE", F.col("n_events")).otherwise(0)).alias("n_write_events"),
-        F.min("first_access").alias("first_access"),
-        F.max("last_access").alias("last_access"),
-    )
-    jobs = lineage.attribute_to_jobs(matched, inputs.job_clusters()).groupBy("table_name").agg(
-        F.countDistinct(F.when(F.col("access") == "READ", F.col("job_id"))).alias("n_reader_jobs"),
-        F.countDistinct(F.when(F.col("access") == "WRITE", F.col("job_id"))).alias("n_writer_jobs"),
-    )
-    return events.join(jobs, "table_name", "left").select(
-        "table_name", "n_read_events", "n_write_events",
-        F.coalesce("n_reader_jobs", F.lit(0)).alias("n_reader_jobs"),
-        F.coalesce("n_writer_jobs", F.lit(0)).alias("n_writer_jobs"),
-        "first_access", "last_access",
-    )
+    return access_stats(LogInputs(spark, data_dir))
+
+
+def daily_activity(inputs: LogInputs) -> DataFrame:
+    """Per table, UTC day and direction: events and distinct jobs involved."""
+    rows = lineage.attribute_once(_matched_history(inputs).where(F.col("day").isNotNull()), inputs.job_clusters())
+    return rows.groupBy("table_name", "day", "access").agg(
+        F.sum(F.when(F.col("counted"), F.col("n_events")).otherwise(0)).alias("n_events"), F.countDistinct("job_id").alias("n_jobs"))
 
 
 def daily_table_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table, UTC day and direction: events and distinct jobs involved."""
+    return daily_activity(LogInputs(spark, data_dir))
+
+
+def table_cutover_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalog table, the longest stretch of the week in which no cluster touched it.
+
+    Hours of the week count from Monday 00:00 UTC, and the week is a circle.
+    quiet_start is NULL for tables that are in use in every hour.
+    """
     inputs = LogInputs(spark, data_dir)
-    events = inputs.events().where(F.col("time").isNotNull()).withColumn("day", F.to_date("time"))
-    matched = lineage.match_catalog(lineage.event_groups(events, ["day"]), inputs.catalog_keys())
-    counts = matched.groupBy("table_name", "day", "access").agg(F.sum("n_events").alias("n_events"))
-    jobs = lineage.attribute_to_jobs(matched, inputs.job_clusters()).groupBy("table_name", "day", "access").agg(
-        F.countDistinct("job_id").alias("n_jobs")
-    )
-    return counts.join(jobs, ["table_name", "day", "access"], "left").select(
-        "table_name", "day", "access", "n_events", F.coalesce("n_jobs", F.lit(0)).alias("n_jobs")
-    )
+    hour = (F.weekday("time") * 24 + F.hour("time")).alias("hour")
+    events = inputs.events().where(F.col("time").isNotNull())
+    per_hour = events.groupBy("storage_account", "storage_container", "table_path", hour).agg(F.count("*").alias("n_events"))
+    matched = lineage.match_catalog(lineage.with_match_path(per_hour), inputs.catalog_keys())
+    # At most 168 hours per table.
+    busy = matched.groupBy("table_name").agg(
+        F.sort_array(F.collect_set("hour")).alias("busy"), F.sum("n_events").alias("n_events"))
+    return busy.select("table_name", longest_quiet_run(F.col("busy")).alias("quiet"), "n_events").select(
+        "table_name", "quiet.quiet_start", "quiet.quiet_hours", "n_events")
+
+
+def longest_quiet_run(busy: Column, hours: int = 168) -> Column:
+    """Start and length of the longest run of hours between ascending busy ones, around the end of the week."""
+    def gap(hour: Column, i: Column) -> Column:
+        following = F.coalesce(F.get(busy, i + 1), F.get(busy, F.lit(0)) + hours)
+        length = (following - hour - 1).cast("int")
+        start = F.when(length > 0, ((hour + 1) % hours).cast("int"))
+        # The greatest struct is the longest run, and of equally long ones the earliest.
+        return F.struct(length.alias("quiet_hours"), (-start).alias("order"), start.alias("quiet_start"))
+
+    return F.array_max(F.transform(busy, gap))
+
+
+def partition_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalog table and partition directory: reads, appends and the last of each."""
+    inputs = LogInputs(spark, data_dir)
+    events = inputs.events().withColumn("access", lineage.access_direction()).withColumn(
+        "partition_path", paths.uri_partition_path("uri")).where("partition_path <> ''")
+    matched = lineage.match_catalog(lineage.with_match_path(events), inputs.catalog_keys())
+    read, write = F.col("access") == "READ", F.col("access") == "WRITE"
+    return matched.groupBy("table_name", "partition_path").agg(
+        F.count_if(read).alias("n_reads"), F.count_if(write).alias("n_writes"),
+        F.max(F.when(read, F.col("time"))).alias("last_read"), F.max(F.when(write, F.col("time"))).alias("last_write"))
 
 
 def top_read_tables(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -73,13 +110,13 @@ def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table: last append, last read, and reads after the last append."""
     inputs = LogInputs(spark, data_dir)
     events = inputs.events().where(F.col("time").isNotNull())
-    matched = lineage.match_catalog(lineage.event_groups(events, ["time"]), inputs.catalog_keys())
+    matched = graph.checkpointed(lineage.match_catalog(lineage.event_groups(events, ["time"]), inputs.catalog_keys()))
     last = matched.groupBy("table_name").agg(
         F.max(F.when(F.col("access") == "WRITE", F.col("time"))).alias("last_write"),
         F.max(F.when(F.col("access") == "READ", F.col("time"))).alias("last_read"),
     )
     reads = matched.where(F.col("access") == "READ").select("table_name", "time", "n_events")
-    after = reads.join(broadcast_if_small(last.select("table_name", "last_write")), "table_name").where(
+    after = reads.join(last.select("table_name", "last_write"), "table_name").where(
         F.col("last_write").isNull() | (F.col("time") > F.col("last_write"))
     ).groupBy("table_name").agg(F.sum("n_events").alias("reads_after_last_write"))
     return last.join(after, "table_name", "left").select(
@@ -131,14 +168,12 @@ def job_storage_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
 def lineage_weekly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lineage edges added or removed from one week (Monday UTC) to the next."""
     inputs = LogInputs(spark, data_dir)
-    events = inputs.events().where(F.col("time").isNotNull()).withColumn(
-        "week_start", F.to_date(F.date_trunc("week", "time"))
-    )
-    groups = lineage.event_groups(events, ["week_start"])
-    matched = lineage.attribute_to_jobs(lineage.match_catalog(groups, inputs.catalog_keys()), inputs.job_clusters())
-    edges = matched.select("week_start", "job_id", "table_name", "access").distinct()
+    week = F.to_date(F.date_trunc("week", "day")).alias("week_start")
+    days = graph.checkpointed(inputs.history().where(F.col("day").isNotNull()))
+    matched = lineage.match_catalog(lineage.with_match_path(days), inputs.catalog_keys())
+    edges = lineage.attribute_to_jobs(matched, inputs.job_clusters()).select(week, "job_id", "table_name", "access").distinct()
     keys = ["week_start", "job_id", "table_name", "access"]
-    last_week = events.agg(F.max("week_start")).first()[0]
+    last_week = days.agg(F.max(week)).first()[0]
     previous = edges.withColumn("week_start", F.date_add("week_start", 7))
     added = edges.join(previous, keys, "left_anti").withColumn("change", F.lit("added"))
     removed = (

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,17 @@ TABLE_FILTERS = "table_filters"
 RESULT_DATABASE = "tracklake"
 
 
+@contextmanager
+def selected_schema(spark: SparkSession, schema: str) -> Iterator[None]:
+    """Make a schema the current one, so that tables are found by their bare names, and then go back."""
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(schema)
+    try:
+        yield
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named input table under a data directory."""
     base = data_dir.rstrip("/")
@@ -97,19 +110,19 @@ def write_result_table(
     name: str,
     partition_by: list[str] | None = None,
     fmt: str = "parquet",
+    database: str = RESULT_DATABASE,
 ) -> DataFrame:
     """Write a result as a new folder and point the catalog table `name` at it.
 
     Each run writes its own folder, so readers of an earlier version keep
     working and nothing is deleted. Returns a scan of the written table.
     """
-    location = f"{results_root(spark)}/{name}/{_run_tag()}"
+    location = f"{results_root(spark)}/{database}/{name}/{_run_tag()}"
     writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
-    register_table(spark, name, location, fmt)
-    return spark.table(f"{RESULT_DATABASE}.{name}")
+    return spark.table(register_table(spark, name, location, fmt, database))
 
 
 def register_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet",

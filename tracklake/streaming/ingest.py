@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tracklake.functions import identifiers as ids
+from tracklake.operators.logfiles import MonitoredAccount, decoded_lines
 from tracklake.sources import tables
 from tracklake.sources.schemas import HOUR_FIELDS, LOG_COLUMNS, log_schema
 
@@ -113,6 +114,30 @@ def ingest_feed(spark: SparkSession, feed: FeedPaths, fmt: str = "parquet",
     return log_table_sink(rows, feed.table_path, feed.checkpoint_path, fmt, partition_by)
 
 
+def log_rows(lines: DataFrame) -> DataFrame:
+    """Log table rows of landed lines, with every column that ingest_feed can store."""
+    rows = with_hour_fields(decoded_lines(lines.select("source_file", "line")))
+    rows = rows.select(*LOG_COLUMNS, "source_file", F.current_timestamp().alias("processing_time"))
+    return rows.withColumn(EVENT_TIME, ids.event_time("time")).withColumn(INGEST_DATE, F.to_date("processing_time"))
+
+
+def append_new_files(lines: DataFrame, table: str) -> None:
+    """Append the records of files that a log table does not hold yet.
+
+    A file counts as held once any row names it, so a repeated call adds
+    nothing. Only the source_file column of the table is read for that.
+    """
+    held = lines.sparkSession.table(table)
+    new = lines.join(held.select("source_file").distinct(), "source_file", "left_anti")
+    log_rows(new).select(*held.columns).write.insertInto(table)
+
+
+def account_feed(account: MonitoredAccount, feed: str, tables_root: str, progress_root: str) -> FeedPaths:
+    """Paths to ingest one feed of a monitored account with ingest_feed or dual_feed_ingest."""
+    name = f"{account.monitored_account.lower()}/{feed}"
+    return FeedPaths(account.feed_root(feed), f"{tables_root}/{name}", f"{progress_root}/{name}")
+
+
 def dual_feed_ingest(
     spark: SparkSession, read_feed: FeedPaths, write_feed: FeedPaths, fmt: str = "parquet",
     partition_by_ingest_date: bool = False,
