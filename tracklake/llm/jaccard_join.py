@@ -38,10 +38,15 @@ COUNTER_BITS = 21
 _COUNTERS_PER_PART = 1 << 13
 #: Keys spent on subsets, as a share of the keys of the inverted lists.
 SUBSET_SHARE = 0.1
+#: Numbers of 64 bits in a set's marks.
+MARKS = 8
 #: Lists expected to hold more sets than this are spread over several tasks.
 LONG_LIST = 20_000
 
 
+DESCRIBED = ["doc_id", "n", "set_id", "set_check", "part", "counts", "marks"]
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
     """(row, sorted distinct shingle hashes) of every text.
 
@@ -63,17 +68,28 @@ def _set_id(shingles: np.ndarray) -> np.ndarray:
     return np.frombuffer(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(), dtype=np.int64)
 
 
+def _marks(shingles: np.ndarray) -> np.ndarray:
+    """For each of 64 * MARKS classes of elements, whether the set has an odd number of them.
+
+    Every element that only one of two sets has changes one mark, so two sets
+    differ by at least as many elements as marks.
+    """
+    odd = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % (64 * MARKS), minlength=64 * MARKS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _describe(width: int):
-    """Rows for documents (id, set size, set id) and, at the end of a partition, its counters."""
+    """Rows for documents (id, set size, set id, marks) and, at the end of a partition, its counters."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
         sizes = np.zeros(_COUNTERS_PER_PART, dtype=np.int64)
         for batch in batches:
             ids, n = np.zeros((len(batch), 2), np.int64), np.zeros(len(batch), np.int64)
+            marks = np.zeros((len(batch), MARKS), np.int64)
             recent, held = [], 0
             for row, shingles in shingle_sets(batch.column(1), width):
-                n[row], ids[row] = len(shingles), _set_id(shingles)
+                n[row], ids[row], marks[row] = len(shingles), _set_id(shingles), _marks(shingles)
                 sizes[min(len(shingles), len(sizes) - 1)] += 1
                 recent.append(shingles & np.uint64(len(counters) - 1))
                 held += len(shingles)
@@ -84,15 +100,14 @@ def _describe(width: int):
                 counters += np.bincount(np.concatenate(recent).astype(np.int64), minlength=len(counters))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n), pa.array(ids[:, 0]), pa.array(ids[:, 1]),
-                 pa.nulls(len(batch), pa.int32()), pa.nulls(len(batch), pa.binary())],
-                ["doc_id", "n", "set_id", "set_check", "part", "counts"])
+                 pa.nulls(len(batch), pa.int32()), pa.nulls(len(batch), pa.binary()),
+                 pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * MARKS, marks.ravel())], DESCRIBED)
         parts = [sizes, *counters.reshape(-1, _COUNTERS_PER_PART)]
         full = [i for i, x in enumerate(parts) if x.any()]
         for i in full:
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
-                 pa.array([i], pa.int32()), pa.array([parts[i].astype(np.min_scalar_type(parts[i].max())).tobytes()], pa.binary())],
-                ["doc_id", "n", "set_id", "set_check", "part", "counts"])
+                 pa.array([i], pa.int32()), pa.array([parts[i].astype(np.min_scalar_type(parts[i].max())).tobytes()], pa.binary()), pa.nulls(1, pa.list_(pa.int64()))], DESCRIBED)
 
     return run
 
@@ -240,6 +255,23 @@ def _marked(ids: DataFrame, bits: int = 24) -> np.ndarray:
     return np.unpackbits(marks, bitorder="little").astype(bool)
 
 
+def _joined_to(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups (node, root) after further links (u, v)."""
+    if links.isEmpty():
+        return groups
+    return connected_components(groups.select(F.col("node").alias("u"), F.col("root").alias("v")).unionByName(links))
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (u, v) whose sets are similar."""
+    common = F.size(F.array_intersect("a", "b"))
+    return stored(
+        pairs.join(sets.select(F.col("set_id").alias("u"), F.col("shingles").alias("a")), "u")
+        .join(sets.select(F.col("set_id").alias("v"), F.col("shingles").alias("b")), "v")
+        .where(common * 100 >= (F.size("a") + F.size("b") - common) * percent)
+        .select("u", "v"), "links")
+
+
 def _linked(lists: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Groups (node, root) of similar sets, for the sets that share a list.
 
@@ -250,12 +282,16 @@ def _linked(lists: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
     and so on, until no list holds two groups or members not yet compared.
 
     Two sets are compared only if their overlap can still be large enough
-    when the element of this list is the first one they have in common: it
-    is then at most what follows their positions (pos) of that element. Only
-    sets that are part of such a pair are made again from their texts.
+    when the element of this list is the first one they have in common (it
+    is then at most what follows their positions, pos, of that element), and
+    if their marks don't show too many differences. Only sets that are part
+    of such a pair are made again from their texts. Each of them is compared
+    with one partner first, and with the others only as far as that leaves
+    them in different groups, so that a large group takes few comparisons.
     """
     lists = lists.withColumn("grp", F.col("set_id"))
     groups = lists.select(F.col("set_id").alias("node"), F.col("set_id").alias("root")).limit(0)
+    differences = sum((F.bit_count(F.col("marks")[i].bitwiseXOR(F.col("mv")[i])) for i in range(MARKS)), F.lit(0))
     tested, upto = 0, 1
     while True:
         open_lists = lists.groupBy("key").agg(
@@ -266,34 +302,31 @@ def _linked(lists: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
             return groups
         ranked = lists.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("set_id")))
         heads = ranked.where((F.col("rank") > tested) & (F.col("rank") <= upto)).select(
-            "key", F.col("set_id").alias("v"), F.col("n").alias("nv"), F.col("pos").alias("pv"), F.col("grp").alias("gv"))
+            "key", F.col("set_id").alias("v"), F.col("n").alias("nv"), F.col("pos").alias("pv"), F.col("grp").alias("gv"),
+            F.col("marks").alias("mv"))
+        both = F.col("n") + F.col("nv")
         pairs = (
             lists.join(heads, "key")
             .where((F.col("grp") != F.col("gv"))
-                   & (F.least(F.col("n") - F.col("pos"), F.col("nv") - F.col("pv")) * (100 + percent)
-                      >= (F.col("n") + F.col("nv")) * percent))
+                   & (F.least(F.col("n") - F.col("pos"), F.col("nv") - F.col("pv")) * (100 + percent) >= both * percent)
+                   & (differences * (100 + percent) <= both * (100 - percent)))
             .select(F.greatest("set_id", "v").alias("u"), F.least("set_id", "v").alias("v"))
             .distinct()
         )
         pairs = stored(pairs, "pairs")
-        wanted = _marked(pairs.select("u").unionByName(pairs.select(F.col("v").alias("u"))))
-        sets = stored(
-            texts.select("text").mapInArrow(_emit_sets(width, wanted), "set_id long, shingles array<long>").dropDuplicates(["set_id"]),
-            "compared-sets")
-        common = F.size(F.array_intersect("a", "b"))
-        found = (
-            pairs.join(sets.select(F.col("set_id").alias("u"), F.col("shingles").alias("a")), "u")
-            .join(sets.select(F.col("set_id").alias("v"), F.col("shingles").alias("b")), "v")
-            .where(common * 100 >= (F.size("a") + F.size("b") - common) * percent)
-            .select("u", "v")
-        )
-        found = stored(found, "links")
-        if not found.isEmpty():
-            known = groups.select(F.col("node").alias("u"), F.col("root").alias("v"))
-            groups = connected_components(known.unionByName(found))
+        if not pairs.isEmpty():
+            wanted = _marked(pairs.select("u").unionByName(pairs.select(F.col("v").alias("u"))))
+            sets = stored(
+                texts.select("text").mapInArrow(_emit_sets(width, wanted), "set_id long, shingles array<long>").dropDuplicates(["set_id"]),
+                "compared-sets")
+            groups = _joined_to(groups, _similar(pairs.groupBy("u").agg(F.min("v").alias("v")), sets, percent))
+            apart = pairs.join(groups.select(F.col("node").alias("u"), F.col("root").alias("ru")), "u", "left").join(
+                groups.select(F.col("node").alias("v"), F.col("root").alias("rv")), "v", "left").where(
+                F.coalesce("ru", "u") != F.coalesce("rv", "v")).select("u", "v")
+            groups = _joined_to(groups, _similar(apart, sets, percent))
             lists = (
                 lists.drop("grp").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-                .select("key", "set_id", "n", "pos", "length", F.coalesce("root", "set_id").alias("grp"))
+                .select("key", "set_id", "n", "pos", "marks", "length", F.coalesce("root", "set_id").alias("grp"))
             )
         tested, upto = upto, max(1000, upto * 32)
 
@@ -312,7 +345,7 @@ def similar_documents(documents: DataFrame, percent: int = 80, width: int = 5,
     """
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     described = stored(
-        texts.mapInArrow(_describe(width), "doc_id long, n long, set_id long, set_check long, part int, counts binary"),
+        texts.mapInArrow(_describe(width), "doc_id long, n long, set_id long, set_check long, part int, counts binary, marks array<long>"),
         "sets")
     counters, sizes = _corpus_counts(described)
     small = largest_small_set(sizes, percent)
@@ -327,7 +360,8 @@ def similar_documents(documents: DataFrame, percent: int = 80, width: int = 5,
         keys.withColumn("a", F.min("set_id").over(same_key)).withColumn("b", F.max("set_id").over(same_key))
         .where("spread > 0 or a <> b").select("key", "set_id", "n", "pos").distinct()
     )
-    lists = stored(lists, "lists")
+    marks = described.where("part is null").select("set_id", "marks").dropDuplicates(["set_id"])
+    lists = stored(lists.join(marks, "set_id"), "lists")
     members = described.where("part is null").select("doc_id", F.col("n").alias("n_shingles"), "set_id", "set_check")
     own = F.when(F.col("n_shingles") > 0, F.col("set_check"))
     if lists.isEmpty():
