@@ -279,7 +279,7 @@ def _linked(lists: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
     its length. Members are compared with the first one of their list only,
     and groups that this connects need no further comparison. What is left
     is compared with the first thousand members, then with 32 times as many,
-    and so on, until no list holds two groups or members not yet compared.
+    and so on, until each list is compared in full or holds one group only.
 
     Two sets are compared only if their overlap can still be large enough
     when the element of this list is the first one they have in common (it
@@ -295,11 +295,12 @@ def _linked(lists: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
     tested, upto = 0, 1
     while True:
         open_lists = lists.groupBy("key").agg(
-            F.min("grp").alias("a"), F.max("grp").alias("b"), F.count("*").alias("length")).where("a <> b").select("key", "length")
-        lists = stored(lists.drop("length").join(open_lists, "key"), "lists")
-        longest = lists.agg(F.max("length")).first()[0] or 0
-        if longest <= tested:
-            return groups
+            F.min("grp").alias("a"), F.max("grp").alias("b"), F.count("*").alias("length")).where(
+            (F.col("a") != F.col("b")) & (F.col("length") > tested + 1)).select("key")
+        if tested:
+            lists = stored(lists.join(open_lists, "key"), "lists")
+            if lists.isEmpty():
+                return groups
         ranked = lists.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("set_id")))
         heads = ranked.where((F.col("rank") > tested) & (F.col("rank") <= upto)).select(
             "key", F.col("set_id").alias("v"), F.col("n").alias("nv"), F.col("pos").alias("pv"), F.col("grp").alias("gv"),
@@ -326,7 +327,7 @@ def _linked(lists: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
             groups = _joined_to(groups, _similar(apart, sets, percent))
             lists = (
                 lists.drop("grp").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-                .select("key", "set_id", "n", "pos", "marks", "length", F.coalesce("root", "set_id").alias("grp"))
+                .select("key", "set_id", "n", "pos", "marks", F.coalesce("root", "set_id").alias("grp"))
             )
         tested, upto = upto, max(1000, upto * 32)
 
