@@ -43,6 +43,25 @@ def test_refresh_without_landed_files(spark):
     assert_same_rows(named_tables.refresh_lineage(spark, names, lines.limit(0)), duck_for(data_dir()), R.JOB_TABLE_LINEAGE_SQL)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_grown_files_are_caught_up(spark, scale):
+    names, lines = _tables(spark, scale)
+    duck = duck_for(data_dir(scale))
+    assert_same_rows(named_tables.catch_up_grown_files(spark, names, lines), duck, R.GROWN_LOG_FILES_SQL)
+    again = named_tables.catch_up_grown_files(spark, names, lines)
+    assert again.where("n_added > 0 or (is_new and n_records > 0)").count() == 0
+
+
+def test_copies_missing_from_a_grown_file_are_added(spark):
+    names, lines = _tables(spark, "sf0.01")
+    record = lines.where("line like '{%' and source_file like '%storageread%'").first()
+    # Made up: the same record three times in one file, and in between a cut-off line.
+    grown = spark.createDataFrame([("insights-logs-storageread/x", t) for t in (record.line, record.line[:40], record.line, record.line)], "source_file string, line string")
+    first = named_tables.catch_up_grown_files(spark, names, grown.where("line like '%}'").limit(1)).collect()
+    assert [tuple(r)[1:] for r in first] == [("read", 1, 1, True)]
+    assert [tuple(r)[1:] for r in named_tables.catch_up_grown_files(spark, names, grown).collect()] == [("read", 3, 2, False)]
+
+
 @pytest.mark.parametrize("scale, expiry", [("sf0.01", (2026, 3, 16)), ("odd", (2026, 3, 9, 7)), ("sf0.01", (2020, 1, 1)), ("sf0.01", (2030, 1, 1))])
 def test_history_keeps_what_expires_from_the_logs(spark, scale, expiry):
     expiry = datetime(*expiry, tzinfo=timezone.utc)

@@ -11,6 +11,7 @@ from tracklake.plans import (
     graph_jobs,
     lineage_jobs,
     log_jobs,
+    operator_jobs,
     run_jobs,
     streaming_jobs,
     table_jobs,
@@ -46,6 +47,13 @@ CASES = {
     "run_table_access": (lineage_jobs.run_table_access, R.RUN_TABLE_ACCESS_SQL),
     "failed_run_table_writes": (lineage_jobs.failed_run_table_writes, R.FAILED_RUN_TABLE_WRITES_SQL),
     "lineage_incremental_upsert": (lineage_jobs.lineage_incremental_upsert, R.JOB_TABLE_LINEAGE_SQL),
+    "lineage_coverage": (lineage_jobs.lineage_coverage, R.LINEAGE_COVERAGE_SQL),
+    "log_time_partitions": (operator_jobs.log_time_partitions, R.LOG_TIME_PARTITIONS_SQL),
+    "catalog_table_scan": (operator_jobs.catalog_table_scan, R.CATALOG_TABLE_SCAN_SQL),
+    "inline_table_filters": (operator_jobs.inline_table_filters, R.INLINE_TABLE_FILTERS_SQL),
+    "nested_projection": (operator_jobs.nested_projection, R.NESTED_PROJECTION_SQL),
+    "derive_and_keep": (operator_jobs.derive_and_keep, R.DERIVE_AND_KEEP_SQL),
+    "preview_limit": (operator_jobs.preview_limit, R.PREVIEW_LIMIT_SQL),
     "notebook_table_usage": (lineage_jobs.notebook_table_usage, R.NOTEBOOK_TABLE_USAGE_SQL),
     "table_cutover_windows": (table_jobs.table_cutover_windows, R.TABLE_CUTOVER_WINDOWS_SQL),
     "partition_access": (table_jobs.partition_access, R.PARTITION_ACCESS_SQL),

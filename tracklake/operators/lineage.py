@@ -17,9 +17,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklake.functions import identifiers as ids
 from tracklake.functions import paths
 from tracklake.operators.access import READ_OPERATIONS, WRITE_OPERATIONS
 from tracklake.operators.joins import broadcast_if_small
+from tracklake.sources.schemas import LOG_COLUMNS
 
 LOCATION_KEYS = ("storage_account", "storage_container", "match_path")
 LINEAGE_COLUMNS = ("job_id", "table_name", "access", "n_events", "first_access", "last_access")
@@ -133,6 +135,40 @@ def lineage_of_groups(groups: DataFrame, clusters: DataFrame, catalog_keys: Data
     return rollup_lineage(attribute_to_jobs(matched, clusters)).select(*LINEAGE_COLUMNS)
 
 
+def lineage_coverage(logs: DataFrame, clusters: DataFrame, catalog_keys: DataFrame) -> DataFrame:
+    """How far the log rows get on their way into the lineage, per feed and storage account.
+
+    logs are both log tables with their feed. Each row counts for the first
+    step that it does not pass, or for 'in_lineage'. Rows are counted per
+    cluster and location first, so that the joins see few of them.
+    """
+    request = F.col("properties.clientRequestId")
+    none = F.lit(True)
+    for column in LOG_COLUMNS:
+        none = none & F.col(column).isNull()
+
+    def fails(condition: Column) -> Column:
+        return ~F.coalesce(condition, F.lit(False))
+
+    dropped = (
+        F.when(none, "undecodable")
+        .when(fails(ids.is_cluster_agent(F.col("properties.userAgentHeader"))), "other_client")
+        .when(fails(access_direction().isNotNull()), "other_operation")
+        .when(fails(ids.has_cluster_id(request)), "no_cluster_id")
+        .when(~paths.uri_has_table_marker("uri"), "no_table_path"))
+    rows = logs.select("feed", "uri", paths.uri_account("uri").alias("storage_account"), request.alias("_request"), dropped.alias("dropped"))
+    event = F.col("dropped").isNull()
+    groups = rows.groupBy(
+        "feed", "storage_account", "dropped", F.when(event, ids.cluster_id_by_prefix("_request")).alias("clusterId"),
+        F.when(event, paths.uri_container("uri")).alias("storage_container"),
+        F.when(event, paths.uri_table_path("uri")).alias("table_path")).agg(F.count("*").alias("n_rows"))
+    with_jobs = groups.join(clusters.select(F.col("cluster_id").alias("clusterId")).distinct().withColumn("_job", F.lit(True)), "clusterId", "left")
+    locations = catalog_keys.select(*LOCATION_KEYS).distinct().withColumn("_table", F.lit(True))
+    outcome = F.coalesce("dropped", F.when(F.col("_job").isNull(), "no_job"), F.when(F.col("_table").isNull(), "no_table"), F.lit("in_lineage"))
+    located = with_match_path(with_jobs).join(locations, list(LOCATION_KEYS), "left")
+    return located.groupBy("feed", "storage_account", outcome.alias("outcome")).agg(F.sum("n_rows").alias("n_rows"))
+
+
 def merge_lineage(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Merge two lineage tables by key: counts add, first/last widen."""
     return (

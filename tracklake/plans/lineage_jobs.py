@@ -65,6 +65,12 @@ def notebook_table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("n_events").alias("n_events"), F.max("last_access").alias("last_access"))
 
 
+def lineage_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many log rows reach the lineage, and at which step the others drop out."""
+    inputs = LogInputs(spark, data_dir)
+    return lineage.lineage_coverage(inputs.logs_with_feed(), inputs.job_clusters(), inputs.catalog_keys())
+
+
 def _run_attributes(windows: DataFrame, columns: list[str]) -> DataFrame:
     """One row per run: the least value of each column among its listings."""
     return windows.groupBy("run_id").agg(*[F.min(c).alias(c) for c in columns])

@@ -61,7 +61,9 @@ def register_log_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     read_name, write_name = ingest.register_log_tables(
         spark, tables.table_path(data_dir, tables.READ_LOGS), tables.table_path(data_dir, tables.WRITE_LOGS)
     )
-    return access.union_logs(spark.table(read_name), spark.table(write_name), with_feed=True)
+    with tables.selected_schema(spark, tables.RESULT_DATABASE):
+        read_logs, write_logs = (spark.table(name.split(".")[-1]) for name in (read_name, write_name))
+    return access.union_logs(read_logs, write_logs, with_feed=True)
 
 
 def catalog_table_scan(spark: SparkSession, data_dir: str, name: str = tables.JOB_RUNS) -> DataFrame:

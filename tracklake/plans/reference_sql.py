@@ -9,6 +9,8 @@ multisets. Shared CTE fragments keep the parsing rules in one place.
 from __future__ import annotations
 
 from tracklake.functions.paths import TABLE_PATH_MARKERS
+from tracklake.operators.access import EVENT_COLUMNS
+from tracklake.sources.schemas import LOG_COLUMNS
 
 # Authority and path of a URI; the path is neither decoded nor cut at ';'.
 _URI_RE = "'^[^:/?#]+://([^/?#]*)([^?#]*)'"
@@ -831,3 +833,69 @@ def _new_lines(feed: str) -> str:
 
 # Lineage over the log tables and the landed files that they do not hold yet.
 REFRESHED_LINEAGE_SQL = JOB_TABLE_LINEAGE_SQL.replace(LOGS_CTE, LOGS_CTE[:-2] + _new_lines("read") + _new_lines("write") + "\n)")
+
+_ALL_NULL = " AND ".join(f'"{c}" IS NULL' for c in LOG_COLUMNS)
+
+LINEAGE_COVERAGE_SQL = f"""
+WITH {CATALOG_CTE},{JOB_CLUSTERS_CTE},
+rows AS (SELECT *, properties.clientRequestId AS rid, {URI_PARTS_SELECT}
+         FROM (SELECT 'read' AS feed, * FROM storage_reads UNION ALL BY NAME SELECT 'write' AS feed, * FROM storage_writes)),
+judged AS (SELECT feed, storage_account, CASE
+    WHEN {_ALL_NULL} THEN 'undecodable'
+    WHEN NOT coalesce(lower(properties.userAgentHeader) LIKE '%databricks%', false) THEN 'other_client'
+    WHEN NOT coalesce(operationName IN ('ReadFile', 'AppendFile'), false) THEN 'other_operation'
+    WHEN NOT coalesce(regexp_matches(rid, {CLUSTER_RE}), false) THEN 'no_cluster_id'
+    WHEN table_path IS NULL THEN 'no_table_path'
+    WHEN split_part(rid, '--', 1) NOT IN (SELECT cluster_id FROM job_clusters) THEN 'no_job'
+    WHEN (storage_account, storage_container, rtrim(coalesce(try(url_decode(table_path)), table_path), '/'))
+         NOT IN (SELECT (storage_account, storage_container, match_path) FROM catalog) THEN 'no_table'
+    ELSE 'in_lineage' END AS outcome FROM rows)
+SELECT feed, storage_account, outcome, count(*) AS n_rows FROM judged GROUP BY ALL
+"""
+
+GROWN_LOG_FILES_SQL = """
+WITH held AS (SELECT 'read' AS feed, source_file, time, correlationId, operationName, uri FROM storage_reads
+              UNION ALL SELECT 'write', source_file, time, correlationId, operationName, uri FROM storage_writes),
+landed AS (SELECT CASE WHEN source_file LIKE '%insights-logs-storageread%' THEN 'read' ELSE 'write' END AS feed, source_file, line
+           FROM log_lines WHERE source_file LIKE '%insights-logs-storageread%' OR source_file LIKE '%insights-logs-storagewrite%'),
+records AS (SELECT feed, source_file, line->>'time' AS time, line->>'correlationId' AS correlationId,
+                   line->>'operationName' AS operationName, line->>'uri' AS uri
+            FROM (SELECT * FROM landed WHERE json_valid(line) AND trim(line) <> '')),
+n AS (SELECT *, count(*) AS n FROM records GROUP BY ALL),
+m AS (SELECT *, count(*) AS m FROM held GROUP BY ALL),
+added AS (SELECT n.feed, n.source_file, sum(n) AS n_records, sum(greatest(n - coalesce(m, 0), 0)) AS n_added
+          FROM n LEFT JOIN m ON n.feed = m.feed AND n.source_file = m.source_file AND n.time IS NOT DISTINCT FROM m.time
+              AND n.correlationId IS NOT DISTINCT FROM m.correlationId AND n.uri IS NOT DISTINCT FROM m.uri
+              AND n.operationName IS NOT DISTINCT FROM m.operationName
+          GROUP BY ALL)
+SELECT f.source_file, f.feed, CAST(coalesce(n_records, 0) AS BIGINT) AS n_records, CAST(coalesce(n_added, 0) AS BIGINT) AS n_added,
+       (f.feed, f.source_file) NOT IN (SELECT (feed, source_file) FROM held) AS is_new
+FROM (SELECT DISTINCT feed, source_file FROM landed) f LEFT JOIN added USING (feed, source_file)
+"""
+
+_LOGS_WITH_FEED = "(SELECT *, 'read' AS feed FROM storage_reads UNION ALL BY NAME SELECT *, 'write' AS feed FROM storage_writes)"
+
+LOG_TIME_PARTITIONS_SQL = f"""
+SELECT feed, time, strftime(t, '%Y') AS y, strftime(t, '%m') AS m, strftime(t, '%d') AS d, strftime(t, '%H') AS h, strftime(t, '%M') AS min
+FROM (SELECT feed, time, try_cast(time AS TIMESTAMP) AS t FROM {_LOGS_WITH_FEED})
+"""
+
+CATALOG_TABLE_SCAN_SQL = "SELECT * FROM job_runs"
+
+INLINE_TABLE_FILTERS_SQL = "SELECT DISTINCT col1 FROM table_filters WHERE col1 IS NOT NULL"
+
+NESTED_PROJECTION_SQL = """
+SELECT job_id, run_id, cluster_instance.cluster_id AS cluster_id, state.life_cycle_state AS life_cycle_state,
+       state.result_state AS result_state
+FROM job_runs
+"""
+
+DERIVE_AND_KEEP_SQL = f"""
+SELECT try_cast(time AS TIMESTAMP) AS event_time, split_part(properties.clientRequestId, '--', 1) AS clusterId, {URI_PARTS_SELECT}, *
+FROM {_LOGS_WITH_FEED}
+"""
+
+PREVIEW_LIMIT_SQL = f"""
+WITH {EVENTS_CTE} SELECT * FROM events
+ORDER BY {", ".join(f"{c} NULLS FIRST" for c in EVENT_COLUMNS)} LIMIT 100
+"""
