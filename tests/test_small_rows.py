@@ -83,10 +83,10 @@ def test_joined_or_loose_json_is_malformed(spark):
     from tracklake.operators.logfiles import line_problem
 
     # Deliberately broken lines, made up for this test.
-    lines = ['{"a":1}', '{"a":1}{"b":2}', '{"a":1} x}', '{"a":1},{"b":2}', "{'a':1}", ""]
+    lines = ['{"a":1}', '{"a":1}{"b":2}', '{"a":1} x}', '{"a":1},{"b":2}', "{'a':1}", '{"a":1}],[{"b":2}', ""]
     rows = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
     got = [r[0] for r in rows.orderBy("i").select(line_problem("line")).collect()]
-    assert got == [None, "malformed", "malformed", "malformed", "malformed", "empty"]
+    assert got == [None, "malformed", "malformed", "malformed", "malformed", "malformed", "empty"]
 
 
 def test_numbers_of_any_length_and_impossible_hours(spark):
