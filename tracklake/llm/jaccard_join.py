@@ -39,7 +39,7 @@ _COUNTERS_PER_PART = 1 << 13
 #: Keys spent on subsets, as a share of the keys of the inverted lists.
 SUBSET_SHARE = 0.1
 #: Numbers of 64 bits in a set's marks.
-MARKS = 4
+MARKS = 8
 #: Lists expected to hold more sets than this are spread over several tasks.
 LONG_LIST = 20_000
 
