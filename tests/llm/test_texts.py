@@ -201,3 +201,27 @@ def test_classifiers_on_texts_kept_aside(spark):
     rows = spark.createDataFrame([(1, rude()), (2, speak("aa", 60)), (3, None), (4, "")], "doc_id long, text string")
     scores = [r.toxicity for r in toxicity.score_toxicity(rows, scorer).orderBy("doc_id").collect()]
     assert scores[0] >= toxicity.TOXIC > scores[1] and all(0 <= x <= 1 for x in scores)
+
+
+def test_toxicity_in_two_languages():
+    """Two made-up languages, each with its own beginning of insults; the rarer language counts too."""
+    rng = random.Random(8)
+    sounds = {"a": [c + v + e for c in "klmtb" for v in "aou" for e in ("r", "sh")], "b": [c + v + e for c in "vsdjp" for v in "öéi" for e in ("", "l")]}
+    insults = {"a": "tashkolor", "b": "jöpilvé"}
+
+    def text(language, toxic):
+        words = ["".join(rng.choices(sounds[language], k=rng.randint(1, 3))) for _ in range(rng.randint(60, 200))]
+        for i in range(0, len(words) if toxic else 0, 20):
+            words[i] = insults[language] + rng.choice(sounds[language]) + rng.choice(["", "!", "..."])
+        return " ".join(words)
+
+    def rows(n):
+        return [(language, text(language, i % 4 == 0), int(i % 4 == 0)) for i in range(n) for language in ("aab" if i % 8 < 4 else "ab")]
+
+    model = toxicity.train([(t, label) for _, t, label in rows(240)])
+    held_out = rows(120)
+    predicted = model.scores(model.features([toxicity._prepared(t) for _, t, _ in held_out])) >= toxicity.TOXIC
+    for language in "ab":
+        found = [p for p, (x, _, label) in zip(predicted, held_out) if x == language and label]
+        wrong = [p for p, (x, _, label) in zip(predicted, held_out) if x == language and not label]
+        assert np.mean(found) >= 0.8 and np.mean(wrong) <= 0.05

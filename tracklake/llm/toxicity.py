@@ -10,6 +10,7 @@ the dictionaries were not trained on.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,79 +26,107 @@ from tracklake.llm.labelled import fold, labelled_sample
 TEXTS_PER_CLASS = 3000
 #: Windows in bytes, and how far apart they start.
 WINDOW, STEP = 96, 86
-EVERYDAY_BYTES, TYPICAL_BYTES = 24_000, 8_000
+#: Everyday text in both dictionaries.
+EVERYDAY_BYTES = 24_000
+#: Shortest matches, in bytes, that the compressors look for.
+MATCHES = (6, 7)
+N_FEATURES = 1 + 6 * len(MATCHES)
+#: Parts of the labelled texts, each of which is scored with dictionaries made from the others.
+PARTS = 4
 #: A text counts as toxic from this score on.
 TOXIC = 0.7
 
-_RUN = 5
+#: Long enough to tell the beginning of a word from the same letters inside another.
+_RUN = 7
+#: zstandard finds no matches in the last bytes of a dictionary.
+_END = b" " * 16
 _WORD = re.compile(rb"[^\x00-\x40\x5b-\x60\x7b-\x7f]+")
 
 
 def _prepared(text: str | None) -> bytes:
-    return (text or "").lower().encode("utf-8", "replace")
+    """The words of a text in lower case, with one space around each, so that signs next to a word don't hide it."""
+    return b" " + b" ".join(_WORD.findall((text or "").lower().encode("utf-8", "replace"))) + b" "
 
 
-def _word_runs(texts: list[bytes]) -> Counter:
-    """In how many texts each run of _RUN bytes of a word (with the spaces around it) occurs."""
-    counts: Counter = Counter()
-    for text in texts:
-        words = (b" " + word + b" " for word in set(_WORD.findall(text)))
-        counts.update({word[i:i + _RUN] for word in words for i in range(len(word) - _RUN + 1)})
-    return counts
-
-
-def _typical(texts: list[bytes], own: Counter, others: Counter, n_others: int) -> bytes:
-    """Parts of words that are significantly more common in one class, the most common last."""
-    n, found = len(texts), set()
-    for run, count in own.items():
-        here, there = count / n, others[run] / n_others
-        both = (count + others[run]) / (n + n_others)
-        error = np.sqrt(both * (1 - both) * (1 / n + 1 / n_others) + 1e-12)
-        if here > 4 * there and here - there >= 6 * error:
-            found.add(run)
+def _runs(text: bytes) -> np.ndarray:
+    """Each run of _RUN bytes as a number, or 0 where it goes beyond one word and the spaces around it."""
+    data = np.frombuffer(text, dtype=np.uint8)
+    n = max(0, len(data) - _RUN + 1)
+    values = np.zeros(n, np.uint64)
+    for i in range(_RUN):
+        values |= data[i:i + n].astype(np.uint64) << np.uint64(8 * i)
+    letter = data != ord(" ")
+    words = np.cumsum(letter & ~np.concatenate([[False], letter[:-1]]))
+    return np.where(words[_RUN - 1:] - words[:n] + letter[:n] <= 1, values, np.uint64(0))
+
+
+def _unlikeness(a: np.ndarray, n: int, b: np.ndarray, m: int) -> np.ndarray:
+    """Likelihood-ratio statistic of a in n against b in m; it also holds for small counts."""
+    share = (a + b) / (n + m)
+    parts = (a, n * share), (n - a, n * (1 - share)), (b, m * share), (m - b, m * (1 - share))
+    return 2 * sum(x * np.log(np.maximum(x, 1) / np.maximum(expected, 1e-9)) for x, expected in parts)
+
+
+def _typical(texts: list[bytes], own: list[np.ndarray], others: list[np.ndarray]) -> bytes:
+    """Parts of words that are significantly more common in one class, the most common last.
+
+    own and others hold the distinct runs of each text of this class and of
+    the other one. The more runs are compared, the larger a difference must be
+    to count, so that hardly any gets in by chance.
+    """
+    runs, here = np.unique(np.concatenate(own), return_counts=True)
+    other_runs, counts = np.unique(np.concatenate(others), return_counts=True)
+    at = np.minimum(np.searchsorted(other_runs, runs), len(other_runs) - 1)
+    there = np.where(other_runs[at] == runs, counts[at], 0)
+    tests = np.log(len(runs) + 3)
+    found = runs[(runs > 0) & (here * len(others) > 3 * there * len(own))
+                 & (_unlikeness(here, len(own), there, len(others)) >= 2 * tests - np.log(np.pi * tests))]
     parts: Counter = Counter()
     for text in texts:
-        for word in set(_WORD.findall(text)):
-            word, start = b" " + word + b" ", None
-            for i in range(len(word) - _RUN + 2):
-                if word[i:i + _RUN] in found:
-                    start = i if start is None else start
-                elif start is not None:
-                    parts[word[start:i + _RUN - 1]] += 1
-                    start = None
+        edges = np.flatnonzero(np.diff(np.isin(_runs(text), found), prepend=False, append=False))
+        parts.update({text[start:end + _RUN - 1] for start, end in zip(edges[::2], edges[1::2])})
     out, covered = b"", set()
     for part, _ in sorted(parts.items(), key=lambda x: (-x[1], x[0])):
-        runs = {part[i:i + _RUN] for i in range(len(part) - _RUN + 1)}
-        if runs - covered and len(out) + len(part) <= TYPICAL_BYTES:
-            covered |= runs
+        inside = {part[i:i + _RUN] for i in range(len(part) - _RUN + 1)}
+        if inside - covered:
+            covered |= inside
             out = part + out
     return out
 
 
 def _cuttings(texts: list[bytes], size: int) -> bytes:
-    """Beginnings of texts, up to a total size."""
-    return b" ".join(text[:300] for text in texts[:1 + size // 100])[:size]
+    """Pieces of running text up to a total size, each from a place in its text that a hash chooses."""
+    starts = (zlib.crc32(text) % max(1, len(text) - 299) for text in texts)
+    return b" ".join(text[i:i + 300] for text, i in zip(texts[:1 + size // 100], starts))[:size]
 
 
-def _compressor(dictionary: bytes):
-    """Compressor with fixed settings that only finds matches of six bytes or more and leaves the rest as it is."""
+def _compressor(dictionary: bytes, min_match: int):
+    """Compressor with fixed settings that only finds matches of min_match bytes or more and leaves the rest as it is."""
     import zstandard
 
     settings = zstandard.ZstdCompressionParameters(
-        window_log=16, hash_log=16, chain_log=15, search_log=4, min_match=6, target_length=1,
+        window_log=16, hash_log=16, chain_log=15, search_log=4, min_match=min_match, target_length=1,
         strategy=zstandard.STRATEGY_FAST, write_content_size=False, write_checksum=False, write_dict_id=False)
     content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     content.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
 
 
-def _features(text: bytes, toxic, ordinary) -> list[float]:
+def _compressors(model: ToxicityModel) -> list[tuple]:
+    """A pair for each shortest match: short insults need six bytes, beginnings of words seven."""
+    return [(_compressor(model.toxic, n), _compressor(model.ordinary, n)) for n in MATCHES]
+
+
+def _features(text: bytes, compressors: list[tuple]) -> list[float]:
     """What the windows of a whole text gain from the toxic dictionary."""
     windows = [text[i:i + WINDOW] for i in range(0, max(1, len(text) - (WINDOW - STEP)), STEP)]
-    gains = np.array([len(ordinary.compress(w)) - len(toxic.compress(w)) for w in windows], dtype=float)
-    gains[::-1].sort()
-    most, mean = gains[0], gains.mean()
-    return [most, gains[:3].sum(), gains[:3].mean(), mean, np.log1p(len(text)), np.log1p(len(gains)) * mean, (gains >= 0.7 * most).mean()]
+    out = [np.log1p(len(windows))]
+    for toxic, ordinary in compressors:
+        gains = np.array([len(ordinary.compress(w)) - len(toxic.compress(w)) for w in windows], dtype=float)
+        mean = gains.sum() / (len(gains) + 1)
+        out += [gains.max(), np.sort(gains)[-3:].mean(), min(mean, 0.5), min(mean, 2.0), min(np.sqrt(len(gains)) * mean, 3.0),
+                (gains >= 3).sum() / (len(gains) + 1)]
+    return out
 
 
 @dataclass
@@ -111,8 +140,8 @@ class ToxicityModel:
     weights: np.ndarray
 
     def features(self, texts: list[bytes]) -> np.ndarray:
-        toxic, ordinary = _compressor(self.toxic), _compressor(self.ordinary)
-        return np.array([_features(text, toxic, ordinary) for text in texts]).reshape(len(texts), -1)
+        compressors = _compressors(self)
+        return np.array([_features(text, compressors) for text in texts]).reshape(len(texts), -1)
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         scaled = np.clip((features - self.centre) / self.scale, -8, 8)
@@ -122,25 +151,26 @@ class ToxicityModel:
 def train(sample: list[tuple[str, int]]) -> ToxicityModel:
     """Fit to (text, 1 if toxic or else 0).
 
-    Three fifths of the texts make the dictionaries, the others set the
-    weights. Without texts of both classes, every score is that of the class
-    at hand, or 0 if there is none.
+    All texts make the dictionaries. The weights come from texts compressed
+    with dictionaries that were made without them. With fewer than five texts
+    of either class, every score is 1 if all texts are toxic, and else 0.
     """
     texts = {label: [_prepared(text) for text, x in sample if x == label] for label in (0, 1)}
+    nothing = np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(N_FEATURES + 1)
     if min(len(texts[0]), len(texts[1])) < 5:
         known = 1.0 if texts[1] and not texts[0] else -1.0
-        return ToxicityModel(b" " * 16, b" " * 16, np.zeros(7), np.ones(7), np.array([0.0] * 7 + [500.0 * known]))
-    used = {label: [t for i, t in enumerate(x) if i % 5 < 3] for label, x in texts.items()}
-    runs = {label: _word_runs(x) for label, x in used.items()}
-    everyday = _cuttings(used[0], EVERYDAY_BYTES)
-    typical = [_typical(used[label], runs[label], runs[1 - label], len(used[1 - label])) for label in (0, 1)]
-    filling = _cuttings(used[0][::-1], TYPICAL_BYTES)
-    size = max(map(len, typical))
-    padded = [filling[:size - len(x)] + x for x in typical]
-    model = ToxicityModel(everyday + b" " + padded[1], everyday + b" " + padded[0], np.zeros(7), np.ones(7), np.zeros(8))
-
-    aside = [(t, label) for label, x in texts.items() for i, t in enumerate(x) if i % 5 >= 3]
-    features, labels = model.features([t for t, _ in aside]), np.array([label for _, label in aside], float)
+        return ToxicityModel(b" " * 16, b" " * 16, *nothing[:2], np.array([0.0] * N_FEATURES + [500.0 * known]))
+    runs = {label: [np.unique(_runs(text)) for text in x] for label, x in texts.items()}
+
+    def without(left_out: int | None) -> ToxicityModel:
+        used, seen = ({label: [t for i, t in enumerate(x) if i % PARTS != left_out] for label, x in of.items()} for of in (texts, runs))
+        everyday = _cuttings(used[0], EVERYDAY_BYTES)
+        typical = [_typical(used[x], seen[x], seen[1 - x]) for x in (0, 1)]
+        return ToxicityModel(everyday + typical[1] + _END, everyday + typical[0] + _END, *nothing)
+
+    features = np.concatenate([without(part).features(x[part::PARTS]) for part in range(PARTS) for x in texts.values()])
+    labels = np.concatenate([np.full(len(x[part::PARTS]), float(label)) for part in range(PARTS) for label, x in texts.items()])
+    model = without(None)
     model.centre, model.scale = features.mean(axis=0), features.std(axis=0) + 1e-6
     inputs = np.c_[np.clip((features - model.centre) / model.scale, -8, 8), np.ones(len(features))]
     for _ in range(25):
@@ -152,10 +182,10 @@ def train(sample: list[tuple[str, int]]) -> ToxicityModel:
 
 def _score(model: ToxicityModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        toxic, ordinary = _compressor(model.toxic), _compressor(model.ordinary)
+        compressors = _compressors(model)
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text"))
-            features = np.array([_features(_prepared(text.as_py()), toxic, ordinary) for text in texts]).reshape(len(texts), -1)
+            features = np.array([_features(_prepared(text.as_py()), compressors) for text in texts]).reshape(len(texts), -1)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.scores(features) if len(texts) else [], pa.float64())],
                                              names=[*batch.schema.names, "toxicity"])
 
