@@ -225,3 +225,13 @@ def test_toxicity_in_two_languages():
         found = [p for p, (x, _, label) in zip(predicted, held_out) if x == language and label]
         wrong = [p for p, (x, _, label) in zip(predicted, held_out) if x == language and not label]
         assert np.mean(found) >= 0.8 and np.mean(wrong) <= 0.05
+
+
+def test_few_words_are_remembered_while_encoding():
+    texts = {char: (i, -1.0 - i) for i, char in enumerate("▁0123456789")} | {"▁1": (11, -1.5), "23": (12, -2.0)}
+    pieces = sentencepieces.Pieces(texts, [], 13, 14)
+    text = " ".join(str(i) for i in range(250_000)) + " 123 249999"
+    ids = pieces.encode(text)
+    assert len(pieces.encoded) + len(getattr(pieces.encoded, "older", ())) <= 200_000
+    assert pieces.decode(ids) == text
+    assert ids.tolist()[-9:] == sentencepieces.Pieces(texts, [], 13, 14).encode("123 249999").tolist()[-9:]

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 
-#: Words that a task remembers before it starts anew.
-REMEMBERED_WORDS = 600_000
+#: Words that a task remembers before it lets go of those not seen lately, which are at most as many again.
+REMEMBERED_WORDS = 100_000
 #: Moves of the automaton that a task remembers.
 REMEMBERED_MOVES = 500_000
 #: Most tokens in one batch of results.
@@ -36,15 +36,24 @@ _BATCH_TOKENS = 1 << 20
 
 
 class _Encoded(dict):
-    """Token ids (as packed 32-bit integers) of words, worked out on first use."""
+    """Token ids (as packed 32-bit integers) of words, worked out on first use.
+
+    When it is full, its words become the older ones. Those that come up again
+    are taken back from there; the others go when it is full once more.
+    """
 
     def __init__(self, pieces: "Pieces"):
         self.pieces = pieces
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
+            self.older = dict(self)
             self.clear()
-        ids = self[word] = array("i", self.pieces.best_path(word)).tobytes()
+        ids = self.older.pop(word, None)
+        if ids is None:
+            ids = array("i", self.pieces.best_path(word)).tobytes()
+        self[word] = ids
         return ids
 
 
