@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from table_helpers import assert_same_rows, data_dir, duck_for, rows_of_spark
 from tracklake.operators import access
 from tracklake.plans import reference_sql as R
+from tracklake.plans import streaming_jobs
 from tracklake.plans.inputs import LogInputs
-from tracklake.sources.schemas import ingested_log_schema
+from tracklake.sources import tables
+from tracklake.sources.schemas import LOG_COLUMNS, PROPERTY_FIELDS, ingested_log_schema
 from tracklake.streaming import ingest, jobs
 
 # A made-up access-log record in the shape the storage service writes.
@@ -205,3 +207,20 @@ def test_stored_event_time_is_pushed_to_the_scan(spark, tmp_path):
     assert kept.count() == 2 and access.filter_since(table, "2024-01-03").count() == 0
     plan = _formatted_plan(kept)
     assert any(line.startswith("PushedFilters") and "event_time" in line for line in plan.splitlines())
+
+
+def test_record_copies_are_counted_without_shuffling_all_columns(spark, tmp_path):
+    """Made-up records that differ only in a column that the result does not show."""
+    def row(status_text, properties, source_file):
+        values = dict.fromkeys(LOG_COLUMNS) | {"time": "t", "statusText": status_text, "properties": properties}
+        return (*[values[c] for c in LOG_COLUMNS], source_file, None)
+
+    no_values = (None,) * len(PROPERTY_FIELDS)
+    rows = [row("a", None, "f1"), row("a", None, "f1"), row("a", None, "f2"), row("a", None, None), row("b", None, "f1"), row("a", no_values, "f1")]
+    for table, kept in ((tables.READ_LOGS, rows), (tables.WRITE_LOGS, rows[:1])):
+        spark.createDataFrame(kept, ingested_log_schema()).write.parquet(tables.table_path(str(tmp_path), table))
+    found = streaming_jobs.log_record_dedup(spark, str(tmp_path))
+    assert sorted((r.feed, r.n_copies, r.n_files) for r in found.collect()) == [("read", 1, 1), ("read", 1, 1), ("read", 4, 2), ("write", 1, 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    grouped = [line for line in plan if "Aggregate [" in line]
+    assert grouped and not any("statusText#" in line or "properties#" in line for line in grouped)

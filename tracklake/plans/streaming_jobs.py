@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tracklake.operators import access
 from tracklake.plans.inputs import LogInputs
 from tracklake.sources import tables
-from tracklake.sources.schemas import LOG_COLUMNS
 from tracklake.streaming import jobs
 
 
@@ -63,10 +62,9 @@ def log_record_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     out. n_copies counts its rows, n_files the distinct files that held it.
     """
     logs = LogInputs(spark, data_dir).logs_with_feed().where(~access.all_null_log_row())
-    grouped = logs.groupBy("feed", *LOG_COLUMNS).agg(
+    # Grouped by a short key and the columns shown, so that the other columns are not shuffled.
+    keyed = logs.withColumn("clientRequestId", F.col("properties.clientRequestId")).select(
+        F.unhex(jobs.record_key()).alias("_key"), *jobs.DEDUP_OUTPUT, "source_file")
+    return keyed.groupBy("_key", *jobs.DEDUP_OUTPUT).agg(
         F.count(F.lit(1)).alias("n_copies"), F.countDistinct("source_file").alias("n_files")
-    )
-    return grouped.select(
-        "feed", "correlationId", "time", "operationName", "uri",
-        F.col("properties.clientRequestId").alias("clientRequestId"), "statusCode", "n_copies", "n_files",
-    )
+    ).drop("_key")
