@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from tracklake.llm import chat, contamination, embedding_links, jaccard_join, language, line_dedup, sentencepieces, sharding, toxicity, url_rules
+from tracklake.llm import chat, components, contamination, embedding_links, jaccard_join, language, line_dedup, sentencepieces, sharding, toxicity, url_rules
 
 
 def _words(rng, n, vocabulary=400):
@@ -235,3 +235,28 @@ def test_few_words_are_remembered_while_encoding():
     assert len(pieces.encoded) + len(getattr(pieces.encoded, "older", ())) <= 200_000
     assert pieces.decode(ids) == text
     assert ids.tolist()[-9:] == sentencepieces.Pieces(texts, [], 13, 14).encode("123 249999").tolist()[-9:]
+
+
+def test_marked_rows_are_found_without_shuffling_them(spark):
+    numbers = [0, 1, 7, 8, 32767, 32768, 32775, (5 << 33) + 9, (1 << 62) + 3]
+    rows = spark.createDataFrame([(n, "wide") for n in numbers] * 2 + [(None, "none")], "n long, text string")
+    marked = spark.createDataFrame([(n,) for n in (0, 7, 7, 32768, (5 << 33) + 9, (1 << 62) + 3, 12)], "id long")
+    marks = components.marks_of(marked)
+    found = components.rows_marked(rows, rows["n"], marks)
+    others = components.rows_marked(rows, rows["n"], marks, marked=False)
+    assert sorted(str(r.n) for r in others.collect()) == sorted(["1", "8", "32767", "32775"] * 2 + ["None"])
+    assert sorted(r.n for r in found.collect()) == sorted([0, 7, 32768, (5 << 33) + 9, (1 << 62) + 3] * 2)
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_texts_without_passages_are_not_shuffled(spark, tmp_path):
+    # Made-up documents, stored so that their size is known.
+    rng = random.Random(4)
+    shared = "\n".join(_words(rng, 8) for _ in range(4))
+    rows = [(i, f"{_words(rng, 9)}\n{shared if i in (3, 5) else _words(rng, 20)}", i % 2) for i in range(20)]
+    spark.createDataFrame(rows, "doc_id long, text string, kind int").write.parquet(str(tmp_path / "docs"))
+    cleaned = line_dedup.remove_repeated_passages(spark.read.parquet(str(tmp_path / "docs")))
+    expected = {i: (text.split("\n")[0] if i == 5 else text, kind, 4 if i == 5 else 0) for i, text, kind in rows}
+    assert {r.doc_id: (r.text, r.kind, r.lines_removed) for r in cleaned.collect()} == expected
+    plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
+    assert "marks_part" in plan and ", text, text#" not in plan

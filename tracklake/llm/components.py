@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.sources.tables import new_scratch_dir
@@ -18,6 +18,26 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def marks_of(numbers: DataFrame) -> DataFrame:
+    """Stored bitmaps of the numbers (longs, 0 or more) in the only column."""
+    value = F.col(numbers.columns[0])
+    return stored(numbers.groupBy(F.shiftright(value, 15).alias("marks_part")).agg(
+        F.bitmap_construct_agg(value.bitwiseAND((1 << 15) - 1)).alias("marks")), "marks")
+
+
+def rows_marked(df: DataFrame, number: Column, marks: DataFrame, marked: bool = True) -> DataFrame:
+    """Rows of df whose number is marked, or those whose number is not.
+
+    Spark sends the bitmaps to all tasks unless they are large, so that wide
+    rows need no shuffle.
+    """
+    place = number.bitwiseAND((1 << 15) - 1).cast("int")
+    byte = F.conv(F.hex(F.substring("marks", F.shiftright(place, 3) + 1, F.lit(1))), 16, 10).cast("long")
+    is_marked = F.coalesce(F.getbit(byte, place.bitwiseAND(7)) == 1, F.lit(False))
+    return df.join(marks, F.shiftright(number, 15) == F.col("marks_part"), "inner" if marked else "left").where(
+        is_marked == marked).select(*[F.col(f"`{c}`") for c in df.columns])
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node u has one edge, to a node that has none of its own."""
     several = edges.groupBy("u").agg(F.count("*").alias("n")).where("n > 1")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.llm.components import stored
+from tracklake.llm.components import marks_of, rows_marked, stored
 
 #: A line of so many words is a passage of its own.
 LONG_LINE_WORDS = 50
@@ -83,12 +83,16 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     documents = documents.drop("lines_removed")
     passages = stored(repeated_passages(documents, id_column, text_column), "passages")
     text = F.col(text_column)
-    keyed = documents.select(F.struct("*").alias("row"), *_key(text, id_column), text.alias("own_text"))
+    others = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != text_column])
+    keyed = documents.select(others.alias("row"), *_key(text, id_column), text.alias("own_text"))
     passage = lambda lines, start, n: F.array_join(F.slice(lines, start + 1, n), "\n")
 
     wanted = passages.groupBy(F.col("source_id").alias("id"), F.col("source_hash").alias("text_hash")).agg(
         F.collect_set(F.struct("source_start", "n")).alias("wanted"))
-    sources = keyed.select("id", "text_hash", "own_text").join(wanted, ["id", "text_hash"]).dropDuplicates(["id", "text_hash"])
+    # Most texts have no passage to give or to lose. A hash tells them, so that they need no shuffle.
+    slot = F.xxhash64("id", "text_hash").bitwiseAND((1 << 24) - 1)
+    likely = rows_marked(keyed.select("id", "text_hash", "own_text"), slot, marks_of(wanted.select(slot.alias("slot"))))
+    sources = likely.join(wanted, ["id", "text_hash"]).dropDuplicates(["id", "text_hash"])
     sources = sources.withColumn("lines", F.split("own_text", "\n", -1)).select(
         F.col("id").alias("source_id"), F.col("text_hash").alias("source_hash"), "lines", F.explode("wanted").alias("w")).select(
         "source_id", "source_hash", "w.source_start", "w.n", passage("lines", F.col("w.source_start"), F.col("w.n")).alias("passage"))
@@ -100,7 +104,8 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     numbers = F.flatten(F.transform(equal, lambda p: F.sequence(p["start"], p["start"] + p["n"] - 1)))
     with_text = F.filter(_runs("gone"), lambda r: F.exists(
         F.slice("lines", r["start"] + 1, r["n"]), lambda line: F.length(F.trim(line)) > 0))
-    cleaned = keyed.join(found, ["id", "text_hash"], "left").withColumn("lines", F.when(F.col("found").isNotNull(), lines)).withColumn(
+    repeating = marks_of(passages.select(slot.alias("slot")))
+    cleaned = rows_marked(keyed, slot, repeating).join(found, ["id", "text_hash"], "left").withColumn("lines", F.when(F.col("found").isNotNull(), lines)).withColumn(
         "gone", F.array_sort(F.array_distinct(numbers))).withColumn("runs", with_text).withColumn("gone", F.when(
             F.size("runs") > 0, F.flatten(F.transform("runs", lambda r: F.sequence(r["start"], r["start"] + r["n"] - 1)))))
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
@@ -108,7 +113,9 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     # As rows of a generator, the results are worked out once, also where a caller filters by them.
     result = F.struct(F.when(F.col("gone").isNotNull(), kept).otherwise(F.col("own_text")).alias("text_left"),
                       F.coalesce(F.size("gone"), F.lit(0)).alias("lines_removed"))
-    return cleaned.select("row", F.inline_outer(F.array(result))).select(
+    cleaned = cleaned.select("row", F.inline_outer(F.array(result)))
+    untouched = rows_marked(keyed, slot, repeating, marked=False).select("row", F.col("own_text").alias("text_left"), F.lit(0).alias("lines_removed"))
+    return cleaned.unionByName(untouched).select(
         *[F.col("text_left" if c == text_column else f"row.`{c}`").alias(c) for c in documents.columns], "lines_removed")
 
 
