@@ -50,6 +50,35 @@ def test_similar_documents_equal_brute_force(spark, texts):
     assert jaccard_join.similar_documents(rows.limit(0)).count() == 0
 
 
+def _sets_apart(rng, n, differing):
+    """Two made-up sets of hashes, the first of n elements, that differ by this many."""
+    a = rng.integers(0, 2**64, n, dtype=np.uint64)
+    gone, new = differing // 2, differing - differing // 2
+    return np.sort(a), np.sort(np.concatenate([a[gone:], rng.integers(0, 2**64, new, dtype=np.uint64)]))
+
+
+@pytest.mark.parametrize("percent", [50, 80, 95])
+def test_similar_sets_share_a_key(percent):
+    rng = np.random.default_rng(3)
+    for n in [*range(2, 40), 80, 81, 100, 240, 250, 300, 729, 900, 2200]:
+        for differing in range(1, n) if n < 40 else (1, n // 10, n // 5, n * 2 * (100 - percent) // (100 + percent)):
+            a, b = _sets_apart(rng, n, differing)
+            common = len(np.intersect1d(a, b))
+            if common * 100 < (len(a) + len(b) - common) * percent:
+                continue
+            keys = [jaccard_join.class_keys(x, (x % np.uint64(7)).astype(np.int64), percent)[0] for x in (a, b)]
+            assert len(np.intersect1d(*keys)) > 0, (n, differing)
+
+
+def test_sets_with_single_common_elements_share_no_key():
+    """Made-up sets that have every element in common with some other one, but no two with the same."""
+    n, rng = 300, np.random.default_rng(4)
+    shared = rng.integers(0, 2**64, (n, n), dtype=np.uint64)
+    sets = [np.sort(np.concatenate([shared[i, :i], shared[i + 1:, i]])) for i in range(n)]
+    keys = np.concatenate([jaccard_join.class_keys(x, np.full(len(x), 6), 80)[0] for x in sets])
+    assert len(np.unique(keys)) > 0.98 * len(keys)
+
+
 def test_near_copies_go_row_by_row(spark):
     rng = random.Random(9)
     a, b, unique = (_words(rng, 60) for _ in range(3))
