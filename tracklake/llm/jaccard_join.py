@@ -339,7 +339,8 @@ def _linked(lists: DataFrame, described: DataFrame, texts: DataFrame, width: int
     the first members of its lists. Lists of which this connects all members
     need no further comparison, which leaves little even of a large group.
 
-    In other lists, members are compared with the first one of their list,
+    Close texts share many lists. Of those with the same members, one is kept.
+    In the others, members are compared with the first one of their list,
     then with the first thousand, then with 32 times as many, and so on, until
     each list is compared in full or holds one group only.
 
@@ -372,8 +373,10 @@ def _linked(lists: DataFrame, described: DataFrame, texts: DataFrame, width: int
     tested, upto = 0, 1
     while True:
         open_lists = lists.groupBy("key").agg(
-            F.min("grp").alias("a"), F.max("grp").alias("b"), F.count("*").alias("length")).where(
-            (F.col("a") != F.col("b")) & (F.col("length") > tested + 1)).select("key")
+            F.min("grp").alias("a"), F.max("grp").alias("b"), F.count("*").alias("length"),
+            F.bit_xor("set_id").alias("members"), F.sum(F.shiftright("set_id", 32)).alias("total")).where(
+            (F.col("a") != F.col("b")) & (F.col("length") > tested + 1))
+        open_lists = open_lists.groupBy("a", "b", "length", "members", "total").agg(F.min("key").alias("key")).select("key")
         lists = lists.join(open_lists, "key")
         lists = stored(lists if tested else lists.distinct().join(described, "set_id"), "lists")
         if lists.isEmpty():
