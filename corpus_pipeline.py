@@ -49,9 +49,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents of which a twentieth or more is benchmark text."""
-    found = contamination.find_benchmark_text(
-        docs.select(F.struct("*").alias("row"), "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return found.where(~contamination.is_contaminated()).select("row.*")
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("others")
+    found = contamination.find_benchmark_text(docs.select(others, "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return found.where(~contamination.is_contaminated()).select(
+        *[F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

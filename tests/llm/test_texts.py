@@ -5,12 +5,14 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from tracklake.llm import chat, components, contamination, embedding_links, jaccard_join, language, line_dedup, sentencepieces, sharding, toxicity, url_rules
+from tracklake.llm import chat, components, contamination, embedding_links, jaccard_join, language, line_dedup, sentencepieces, sharding, toxicity, url_rules, words
 
 
 def _words(rng, n, vocabulary=400):
@@ -88,6 +90,29 @@ def test_near_copies_go_row_by_row(spark):
     assert sorted(got, key=str) == sorted([rows[i] for i in (1, 2, 3, 5, 6, 7)], key=str)
 
 
+def test_hashing_words_takes_little_memory():
+    column = pa.array([f"some words of text {i} " * 100 for i in range(2000)])
+    words._powers.clear()
+    tracemalloc.start()
+    try:
+        n_words = sum(len(block.hashes) for block in words.word_blocks(column, jaccard_join.WORD_BYTES))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n_words == 2000 * 500
+    assert peak < 16 << 20
+
+
+def test_benchmark_text_is_dropped_and_all_columns_stay(spark, tmp_path):
+    item = " ".join(f"b{i}" for i in range(20))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, f"so {item}", "en", 7), (2, "plain words", None, 8), (None, None, "de", None), (2, "plain words", None, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `a.b` string, n_words int")
+    kept = corpus_pipeline.drop_benchmark_text(spark, docs, str(tmp_path))
+    assert kept.dtypes == docs.dtypes
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[1:], key=str)
+
+
 def test_contamination_equals_brute_force(spark):
     rng = random.Random(3)
     items = [_words(rng, 30), _words(rng, 5), None, ""]

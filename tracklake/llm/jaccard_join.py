@@ -96,17 +96,10 @@ def _describe(width: int):
         for batch in batches:
             ids, n = np.zeros((len(batch), 2), np.int64), np.zeros(len(batch), np.int64)
             marks = np.zeros((len(batch), MARKS), np.int64)
-            recent, held = [], 0
             for row, shingles in shingle_sets(batch.column(1), width):
                 n[row], ids[row], marks[row] = len(shingles), _set_id(shingles), _marks(shingles)
                 sizes[min(len(shingles), len(sizes) - 1)] += 1
-                recent.append(shingles & np.uint64(len(counters) - 1))
-                held += len(shingles)
-                if held > 1 << 20:
-                    counters += np.bincount(np.concatenate(recent).astype(np.int64), minlength=len(counters))
-                    recent, held = [], 0
-            if recent:
-                counters += np.bincount(np.concatenate(recent).astype(np.int64), minlength=len(counters))
+                np.add.at(counters, (shingles & np.uint64(len(counters) - 1)).astype(np.int64), 1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n), pa.array(ids[:, 0]), pa.array(ids[:, 1]),
                  pa.nulls(len(batch), pa.int32()), pa.nulls(len(batch), pa.binary()),
@@ -263,7 +256,8 @@ def _emit_keys(width: int, percent: int, rarity: np.ndarray, excess: np.ndarray,
 
 
 def _emit_sets(width: int, wanted: np.ndarray):
-    """(set_id, shingles) of sets whose slot in the table of wanted sets is marked."""
+    """(set_id, shingles) of sets whose slot in the table of wanted sets (eight to a byte) is marked."""
+    last_slot = 8 * len(wanted) - 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -271,7 +265,8 @@ def _emit_sets(width: int, wanted: np.ndarray):
             out, held = [], 0
             for _, shingles in shingle_sets(batch.column(0), width):
                 set_id = int(_set_id(shingles)[0])
-                if set_id in seen or not wanted[set_id & (len(wanted) - 1)]:
+                slot = set_id & last_slot
+                if set_id in seen or not wanted[slot >> 3] >> (slot & 7) & 1:
                     continue
                 seen.add(set_id)
                 out.append((set_id, shingles.view(np.int64)))
@@ -294,13 +289,13 @@ def _set_batch(sets: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
 
 
 def _marked(ids: DataFrame, bits: int = 24) -> np.ndarray:
-    """A table of fixed size (2^bits marks) in which the slots of all given ids are set."""
+    """A table of fixed size (2^bits marks, eight to a byte) in which the slots of all given ids are set."""
     slot = F.col(ids.columns[0]).bitwiseAND((1 << bits) - 1)
     parts = ids.groupBy(F.shiftright(slot, 15).alias("part")).agg(F.bitmap_construct_agg(slot.bitwiseAND((1 << 15) - 1)).alias("bits"))
     marks = np.zeros((1 << bits - 15, 1 << 12), dtype=np.uint8)
     for part, packed in parts.collect():
         marks[part] = np.frombuffer(packed, dtype=np.uint8)
-    return np.unpackbits(marks, bitorder="little").astype(bool)
+    return marks.ravel()
 
 
 def _text_slot() -> Column:

@@ -60,45 +60,44 @@ class _Encoded(dict):
 class Automaton:
     """Aho-Corasick automaton over the pieces.
 
-    steps[s] leads from state s to the next one for a character, fails[s] to
+    moves[s] leads from state s to the next one for a character, fails[s] to
     the state of the longest proper suffix, and outputs[s] lists all pieces
     (length, score, (length, id)) that end in s, the longest first: its own,
-    then those of the suffix states. moves[s] remembers where characters led,
-    over suffixes too.
+    then those of the suffix states. moves[s] also remembers where characters
+    led over suffixes.
     """
 
     def __init__(self, pieces: dict[str, tuple[int, float]]):
-        self.steps: list[dict[str, int]] = [{}]
+        self.moves: list[dict[str, int]] = [{}]
         self.outputs: list[tuple] = [()]
         for text, (piece, score) in pieces.items():
             state = 0
             for char in text:
-                if char not in self.steps[state]:
-                    self.steps[state][char] = len(self.steps)
-                    self.steps.append({})
+                if char not in self.moves[state]:
+                    self.moves[state][char] = len(self.moves)
+                    self.moves.append({})
                     self.outputs.append(())
-                state = self.steps[state][char]
+                state = self.moves[state][char]
             self.outputs[state] = ((len(text), score, (len(text), piece)),)
-        self.fails = [0] * len(self.steps)
-        waiting = deque(self.steps[0].values())
+        self.fails = [0] * len(self.moves)
+        waiting = deque(self.moves[0].values())
         while waiting:
             state = waiting.popleft()
             self.outputs[state] += self.outputs[self.fails[state]]
-            for char, child in self.steps[state].items():
+            for char, child in self.moves[state].items():
                 suffix = self.fails[state]
-                while suffix and char not in self.steps[suffix]:
+                while suffix and char not in self.moves[suffix]:
                     suffix = self.fails[suffix]
-                self.fails[child] = self.steps[suffix].get(char, 0)
+                self.fails[child] = self.moves[suffix].get(char, 0)
                 waiting.append(child)
-        self.moves = [dict(step) for step in self.steps]
         self.remembered = 0
 
     def move(self, state: int, char: str) -> int:
         """The state after one more character: that of the longest suffix which some piece starts with."""
         suffix = state
-        while suffix and char not in self.steps[suffix]:
+        while suffix and char not in self.moves[suffix]:
             suffix = self.fails[suffix]
-        after = self.steps[suffix].get(char, 0)
+        after = self.moves[suffix].get(char, 0)
         if self.remembered < REMEMBERED_MOVES:
             self.moves[state][char] = after
             self.remembered += 1

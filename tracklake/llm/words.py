@@ -12,7 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+#: Text hashed at once, in bytes. The working memory is about 50 times as much, in each Python worker.
+BLOCK_BYTES = 1 << 17
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
