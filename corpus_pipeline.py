@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.llm import contamination, jaccard_join, line_dedup, sentencepieces, toxicity
-from tracklake.llm.components import marks_of, rows_marked, stored
+from tracklake.llm.components import marks_of, numbered, rows_marked, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,11 +39,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     Rows count one by one, also where they share an id. Texts without words
     are copies of nothing and stay.
     """
-    # Stored, as another scan could number the rows differently.
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("row")), "numbered")
+    rows = numbered(docs)
     groups = jaccard_join.similar_documents(rows.select("row_key", "row.text"), id_column="row_key")
-    members = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "row.doc_id"), "row_key")
-    least = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("kept"))
+    ids = rows.select("row_key", "row.doc_id", F.monotonically_increasing_id().alias("place"))
+    members = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(ids, "row_key")
+    least = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "place", "row_key")).alias("kept"))
     return rows_marked(rows, F.col("row_key"), marks_of(least.select("kept.row_key"))).select("row.*")
 
 

@@ -10,6 +10,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tracklake.llm import chat, components, contamination, embedding_links, jaccard_join, language, line_dedup, sentencepieces, sharding, toxicity, url_rules, words
@@ -90,6 +91,32 @@ def test_near_copies_go_row_by_row(spark):
     assert sorted(got, key=str) == sorted([rows[i] for i in (1, 2, 3, 5, 6, 7)], key=str)
 
 
+def test_near_copies_in_files_are_dropped_without_storing_texts_again(spark, tmp_path, monkeypatch):
+    rng = random.Random(10)
+    texts = [_words(rng, 60) for _ in range(40)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(100 + i, _changed(rng, t, 1)) for i, t in enumerate(texts[:20])]
+    folder = str(tmp_path / "some docs")
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(folder)
+    stored, kept = components.stored, []
+    monkeypatch.setattr(components, "stored", lambda df, label: kept.append(df.schema.simpleString()) or stored(df, label))
+    monkeypatch.setattr(jaccard_join, "stored", components.stored)
+    got = corpus_pipeline.drop_near_copies(spark, spark.read.parquet(folder), "")
+    assert sorted(map(tuple, got.collect())) == rows[:40]
+    assert kept and not [x for x in kept if "text:" in x]
+
+
+def test_rows_keep_their_numbers(spark, tmp_path):
+    folder = str(tmp_path / "docs")
+    spark.range(70_000).repartition(2).write.parquet(folder)
+    docs = spark.read.parquet(folder)
+    for df in (docs, docs.unionByName(docs), spark.read.parquet(folder, folder), docs.limit(50_000), docs.crossJoin(spark.range(2).toDF("b")), docs.limit(0)):
+        rows = components.numbered(df)
+        assert rows.select("row_key").distinct().count() == rows.count() == df.count()
+        assert rows.where("row_key < 0").isEmpty()
+        again = rows.repartition(3).select("row_key", "row.id").join(rows.select("row_key", F.col("row.id").alias("same")), "row_key")
+        assert again.where("id = same").count() == df.count()
+
+
 def test_hashing_words_takes_little_memory():
     column = pa.array([f"some words of text {i} " * 100 for i in range(2000)])
     words._powers.clear()

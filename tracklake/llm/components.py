@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,41 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _place_in_files() -> Column:
+    """A number of 0 or more for each row of Parquet files. Only the last 15 bits differ between neighbours."""
+    row = F.col("_metadata.row_index")
+    part = F.xxhash64("_metadata.file_path", F.shiftright(row, 15)).bitwiseAND((1 << 48) - 1)
+    return F.shiftleft(part, 15).bitwiseOR(row.bitwiseAND((1 << 15) - 1))
+
+
+def _has_whole_files(df: DataFrame) -> bool:
+    """Whether df has every row of some Parquet files once, and so the same rows in every scan."""
+    files = [unquote(file) for file in df.inputFiles()]
+    if not files:
+        return False
+    try:
+        places = df.select(_place_in_files().alias("place"))
+        all_rows = df.sparkSession.read.option("recursiveFileLookup", "true").parquet(*files)
+    except AnalysisException:
+        return False
+    found = places.groupBy(F.shiftright("place", 15)).agg(
+        F.count("*").alias("n"), F.bitmap_count(F.bitmap_construct_agg(F.col("place").bitwiseAND((1 << 15) - 1))).alias("places"))
+    n, n_places = found.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("places"), F.lit(0))).first()
+    return n == n_places == all_rows.count()
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """Each row of df (row) with a number of its own (row_key, 0 or more) that is the same in every scan.
+
+    Rows of Parquet files are numbered where they are. Anything else is
+    stored first, as another scan could have other rows.
+    """
+    rows = df.select(F.struct("*").alias("row"))
+    if not _has_whole_files(df):
+        rows = stored(rows, "numbered")
+    return rows.select(_place_in_files().alias("row_key"), "row")
+
+
 def marks_of(numbers: DataFrame) -> DataFrame:
     """Stored bitmaps of the numbers (longs, 0 or more) in the only column."""
     value = F.col(numbers.columns[0])
